@@ -1,6 +1,6 @@
 """Sketch-based summaries: distinct counts and quantiles per group.
 
-These use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
+These use Spark's mergeable sketches (DataSketches HLL and the Greenwald-Khanna
 quantile summary), which are built per task and merged, so a group of any size
 costs a bounded amount of memory and nothing is collected.
 """
@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from roadflow.functions.timefmt import epoch_micros, parse_event_time
 
 
-def approx_distinct_vehicles_per_link(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact events and an estimate of distinct vehicle names per link."""
+def approx_distinct_vehicles_per_link(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact events and an estimate of distinct vehicle names per link.
+
+    Uses the DataSketches HLL sketch: it keeps exact hash coupons while a group
+    is small and switches to registers as it grows (about 0.8% standard error
+    at ``lg_config_k=14``), so small links are counted exactly and large ones
+    cost a fixed few kilobytes per partial aggregate.
+    """
     return events.groupBy("link").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("name", rsd).cast("double").alias("vehicles_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_config_k)).cast("double").alias("vehicles_est"),
     )
 
 
