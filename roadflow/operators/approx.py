@@ -49,9 +49,12 @@ def approx_event_lag_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> Da
         df = df.withColumn("event_time", parse_event_time(F.col("time")))
     lag = (F.unix_micros(F.col("timestamp")) - epoch_micros(F.col("event_time"))) / F.lit(1_000_000.0)
     q = F.percentile_approx(lag, [0.5, 0.99], accuracy)
+    # Rows without a valid time have a null lag, which both aggregates skip;
+    # filtering after the aggregate keeps the decode from being repeated in a
+    # pushed-down row filter.
     return (
-        df.where(F.col("event_time").isNotNull())
-        .groupBy("partition")
-        .agg(F.count(F.lit(1)).alias("records"), q.alias("_q"))
+        df.groupBy("partition")
+        .agg(F.count(lag).alias("records"), q.alias("_q"))
+        .where(F.col("records") > 0)
         .select("partition", "records", F.col("_q")[0].alias("p50_lag"), F.col("_q")[1].alias("p99_lag"))
     )

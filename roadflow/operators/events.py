@@ -104,32 +104,52 @@ def quarantine_reason(messages: DataFrame) -> DataFrame:
     a number, invalid UTF-8 fails); a missing field; a float field holding a
     string, boolean, object or array, or a text field holding an object or
     array; a time that is null or not exactly valid.
+
+    The payload is parsed once into a variant; the JSON type of each event
+    field is read from it once, and the checks compare those type names.
     """
     text = payload_text(F.col("value"))
-    strict = F.try_parse_json(text)
     # Bare NaN/Infinity tokens are legal numbers here; blank them out so the
     # strict parser can still report the other fields' types.
-    lenient = F.try_parse_json(
-        F.regexp_replace(text, r"(:\s*)(-?Infinity|NaN)(\s*[,}])", "$1null$3")
+    blanked = F.regexp_replace(text, r"(:\s*)(-?Infinity|NaN)(\s*[,}])", "$1null$3")
+    parsed = messages.withColumn("_strict", F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+    parsed = parsed.withColumn(
+        "_doc",
+        F.when(F.col("_strict").isNotNull(), F.col("_strict")).when(
+            F.is_valid_utf8(text), F.try_parse_json(blanked)
+        ),
+    ).drop("_strict")
+    # The type names come out of a one-row generator: a filter on ``reason``
+    # cannot be pushed below it, so the parse above is never inlined into
+    # (and repeated by) the filter condition.
+    kinds = F.struct(
+        F.schema_of_variant(F.col("_doc")).alias("_kind"),
+        F.try_variant_get(F.col("_doc"), "$.time", "string").alias("_time"),
+        *[
+            F.schema_of_variant(F.try_variant_get(F.col("_doc"), f"$.{f}", "variant")).alias(f"_k_{f}")
+            for f in EVENT_FIELDS
+        ],
     )
-    doc = F.when(strict.isNotNull(), strict).otherwise(lenient)
-    df = messages.withColumn("_doc", F.when(F.is_valid_utf8(text), doc))
+    typed = parsed.select(*messages.columns, F.inline(F.array(kinds)))
 
-    def member(f: str):
-        return F.try_variant_get(F.col("_doc"), f"$.{f}", "variant")
+    def is_kind(f: str, *kinds: str):
+        k = F.col(f"_k_{f}")
+        cond = F.lit(False)
+        for kind in kinds:
+            cond = cond | (k.startswith(kind) if kind in ("OBJECT", "ARRAY") else (k == kind))
+        return F.coalesce(cond, F.lit(False))
 
     empty = F.col("value").isNull() | (F.octet_length(F.col("value")) == 0)
-    not_object = ~F.coalesce(F.schema_of_variant(F.col("_doc")).startswith("OBJECT"), F.lit(False))
+    not_object = ~F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
     missing = F.lit(False)
     for f in EVENT_FIELDS:
-        missing = missing | member(f).isNull()
+        missing = missing | F.col(f"_k_{f}").isNull()
     bad_type = F.lit(False)
     for f in EVENT_FLOAT_FIELDS:
-        bad_type = bad_type | json_value_type(member(f)).isin("string", "boolean", "object", "array")
+        bad_type = bad_type | is_kind(f, "STRING", "BOOLEAN", "OBJECT", "ARRAY")
     for f in EVENT_TEXT_FIELDS:
-        bad_type = bad_type | json_value_type(member(f)).isin("object", "array")
-    time_text = F.try_variant_get(F.col("_doc"), "$.time", "string")
-    bad_time = parse_event_time(time_text).isNull()
+        bad_type = bad_type | is_kind(f, "OBJECT", "ARRAY")
+    bad_time = parse_event_time(F.col("_time")).isNull()
     reason = (
         F.when(empty, F.lit("empty"))
         .when(not_object, F.lit("not_json"))
@@ -137,7 +157,8 @@ def quarantine_reason(messages: DataFrame) -> DataFrame:
         .when(bad_type, F.lit("bad_type"))
         .when(bad_time, F.lit("bad_time"))
     )
-    return df.withColumn("reason", reason).drop("_doc")
+    helpers = ["_kind", "_time"] + [f"_k_{f}" for f in EVENT_FIELDS]
+    return typed.withColumn("reason", reason).drop(*helpers)
 
 
 def split_bad_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -21,7 +21,9 @@ def all_pairs_shortest(edges: DataFrame, max_rounds: int | None = None) -> DataF
     """``from_node, to_node, cost``: cheapest path cost for every connected pair.
 
     ``edges`` has ``src, dst, cost`` with non-negative costs.  Pairs of a node
-    with itself are left out.
+    with itself are left out.  Each round is one checkpointed job: candidates
+    from the last round's improved pairs are merged into the distance table
+    with a full outer join that also marks which pairs improved.
     """
     spark = edges.sparkSession
     ensure_rdd_checkpoint_dir(spark)
@@ -31,7 +33,6 @@ def all_pairs_shortest(edges: DataFrame, max_rounds: int | None = None) -> DataF
         .agg(F.min("cost").alias("w"))
     ).checkpoint()
     dist = e.select(F.col("src").alias("from_node"), F.col("dst").alias("to_node"), F.col("w").alias("cost"))
-    dist = dist.checkpoint()
     frontier = dist
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
@@ -41,18 +42,24 @@ def all_pairs_shortest(edges: DataFrame, max_rounds: int | None = None) -> DataF
             .select("from_node", F.col("dst").alias("to_node"), (F.col("cost") + F.col("w")).alias("cost"))
             .where(F.col("from_node") != F.col("to_node"))
             .groupBy("from_node", "to_node")
-            .agg(F.min("cost").alias("cost"))
+            .agg(F.min("cost").alias("_cand"))
         )
-        known = dist.select("from_node", "to_node", F.col("cost").alias("_known"))
-        improved = (
-            cand.join(known, ["from_node", "to_node"], "left")
-            .where(F.col("_known").isNull() | (F.col("cost") < F.col("_known")))
-            .select("from_node", "to_node", "cost")
-        ).checkpoint()
-        if improved.isEmpty():
+        merged = (
+            dist.join(cand, ["from_node", "to_node"], "full")
+            .select(
+                "from_node",
+                "to_node",
+                F.least(F.col("cost"), F.col("_cand")).alias("cost"),
+                (F.col("_cand").isNotNull() & (F.col("cost").isNull() | (F.col("_cand") < F.col("cost")))).alias(
+                    "_improved"
+                ),
+            )
+            .checkpoint()
+        )
+        dist = merged.select("from_node", "to_node", "cost")
+        frontier = merged.where("_improved").select("from_node", "to_node", "cost")
+        if frontier.isEmpty():
             break
-        dist = dist.join(improved, ["from_node", "to_node"], "left_anti").unionByName(improved).checkpoint()
-        frontier = improved
     return dist
 
 
