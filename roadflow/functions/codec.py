@@ -49,13 +49,18 @@ def decode_event_columns(value: Column, with_corrupt: bool = False) -> dict[str,
     """Decode payload bytes into the eight event fields (and ``corrupt``).
 
     Returns a mapping of output name to column.  The JSON is parsed once by
-    ``from_json``; Spark prunes the parsed schema to the fields a query uses.
+    ``from_json`` and every field reads from that one parse.
     Only payloads whose float field came out NaN or infinite are parsed a second
     time, to tell a bare ``NaN`` token (kept) from the string ``"NaN"`` (null).
     """
     text = payload_text(value)
     utf8 = F.is_valid_utf8(text)
-    parsed = F.from_json(F.when(utf8, text), _DECODE_SCHEMA, _DECODE_OPTIONS)
+    if with_corrupt:
+        parsed = F.from_json(F.when(utf8, text), _DECODE_SCHEMA, _DECODE_OPTIONS)
+    else:
+        # One parse per payload, shared by every field through common
+        # subexpression elimination; the corrupt-record text is not kept.
+        parsed = F.from_json(F.when(utf8, text), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
     out: dict[str, Column] = {f: parsed[f] for f in EVENT_TEXT_FIELDS}
     quoted_special = []
     for f in EVENT_FLOAT_FIELDS:
