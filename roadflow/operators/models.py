@@ -12,7 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.trajectories import on_real_link
@@ -83,30 +83,42 @@ def minute_speeds(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
     )
 
 
+def lag_features(series: DataFrame, depth: int) -> DataFrame:
+    """``link, minute, _lag1 .. _lag<depth>``: each link's speed ``k`` minutes earlier.
+
+    Every minute's speed is sent forward to the ``depth`` minutes it serves as
+    a lag for, then gathered per (link, minute).  This is one shuffle on
+    (link, minute), so a busy link's minutes spread over all tasks instead of
+    sitting in one window partition.
+    """
+    sent = series.select(
+        "link", F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("_k"), "minute", "speed"
+    ).select("link", (F.col("minute") + F.col("_k")).alias("minute"), "_k", "speed")
+    return sent.groupBy("link", "minute").agg(
+        *[F.max(F.when(F.col("_k") == k, F.col("speed"))).alias(f"_lag{k}") for k in range(1, depth + 1)]
+    )
+
+
 def link_speed_forecast(
     traj: DataFrame, horizons: tuple[int, ...] = (1, 2, 3), lags: int = 3, holdout: float = 0.2
 ) -> DataFrame:
     """Forecast each link's mean speed ``h`` minutes ahead from its recent minutes.
 
     For every horizon ``h`` a linear model maps the speeds of the ``lags``
-    minutes ending at ``m - h`` (on the same link, missing minutes carried
-    as the last known value) to the speed at minute ``m``.  Models are trained
-    on the earlier minutes and scored on the last ``holdout`` share of the
-    minute range; rows carry the actual speed and the persistence forecast
-    (last known speed) for comparison.
+    minutes ending at ``m - h`` on the same link (all of them observed) to the
+    speed at minute ``m``.  Models are trained on the earlier minutes and
+    scored on the last ``holdout`` share of the minute range; rows carry the
+    actual speed and the persistence forecast (the speed at ``m - h``).
     """
     series = minute_speeds(traj)
-    w = Window.partitionBy("link").orderBy("minute")
-    frame = series
-    for k in range(1, max(horizons) + lags):
-        frame = frame.withColumn(f"_lag{k}", F.lag("speed", k).over(w))
-        frame = frame.withColumn(f"_gap{k}", F.col("minute") - F.lag("minute", k).over(w))
+    depth = max(horizons) + lags - 1
+    frame = series.join(lag_features(series, depth), ["link", "minute"])
     span = series.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
     cutoff = span.select((F.col("hi") - (F.col("hi") - F.col("lo")) * F.lit(holdout)).alias("c")).scalar()
     outputs = []
     for h in horizons:
         feats = [f"_lag{k}" for k in range(h, h + lags)]
-        usable = frame.where(F.col(f"_gap{h}") == h)
+        usable = frame
         for f in feats:
             usable = usable.where(F.col(f).isNotNull())
         assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(usable)

@@ -157,3 +157,48 @@ def link_traversal_times(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
             F.avg((F.col("exit_t") - F.col("entry_t")).cast("double")).alias("mean_seconds"),
         )
     )
+
+
+def _null_aware_add(a, b):
+    return F.coalesce(a + b, a, b)
+
+
+def running_totals(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    bucket: str,
+    sums: list[str] = (),
+    maxes: list[str] = (),
+) -> DataFrame:
+    """Adds ``run_<c>``: the running sum or maximum of ``c`` per key along ``order``.
+
+    Two-level scan: running values inside each (key, bucket) group, plus the
+    totals of all earlier buckets of the key from a one-row-per-bucket table.
+    Sums ignore nulls unless every value so far is null, and a NaN stays NaN.
+    ``order`` must be unique within a key and ``bucket`` must not decrease
+    along it.
+    """
+    inner = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = df.select(
+        "*",
+        *[F.sum(c).over(inner).alias(f"_loc_{c}") for c in sums],
+        *[F.max(c).over(inner).alias(f"_loc_{c}") for c in maxes],
+    )
+    per_bucket = df.groupBy(*keys, bucket).agg(
+        *[F.sum(c).alias(f"_tot_{c}") for c in sums], *[F.max(c).alias(f"_tot_{c}") for c in maxes]
+    )
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(
+        *keys,
+        bucket,
+        *[F.sum(f"_tot_{c}").over(earlier).alias(f"_pri_{c}") for c in sums],
+        *[F.max(f"_tot_{c}").over(earlier).alias(f"_pri_{c}") for c in maxes],
+    )
+    out = _null_safe_join(local, prior, list(keys) + [bucket])
+    for c in sums:
+        out = out.withColumn(f"run_{c}", _null_aware_add(F.col(f"_loc_{c}"), F.col(f"_pri_{c}")))
+    for c in maxes:
+        out = out.withColumn(f"run_{c}", F.greatest(F.col(f"_loc_{c}"), F.col(f"_pri_{c}")))
+    helpers = [f"_loc_{c}" for c in list(sums) + list(maxes)] + [f"_pri_{c}" for c in list(sums) + list(maxes)]
+    return out.drop(*helpers)

@@ -8,10 +8,11 @@ time text, the way a string maximum compares day-first text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.timefmt import format_event_time, parse_event_time
+from roadflow.operators.sequences import running_totals
 
 CHRONOLOGICAL = "chronological"
 LEXICAL = "lexical"
@@ -69,14 +70,15 @@ def link_latest_time(events: DataFrame, time_order: str = CHRONOLOGICAL) -> Data
 
 
 def running_changelog(
-    events: DataFrame, step: str, time_order: str = CHRONOLOGICAL
+    events: DataFrame, step: str, time_order: str = CHRONOLOGICAL, bucket_width: int = 3600
 ) -> DataFrame:
     """The statistics changelog for events already cut into ordered steps.
 
     One row per ``step`` value and link with events in that step, holding the
     link's running statistics over all steps up to it.  Events are first
-    reduced to one partial row per (step, link), so the running window only
-    sees one row per step of a link, however hot the link.
+    reduced to one partial row per (step, link); running totals are then taken
+    per (link, step bucket of ``bucket_width``) and carried across buckets from
+    a one-row-per-bucket table, so no task holds all steps of a hot link.
     """
     check_order(time_order)
     if time_order == LEXICAL:
@@ -90,14 +92,16 @@ def running_changelog(
         F.count(speed).alias("_known"),
         latest.alias("_latest"),
     )
-    w = Window.partitionBy("link").orderBy(step).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = F.sum("_known").over(w)
-    latest_run = F.max("_latest").over(w)
-    time_col = latest_run if time_order == LEXICAL else format_event_time(latest_run)
-    return per_step.select(
+    per_step = per_step.withColumn("_bucket", F.floor(F.col(step) / F.lit(bucket_width)))
+    run = running_totals(
+        per_step, ["link"], step, "_bucket", sums=["_n", "_sum", "_known"], maxes=["_latest"]
+    )
+    known = F.col("run__known")
+    time_col = F.col("run__latest") if time_order == LEXICAL else format_event_time(F.col("run__latest"))
+    return run.select(
         F.col(step),
         "link",
-        F.sum("_n").over(w).cast("bigint").alias("vcount"),
-        F.when(known > 0, F.sum("_sum").over(w) / known).alias("vspeed"),
+        F.col("run__n").cast("bigint").alias("vcount"),
+        F.when(known > 0, F.col("run__sum") / known).alias("vspeed"),
         time_col.alias("time"),
     )

@@ -105,3 +105,25 @@ def test_traversals_match_brute_force(spark):
                 exp.append((name, link, t, seq[j + 1][0]))
             i = j + 1
     assert got == sorted(exp)
+
+
+def test_running_changelog_same_for_any_bucket_width(spark):
+    from roadflow.operators.stats import running_changelog
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(600):
+        link = rnd.choice(["A", "B", None, "hot", "hot", "hot"])
+        tick = rnd.randrange(0, 400) * 5
+        speed = rnd.choice([None, 1.25, 2.5, 4.0]) if i != 77 else float("nan")
+        rows.append((tick, link, speed, f"01/06/2024 00:{tick // 60 % 60:02d}:{tick % 60:02d}"))
+    df = spark.createDataFrame(rows, "tick long, link string, speed float, time string")
+
+    def collect(width):
+        out = running_changelog(df, "tick", bucket_width=width).collect()
+        return sorted(
+            ((r.tick, r.link, r.vcount, "NaN" if r.vspeed is not None and r.vspeed != r.vspeed else r.vspeed, r.time) for r in out),
+            key=repr,
+        )
+
+    assert collect(35) == collect(10**9)
