@@ -26,6 +26,11 @@ from roadflow.streaming.running import running_link_stats
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def state_partitions(spark: SparkSession, given: int | None = None) -> int:
+    """State partitions for a new running-statistics query: the cluster's parallelism."""
+    return given or spark.sparkContext.defaultParallelism
+
+
 def replay_in_slices(
     spark: SparkSession,
     tables_dir: str,
@@ -92,7 +97,11 @@ def _stats_changelog(spark, tables_dir, root, slices, time_order) -> DataFrame:
     def start() -> list:
         events = decoded_stream(stream_topic(spark, f"{root}/landing"))
         stats = running_link_stats(events, time_order)
-        return [sinks.append_stats_changelog(stats, f"{root}/store/changelog", f"{root}/checkpoint/changelog", AVAILABLE_NOW)]
+        return [
+            sinks.append_stats_changelog(
+                stats, f"{root}/store/changelog", f"{root}/checkpoint/changelog", AVAILABLE_NOW, state_partitions(spark)
+            )
+        ]
 
     replay_in_slices(spark, tables_dir, f"{root}/landing", slices, _run_bounded(start))
     return sinks.read_batches(spark, f"{root}/store/changelog")
@@ -135,7 +144,11 @@ def merge_link_state(spark: SparkSession, tables_dir: str, work_dir: str | None
 
     def start() -> list:
         stats = running_link_stats(decoded_stream(stream_topic(spark, f"{root}/landing")))
-        return [sinks.merge_link_state(stats, f"{root}/state", f"{root}/checkpoint/state", AVAILABLE_NOW)]
+        return [
+            sinks.merge_link_state(
+                stats, f"{root}/state", f"{root}/checkpoint/state", AVAILABLE_NOW, state_partitions(spark)
+            )
+        ]
 
     replay_in_slices(spark, tables_dir, f"{root}/landing", slices, _run_bounded(start))
     return sinks.read_link_state(spark, f"{root}/state").select("link", "vcount", "vspeed", "time")
@@ -163,7 +176,13 @@ def ingest_positions(
 
     def run(_k: int) -> None:
         run_ingest(
-            spark, f"{root}/landing", f"{root}/store", f"{root}/checkpoint", trigger=AVAILABLE_NOW, console=console
+            spark,
+            f"{root}/landing",
+            f"{root}/store",
+            f"{root}/checkpoint",
+            trigger=AVAILABLE_NOW,
+            console=console,
+            state_partitions=state_partitions(spark),
         )
 
     replay_in_slices(spark, tables_dir, f"{root}/landing", slices, run)
@@ -194,7 +213,14 @@ def resume_ingest_after_stop(
     root = common.work_dir(spark, "resume_ingest", work_dir)
 
     def run(_k: int) -> None:
-        run_ingest(spark, f"{root}/landing", f"{root}/store", f"{root}/checkpoint", trigger=AVAILABLE_NOW)
+        run_ingest(
+            spark,
+            f"{root}/landing",
+            f"{root}/store",
+            f"{root}/checkpoint",
+            trigger=AVAILABLE_NOW,
+            state_partitions=state_partitions(spark),
+        )
 
     replay_in_slices(spark, tables_dir, f"{root}/landing", slices, run, stop_after=stop_after)
     return _store_summary(spark, f"{root}/store")

@@ -39,11 +39,14 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     starting_offsets: str = "latest",
     options: dict[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the raw-store, changelog and (optionally) console queries.
 
     Stores live at ``store/raw`` and ``store/changelog``; checkpoints at
-    ``checkpoint/<output>``.  A store that already holds data is only accepted
+    ``checkpoint/<output>``.  ``state_partitions`` sizes the running
+    statistics' state when its checkpoint is first created (later restarts
+    keep the recorded number).  A store that already holds data is only accepted
     together with its existing checkpoint, because a fresh checkpoint restarts
     batch ids at zero and would overwrite history.
     """
@@ -59,9 +62,11 @@ def start_ingest(
 
     queries = [append_raw(decoded_stream(messages()), f"{store}/raw", f"{checkpoint}/raw", trigger)]
     stats = running_link_stats(decoded_stream(messages()), time_order)
-    queries.append(append_stats_changelog(stats, f"{store}/changelog", f"{checkpoint}/changelog", trigger))
+    queries.append(
+        append_stats_changelog(stats, f"{store}/changelog", f"{checkpoint}/changelog", trigger, state_partitions)
+    )
     if "console" in outputs:
-        queries.append(console_stats(stats, f"{checkpoint}/console", trigger))
+        queries.append(console_stats(stats, f"{checkpoint}/console", trigger, partitions=state_partitions))
     return queries
 
 

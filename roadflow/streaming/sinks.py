@@ -8,7 +8,8 @@ replayed batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,27 @@ def _child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Start streaming queries with ``partitions`` shuffle (and state) partitions.
+
+    A stateful query fixes its state partitioning in its checkpoint when it
+    first starts, and every query runs on a copy of the session taken at
+    ``start()``; the session setting is therefore changed only while queries
+    start and restored afterwards.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 class BatchFolderWriter:
     """Writes each micro-batch to ``root/batch_id=<id>``, replacing that folder.
 
@@ -71,6 +93,7 @@ def foreach_batch(
     mode: str = "append",
     trigger: dict | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch and its id to ``writer``."""
     w = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
@@ -78,7 +101,8 @@ def foreach_batch(
         w = w.trigger(**trigger)
     if name:
         w = w.queryName(name)
-    return w.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return w.start()
 
 
 def append_raw(
@@ -97,7 +121,11 @@ class _ChangelogWriter(BatchFolderWriter):
 
 
 def append_stats_changelog(
-    stats: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
+    stats: DataFrame,
+    store: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch's updated link rows to the changelog store.
 
@@ -105,10 +133,16 @@ def append_stats_changelog(
     The parsed ``event_time`` is stored beside ``time`` so range reads can push
     their bounds down to the files.
     """
-    return foreach_batch(stats, _ChangelogWriter(store), checkpoint, "update", trigger, None)
+    return foreach_batch(stats, _ChangelogWriter(store), checkpoint, "update", trigger, None, partitions)
 
 
-def console_stats(stats: DataFrame, checkpoint: str, trigger: dict | None = None, rows: int = 50) -> StreamingQuery:
+def console_stats(
+    stats: DataFrame,
+    checkpoint: str,
+    trigger: dict | None = None,
+    rows: int = 50,
+    partitions: int | None = None,
+) -> StreamingQuery:
     """Print each micro-batch's updated link rows on the console."""
     w = (
         stats.writeStream.outputMode("update")
@@ -119,7 +153,8 @@ def console_stats(stats: DataFrame, checkpoint: str, trigger: dict | None = None
     )
     if trigger:
         w = w.trigger(**trigger)
-    return w.start()
+    with state_partitions(stats.sparkSession, partitions):
+        return w.start()
 
 
 class LinkStateMerger:
@@ -149,10 +184,14 @@ class LinkStateMerger:
 
 
 def merge_link_state(
-    stats: DataFrame, state_path: str, checkpoint: str, trigger: dict | None = None
+    stats: DataFrame,
+    state_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep one upserted row per link in a current-state table."""
-    return foreach_batch(stats, LinkStateMerger(state_path), checkpoint, "update", trigger, None)
+    return foreach_batch(stats, LinkStateMerger(state_path), checkpoint, "update", trigger, None, partitions)
 
 
 def read_link_state(spark: SparkSession, state_path: str) -> DataFrame:
