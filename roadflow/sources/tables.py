@@ -40,10 +40,16 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
 
 
 def read_declared(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet"
+    spark: SparkSession,
+    path: str | None,
+    schema: T.StructType,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read ``path`` and return exactly the declared columns with declared types."""
-    df = spark.read.format(fmt).load(path)
+    """Read ``path`` (or a connector source named by ``options``) and return
+    exactly the declared columns with declared types."""
+    reader = spark.read.format(fmt).options(**(options or {}))
+    df = reader.load(path) if path else reader.load()
     stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in schema.fields:
@@ -80,22 +86,61 @@ def scan_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
 
 def scan_raw_store(
-    spark: SparkSession, path: str, fmt: str = "parquet", keep_id: bool = False
+    spark: SparkSession,
+    path: str | None,
+    fmt: str = "parquet",
+    keep_id: bool = False,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The raw event store: eight event fields plus parsed ``event_time``.
 
     Storage ids are hidden unless ``keep_id``.  Invalid time text gives a null
     ``event_time``; the stored text is never changed.
     """
-    df = read_declared(spark, path, RAW_STORE_SCHEMA, fmt)
+    df = read_declared(spark, path, RAW_STORE_SCHEMA, fmt, options)
     cols = (["_id"] if keep_id else []) + list(EVENT_FIELDS)
     return df.select(*cols, parse_event_time(F.col("time")).alias("event_time"))
 
 
 def scan_stats_changelog(
-    spark: SparkSession, path: str, fmt: str = "parquet", keep_id: bool = False
+    spark: SparkSession,
+    path: str | None,
+    fmt: str = "parquet",
+    keep_id: bool = False,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The statistics changelog: ``link, vcount, vspeed, time`` plus ``event_time``."""
-    df = read_declared(spark, path, CHANGELOG_STORE_SCHEMA, fmt)
+    df = read_declared(spark, path, CHANGELOG_STORE_SCHEMA, fmt, options)
     cols = (["_id"] if keep_id else []) + list(STATS_FIELDS)
     return df.select(*cols, parse_event_time(F.col("time")).alias("event_time"))
+
+
+RAW_COLLECTION = "raw"
+CHANGELOG_COLLECTION = "changelog"
+
+
+def scan_collection(
+    spark: SparkSession,
+    store: str | None,
+    name: str,
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+    keep_id: bool = False,
+) -> DataFrame:
+    """Open one collection of a store (``'raw'`` or ``'changelog'``) for querying.
+
+    For a Parquet store ``store`` is its folder and the collection is the
+    sub-folder ``name``; for a connector (for example ``fmt='mongodb'``) the
+    collection is passed to the connector as its ``collection`` option.
+    """
+    opts = dict(options or {})
+    path = None
+    if fmt == "parquet":
+        path = f"{store.rstrip('/')}/{name}"
+    else:
+        opts.setdefault("collection", name)
+    if name == RAW_COLLECTION:
+        return scan_raw_store(spark, path, fmt, keep_id, opts)
+    if name == CHANGELOG_COLLECTION:
+        return scan_stats_changelog(spark, path, fmt, keep_id, opts)
+    raise ValueError(f"unknown collection {name!r}")

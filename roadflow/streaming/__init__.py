@@ -4,6 +4,7 @@ from roadflow.streaming.pipeline import await_all, run_ingest, start_ingest
 from roadflow.streaming.running import running_link_stats
 from roadflow.streaming.sinks import (
     BatchFolderWriter,
+    DocumentStoreWriter,
     LinkStateMerger,
     append_raw,
     append_stats_changelog,
@@ -16,6 +17,7 @@ from roadflow.streaming.sinks import (
 
 __all__ = [
     "BatchFolderWriter",
+    "DocumentStoreWriter",
     "LinkStateMerger",
     "append_raw",
     "append_stats_changelog",

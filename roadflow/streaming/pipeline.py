@@ -15,6 +15,7 @@ from roadflow.operators.stats import CHRONOLOGICAL
 from roadflow.sources.topic import stream_topic
 from roadflow.streaming.running import running_link_stats
 from roadflow.streaming.sinks import (
+    DocumentStoreWriter,
     append_raw,
     append_stats_changelog,
     console_stats,
@@ -40,30 +41,43 @@ def start_ingest(
     starting_offsets: str = "latest",
     options: dict[str, str] | None = None,
     state_partitions: int | None = None,
+    store_fmt: str = "parquet",
+    store_options: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start the raw-store, changelog and (optionally) console queries.
 
     Stores live at ``store/raw`` and ``store/changelog``; checkpoints at
     ``checkpoint/<output>``.  ``state_partitions`` sizes the running
     statistics' state when its checkpoint is first created (later restarts
-    keep the recorded number).  A store that already holds data is only accepted
-    together with its existing checkpoint, because a fresh checkpoint restarts
-    batch ids at zero and would overwrite history.
+    keep the recorded number).  A Parquet store that already holds data is
+    only accepted together with its existing checkpoint, because a fresh
+    checkpoint restarts batch ids at zero and would overwrite history.  With
+    ``store_fmt`` set to a connector (for example ``'mongodb'``), documents are
+    upserted by deterministic ids into the ``raw`` and ``changelog``
+    collections named through ``store_options``.
     """
     outputs = ["raw", "changelog"] + (["console"] if console else [])
-    for out in ("raw", "changelog"):
-        if path_has_data(spark, f"{store}/{out}") and not path_has_data(spark, f"{checkpoint}/{out}"):
-            raise RuntimeError(f"{store}/{out} holds data but {checkpoint}/{out} has no checkpoint")
+    raw_writer = log_writer = None
+    if store_fmt == "parquet":
+        for out in ("raw", "changelog"):
+            if path_has_data(spark, f"{store}/{out}") and not path_has_data(spark, f"{checkpoint}/{out}"):
+                raise RuntimeError(f"{store}/{out} holds data but {checkpoint}/{out} has no checkpoint")
+    else:
+        opts = dict(store_options or {})
+        raw_writer = DocumentStoreWriter(store_fmt, {**opts, "collection": "raw"}, ["partition", "offset"])
+        log_writer = DocumentStoreWriter(store_fmt, {**opts, "collection": "changelog"}, ["link"], per_batch=True)
 
     def messages() -> DataFrame:
         return stream_topic(
             spark, source, fmt, starting_offsets, max_files_per_trigger, options
         )
 
-    queries = [append_raw(decoded_stream(messages()), f"{store}/raw", f"{checkpoint}/raw", trigger)]
+    queries = [append_raw(decoded_stream(messages()), f"{store}/raw", f"{checkpoint}/raw", trigger, raw_writer)]
     stats = running_link_stats(decoded_stream(messages()), time_order)
     queries.append(
-        append_stats_changelog(stats, f"{store}/changelog", f"{checkpoint}/changelog", trigger, state_partitions)
+        append_stats_changelog(
+            stats, f"{store}/changelog", f"{checkpoint}/changelog", trigger, state_partitions, log_writer
+        )
     )
     if "console" in outputs:
         queries.append(console_stats(stats, f"{checkpoint}/console", trigger, partitions=state_partitions))

@@ -86,6 +86,38 @@ class BatchFolderWriter:
         writer.save(f"{self.root}/batch_id={batch_id}")
 
 
+def document_ids(df: DataFrame, key_columns: list[str], batch_id: int | None = None) -> DataFrame:
+    """Adds a deterministic ``_id`` from ``key_columns`` (and the batch id).
+
+    Writing the same batch again produces the same ids, so a store that
+    replaces documents by ``_id`` ends unchanged after a replay.
+    """
+    parts = [F.lit(str(batch_id))] if batch_id is not None else []
+    parts += [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in key_columns]
+    return df.withColumn("_id", F.sha2(F.concat_ws("\u0001", *parts), 256).substr(1, 24))
+
+
+class DocumentStoreWriter:
+    """Writes each micro-batch to a connector store, replacing documents by ``_id``.
+
+    ``fmt`` and ``options`` name the connector (for example ``'mongodb'`` with
+    ``connection.uri``, ``database`` and ``collection``); the writer asks for
+    replace-by-id upserts so a replayed batch id rewrites the same documents.
+    ``key_columns`` identify a document within a batch; with
+    ``per_batch=True`` the batch id is part of the identity (changelog rows).
+    """
+
+    def __init__(self, fmt: str, options: dict[str, str], key_columns: list[str], per_batch: bool = False):
+        self.fmt = fmt
+        self.options = {"operationType": "replace", "upsertDocument": "true", **options}
+        self.key_columns = list(key_columns)
+        self.per_batch = per_batch
+
+    def __call__(self, df: DataFrame, batch_id: int) -> None:
+        with_ids = document_ids(df, self.key_columns, batch_id if self.per_batch else None)
+        with_ids.write.format(self.fmt).mode("append").options(**self.options).save()
+
+
 def foreach_batch(
     stream: DataFrame,
     writer: Callable[[DataFrame, int], None],
@@ -106,13 +138,21 @@ def foreach_batch(
 
 
 def append_raw(
-    events: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
+    events: DataFrame,
+    store: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    writer: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Append every decoded event to the raw store, without deduplication."""
+    """Append every decoded event to the raw store, without deduplication.
+
+    The default writer keeps a Parquet folder per batch id, partitioned by
+    ``event_date``; pass a ``DocumentStoreWriter`` keyed on topic partition
+    and offset to write to a document store instead.
+    """
     dated = events.withColumn("event_date", F.to_date("event_time"))
-    return foreach_batch(
-        dated, BatchFolderWriter(store, partition_by=("event_date",)), checkpoint, "append", trigger, None
-    )
+    sink = writer or BatchFolderWriter(store, partition_by=("event_date",))
+    return foreach_batch(dated, sink, checkpoint, "append", trigger, None)
 
 
 class _ChangelogWriter(BatchFolderWriter):
@@ -126,6 +166,7 @@ def append_stats_changelog(
     checkpoint: str,
     trigger: dict | None = None,
     partitions: int | None = None,
+    writer: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Append each micro-batch's updated link rows to the changelog store.
 
@@ -133,7 +174,8 @@ def append_stats_changelog(
     The parsed ``event_time`` is stored beside ``time`` so range reads can push
     their bounds down to the files.
     """
-    return foreach_batch(stats, _ChangelogWriter(store), checkpoint, "update", trigger, None, partitions)
+    sink = writer or _ChangelogWriter(store)
+    return foreach_batch(stats, sink, checkpoint, "update", trigger, None, partitions)
 
 
 def console_stats(

@@ -124,3 +124,23 @@ def test_stream_topic_copies_every_record(spark, folder, scratch):
     src = reports.common.topic(spark, folder).select("value", "partition", "offset", "timestamp")
     assert got.count() == src.count()
     assert got.exceptAll(src).count() == 0 and src.exceptAll(got).count() == 0
+
+
+def test_document_ids_are_deterministic_and_null_safe(spark):
+    from roadflow.streaming.sinks import document_ids
+
+    df = spark.createDataFrame([(0, 1, "a"), (0, 2, None), (1, 1, "a")], "partition int, offset long, link string")
+    first = [r._id for r in document_ids(df, ["partition", "offset"]).orderBy("partition", "offset").collect()]
+    again = [r._id for r in document_ids(df, ["partition", "offset"]).orderBy("partition", "offset").collect()]
+    assert first == again and len(set(first)) == 3 and all(len(i) == 24 for i in first)
+    per_batch = {r._id for r in document_ids(df.select("link"), ["link"], batch_id=3).collect()}
+    assert len(per_batch) == 2
+
+
+def test_scan_collection_reads_a_parquet_store(spark, folder, scratch):
+    from roadflow.sources.tables import scan_collection
+
+    raw = spark.read.parquet(os.path.join(folder, "raw_positions.parquet"))
+    raw.write.parquet(scratch + "/store/raw")
+    got = scan_collection(spark, scratch + "/store", "raw")
+    assert got.count() == raw.count() and "event_time" in got.columns
