@@ -43,3 +43,11 @@ def free_flow_route_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def observed_route_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     traversal = sequences.link_traversal_times(common.trajectories(spark, tables_dir))
     return network.observed_route_times(common.road_links(spark, tables_dir), traversal)
+
+
+def link_congestion_episodes(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Runs of consecutive minutes in which a link's mean speed stays below
+    ``threshold`` of its free-flow speed."""
+    from roadflow.operators.congestion import link_congestion_episodes as episodes
+
+    return episodes(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir), threshold)
