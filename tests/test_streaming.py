@@ -144,3 +144,40 @@ def test_scan_collection_reads_a_parquet_store(spark, folder, scratch):
     raw.write.parquet(scratch + "/store/raw")
     got = scan_collection(spark, scratch + "/store", "raw")
     assert got.count() == raw.count() and "event_time" in got.columns
+
+
+def test_one_failing_output_fails_the_job(spark, folder, scratch):
+    from roadflow.sources.topic import stream_topic
+    from roadflow.streaming.pipeline import await_all, decoded_stream
+
+    land_topic(reports.common.topic(spark, folder), scratch + "/landing", 1)
+
+    def broken(_df, _batch_id):
+        raise RuntimeError("store unavailable")
+
+    good = sinks.append_raw(
+        decoded_stream(stream_topic(spark, scratch + "/landing")), scratch + "/raw", scratch + "/ck/raw",
+        {"availableNow": True},
+    )
+    bad = sinks.foreach_batch(
+        decoded_stream(stream_topic(spark, scratch + "/landing")), broken, scratch + "/ck/bad", "append",
+        {"availableNow": True},
+    )
+    with pytest.raises(Exception, match="store unavailable"):
+        await_all([bad, good], bounded=True)
+    assert not good.isActive and not bad.isActive
+
+
+def test_console_sink_reports_updated_links(spark, folder, scratch):
+    from roadflow.sources.topic import stream_topic
+    from roadflow.streaming.pipeline import await_all, decoded_stream
+    from roadflow.streaming.running import running_link_stats
+
+    land_topic(reports.common.topic(spark, folder), scratch + "/landing", 1)
+    stats = running_link_stats(decoded_stream(stream_topic(spark, scratch + "/landing")))
+    q = sinks.console_stats(stats, scratch + "/ck", {"availableNow": True}, rows=5, partitions=4)
+    await_all([q])
+    progress = q.lastProgress
+    assert "Console" in progress["sink"]["description"]
+    assert progress["numInputRows"] == reports.common.topic(spark, folder).count()
+    assert progress["stateOperators"][0]["numRowsUpdated"] == reports.topic_link_stats(spark, folder).count()
