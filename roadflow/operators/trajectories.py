@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.timefmt import format_event_time, offset_to_time_col
-from roadflow.schemas import DEFAULT_INTERVAL, STOPPED_MARKERS, TRAJECTORY_SCHEMA
+from roadflow.schemas import DEFAULT_INTERVAL, STOPPED_MARKERS
 
 
 def moving(link: Column, stopped=STOPPED_MARKERS) -> Column:
@@ -93,5 +93,3 @@ def to_position_events(traj: DataFrame, base_time: str | _dt.datetime) -> DataFr
     """Trajectory rows as named position events with time text and ``event_time``."""
     return traj.select(*position_event_columns(base_time))
 
-
-TRAJECTORY_COLUMNS = TRAJECTORY_SCHEMA.fieldNames()

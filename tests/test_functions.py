@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import (
     decode_event_columns,
-    encode_event_json,
     format_event_time,
     largest_first,
     offset_to_time_col,
