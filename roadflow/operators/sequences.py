@@ -84,11 +84,12 @@ def late_messages(decoded: DataFrame, chunk_offsets: int = 1_000_000) -> DataFra
     df = decoded
     if "event_time" not in df.columns:
         df = df.withColumn("event_time", parse_event_time(F.col("time")))
+    # Copies collapse in a map-side partial aggregate before any shuffle, so
+    # even a record delivered very many times costs one row per task.
     recs = (
         df.select("partition", "offset", "event_time")
+        .dropDuplicates(["partition", "offset"])
         .withColumn("_chunk", F.floor(F.col("offset") / F.lit(chunk_offsets)))
-        .repartition("partition", "_chunk")
-        .dropDuplicates(["partition", "_chunk", "offset"])
     )
     before = Window.partitionBy("partition", "_chunk").orderBy("offset").rowsBetween(
         Window.unboundedPreceding, -1
