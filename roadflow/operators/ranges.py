@@ -34,7 +34,13 @@ def in_range(df: DataFrame, start: str, end: str, time_order: str = CHRONOLOGICA
     check_order(time_order)
     if time_order == LEXICAL:
         return (F.col("time") >= F.lit(start)) & (F.col("time") <= F.lit(end))
-    return _event_time(df).between(parse_time_bound(start), parse_time_bound(end))
+    lo, hi = parse_time_bound(start), parse_time_bound(end)
+    cond = _event_time(df).between(lo, hi)
+    if "event_date" in df.columns:
+        # Implied by the time bounds; lets a store partitioned by event_date
+        # skip whole folders, which Spark does not infer from event_time.
+        cond = F.col("event_date").between(F.to_date(lo), F.to_date(hi)) & cond
+    return cond
 
 
 def filter_time_range(

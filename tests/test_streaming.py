@@ -181,3 +181,17 @@ def test_console_sink_reports_updated_links(spark, folder, scratch):
     assert "Console" in progress["sink"]["description"]
     assert progress["numInputRows"] == reports.common.topic(spark, folder).count()
     assert progress["stateOperators"][0]["numRowsUpdated"] == reports.topic_link_stats(spark, folder).count()
+
+
+def test_time_range_prunes_store_partitions(spark, folder, scratch):
+    from roadflow.operators.ranges import filter_time_range
+
+    ingest.append_raw(spark, folder, work_dir=scratch, slices=2)
+    store = sinks.read_batches(spark, scratch + "/store/raw")
+    start, end = "30/05/2024 12:00:00", "02/06/2024 12:00:00"
+    got = filter_time_range(store, start, end)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    pruned = got.select("partition", "offset").collect()
+    full = filter_time_range(store.drop("event_date"), start, end).select("partition", "offset").collect()
+    assert sorted(map(tuple, pruned)) == sorted(map(tuple, full)) and len(pruned) > 0
