@@ -195,3 +195,16 @@ def test_time_range_prunes_store_partitions(spark, folder, scratch):
     pruned = got.select("partition", "offset").collect()
     full = filter_time_range(store.drop("event_date"), start, end).select("partition", "offset").collect()
     assert sorted(map(tuple, pruned)) == sorted(map(tuple, full)) and len(pruned) > 0
+
+
+def test_append_raw_store_holds_every_decoded_record(spark, folder, scratch):
+    from roadflow.functions import parse_event_time
+
+    got = ingest.append_raw(spark, folder, work_dir=scratch, slices=3)
+    exp = reports.flatten_payload(spark, folder).withColumn("event_time", parse_event_time(F.col("time")))
+    cols = got.columns
+    assert got.count() == exp.count()
+    key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in cols])
+    a = got.select(key.alias("k")).groupBy("k").count()
+    b = exp.select(*cols).select(key.alias("k")).groupBy("k").count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -152,3 +152,18 @@ def test_lag_quantiles_within_rank_tolerance(spark, folder, topic_rows):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, abs_tol=1e-6)]
             assert any(abs(r - target) <= tol for r in ranks), (p, q, v)
+
+
+def test_flatten_payload_matches_rules(spark, folder, topic_rows):
+    got = sorted(reports.flatten_payload(spark, folder).collect(), key=lambda r: (r.partition, r.offset, repr(tuple(r))))
+    exp = sorted(
+        ((rec["partition"], rec["offset"], ref.decode(rec["value"])[0]) for rec in topic_rows),
+        key=lambda e: (e[0], e[1]),
+    )
+    assert len(got) == len(exp)
+    by_key = defaultdict(list)
+    for p, o, fields in exp:
+        by_key[(p, o)].append(fields)
+    for g in got:
+        candidates = by_key[(g.partition, g.offset)]
+        assert any(all(_close(g[f], c[f]) for f in ref.TEXT + ref.FLOATS) for c in candidates), (g.partition, g.offset)
