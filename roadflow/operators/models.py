@@ -104,35 +104,53 @@ def link_speed_forecast(
 ) -> DataFrame:
     """Forecast each link's mean speed ``h`` minutes ahead from its recent minutes.
 
-    For every horizon ``h`` a linear model maps the speeds of the ``lags``
-    minutes ending at ``m - h`` on the same link (all of them observed) to the
-    speed at minute ``m``.  Models are trained on the earlier minutes and
+    For every horizon ``h`` a regularised linear model predicts the change
+    from the speed at ``m - h`` to the speed at ``m`` from the steps between
+    the ``lags`` minutes ending at ``m - h`` (all observed, same link) and the
+    gap between the speed at ``m - h`` and the link's mean over the training
+    minutes.  Models are trained on the earlier minutes and
     scored on the last ``holdout`` share of the minute range; rows carry the
     actual speed and the persistence forecast (the speed at ``m - h``).
     """
     series = minute_speeds(traj)
     depth = max(horizons) + lags - 1
-    frame = series.join(lag_features(series, depth), ["link", "minute"])
     span = series.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
     cutoff = span.select((F.col("hi") - (F.col("hi") - F.col("lo")) * F.lit(holdout)).alias("c")).scalar()
+    # Each link's mean over the training minutes only, so the model can pull
+    # a noisy recent minute back towards the link's usual speed.
+    usual = (
+        series.where(F.col("minute") <= cutoff)
+        .groupBy("link")
+        .agg(F.avg("speed").alias("_usual"))
+    )
+    frame = series.join(lag_features(series, depth), ["link", "minute"]).join(usual, "link")
     outputs = []
     for h in horizons:
-        feats = [f"_lag{k}" for k in range(h, h + lags)]
+        lagged = [f"_lag{k}" for k in range(h, h + lags)]
         usable = frame
-        for f in feats:
+        for f in lagged:
             usable = usable.where(F.col(f).isNotNull())
+        # Model the change from the last known minute: recent steps and the
+        # gap to the usual speed.  Shrinkage keeps it near persistence unless
+        # the training minutes show a consistent correction.
+        diffs = [(F.col(a) - F.col(b)).alias(f"_step{i}") for i, (a, b) in enumerate(zip(lagged, lagged[1:]))]
+        usable = usable.select(
+            "*", *diffs, (F.col(lagged[0]) - F.col("_usual")).alias("_gap"),
+            (F.col("speed") - F.col(lagged[0])).alias("_change"),
+        )
+        feats = [f"_step{i}" for i in range(len(lagged) - 1)] + ["_gap"]
         assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(usable)
         train = assembled.where(F.col("minute") <= cutoff)
         test = assembled.where(F.col("minute") > cutoff)
-        model = LinearRegression(featuresCol="features", labelCol="speed", regParam=0.001).fit(train)
+        model = LinearRegression(featuresCol="features", labelCol="_change", loss="huber", regParam=0.1).fit(train)
         outputs.append(
             model.transform(test).select(
                 "link",
                 "minute",
                 F.lit(h).alias("horizon"),
                 F.col("speed").alias("actual_speed"),
-                F.col("prediction").alias("forecast_speed"),
-                F.col(f"_lag{h}").alias("persistence_speed"),
+                (F.col(lagged[0]) + F.col("prediction")).alias("forecast_speed"),
+                F.col(lagged[0]).alias("persistence_speed"),
             )
         )
     out = outputs[0]

@@ -104,10 +104,12 @@ def test_trip_abort_classifier_scores_held_out_trips(spark):
     assert all(0.0 <= r.abort_probability <= 1.0 for r in pred)
 
 
-def test_speed_forecast_beats_or_matches_persistence(spark):
+def test_speed_forecast_beats_persistence_one_minute_ahead(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    rows = models.link_speed_forecast(spark, folder).where(F.col("horizon") == 1).collect()
-    assert len(rows) > 0
-    model_err = sum(abs(r.forecast_speed - r.actual_speed) for r in rows) / len(rows)
-    naive_err = sum(abs(r.persistence_speed - r.actual_speed) for r in rows) / len(rows)
-    assert model_err <= naive_err * 1.1
+    rows = models.link_speed_forecast(spark, folder).collect()
+    assert {r.horizon for r in rows} == {1, 2, 3}
+    for h, bound in ((1, 1.0), (2, 1.1), (3, 1.1)):
+        sel = [r for r in rows if r.horizon == h]
+        model_err = sum(abs(r.forecast_speed - r.actual_speed) for r in sel) / len(sel)
+        naive_err = sum(abs(r.persistence_speed - r.actual_speed) for r in sel) / len(sel)
+        assert model_err <= naive_err * bound, (h, model_err, naive_err)
