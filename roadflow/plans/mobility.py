@@ -9,38 +9,47 @@ from roadflow.plans import common
 
 
 def vehicle_trip_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary per vehicle trip: origin, destination, departure, last sighting, links, outcome."""
     return trips.vehicle_trip_outcomes(common.trajectories(spark, tables_dir))
 
 
 def od_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per origin-destination pair split into arrived, aborted and unfinished."""
     return trips.od_outcome_counts(trips.vehicle_trip_outcomes(common.trajectories(spark, tables_dir)))
 
 
 def link_occupancy_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vehicles and samples per road link and simulation minute."""
     return trips.link_occupancy_series(common.trajectories(spark, tables_dir))
 
 
 def link_speed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean observed speed per road link against its free-flow speed."""
     return trips.link_speed_index(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
 
 
 def speed_density_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares speed-density line per road link from minute observations."""
     return trips.speed_density_fit(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
 
 
 def link_traversal_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete traversals and mean crossing time per link, from trajectories."""
     return sequences.link_traversal_times(common.trajectories(spark, tables_dir))
 
 
 def od_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ordered pair of network nodes joined by a directed path, with its fewest hops."""
     return network.od_reachability(common.road_links(spark, tables_dir))
 
 
 def free_flow_route_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest free-flow travel time between every connected pair of network nodes."""
     return network.free_flow_route_times(common.road_links(spark, tables_dir))
 
 
 def observed_route_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest travel time between node pairs using observed mean link crossing times."""
     traversal = sequences.link_traversal_times(common.trajectories(spark, tables_dir))
     return network.observed_route_times(common.road_links(spark, tables_dir), traversal)
 

@@ -18,26 +18,32 @@ def scan_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_stopped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trajectory rows without stopped markers; null links and zero speeds are kept."""
     return tr.drop_stopped(common.trajectories(spark, tables_dir))
 
 
 def slice_interval(spark: SparkSession, tables_dir: str, end: int = 28800, interval: int = DEFAULT_INTERVAL) -> DataFrame:
+    """Trajectory rows of the tick ending at ``end``: ``end - interval < t <= end``."""
     return tr.slice_interval(common.trajectories(spark, tables_dir), end, interval)
 
 
 def time_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest ``t`` over every trajectory row."""
     return tr.time_horizon(common.trajectories(spark, tables_dir))
 
 
 def offset_to_time(spark: SparkSession, tables_dir: str, base_time: str = common.DEFAULT_BASE_TIME) -> DataFrame:
+    """Each trajectory row's wall time: the base time plus its seconds from the start."""
     return tr.offset_to_time(common.trajectories(spark, tables_dir), base_time)
 
 
 def to_position_events(spark: SparkSession, tables_dir: str, base_time: str = common.DEFAULT_BASE_TIME) -> DataFrame:
+    """Trajectory rows as named position events with time text and event time."""
     return tr.to_position_events(common.trajectories(spark, tables_dir), base_time)
 
 
 def replay_ticks(spark: SparkSession, tables_dir: str, interval: int = DEFAULT_INTERVAL) -> DataFrame:
+    """Moving trajectory rows with their right-closed publishing tick below the horizon."""
     return tr.replay_ticks(common.trajectories(spark, tables_dir), interval).select("name", "t", "link", "tick")
 
 
