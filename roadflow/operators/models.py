@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.trajectories import on_real_link
-from roadflow.operators.trips import ABORTED, vehicle_trip_outcomes
+from roadflow.operators.trips import ABORTED, trip_summary
 from roadflow.schemas import STOPPED_MARKERS
 
 DAY = 86_400
@@ -28,9 +28,8 @@ def trip_features(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
     Departure is the first road-link sighting, or the first row when the trip
     never entered the network.  ``aborted`` is 1 for trips that gave up.
     """
-    first_seen = traj.groupBy("name").agg(F.min("t").alias("_first_t"))
-    trips = vehicle_trip_outcomes(traj, stopped).join(first_seen, "name")
-    depart = F.coalesce(F.col("departure_t"), F.col("_first_t"))
+    trips = trip_summary(traj, stopped)
+    depart = F.coalesce(F.col("departure_t"), F.col("first_t"))
     angle = (depart % DAY) / F.lit(DAY) * F.lit(6.283185307179586)
     return trips.select(
         "name",

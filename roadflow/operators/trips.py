@@ -11,6 +11,11 @@ from roadflow.schemas import STOPPED_MARKERS
 ARRIVED, ABORTED, UNFINISHED = "arrived", "aborted", "unfinished"
 
 
+def trip_summary(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
+    """``vehicle_trip_outcomes`` plus ``first_t``, the vehicle's first row."""
+    return _trip_aggregate(traj, stopped)
+
+
 def vehicle_trip_outcomes(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
     """One summary per vehicle: origin, destination, departure, last sighting,
     distinct road links used and outcome (arrived, aborted or unfinished).
@@ -18,6 +23,10 @@ def vehicle_trip_outcomes(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame
     All measures are mergeable aggregates, combined map-side before the shuffle
     on ``name``; the distinct link count first reduces to (name, link) pairs.
     """
+    return _trip_aggregate(traj, stopped).drop("first_t")
+
+
+def _trip_aggregate(traj: DataFrame, stopped) -> DataFrame:
     real = on_real_link(F.col("link"), stopped)
     first = F.min_by(F.struct("orig", "dest"), F.struct("t", "orig", "dest"))
     outcome = (
@@ -33,8 +42,9 @@ def vehicle_trip_outcomes(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame
             F.max("t").alias("last_t"),
             F.count_distinct(F.when(real, F.col("link"))).alias("links"),
             outcome.alias("outcome"),
+            F.min("t").alias("first_t"),
         )
-        .select("name", "_od.orig", "_od.dest", "departure_t", "last_t", "links", "outcome")
+        .select("name", "_od.orig", "_od.dest", "departure_t", "last_t", "links", "outcome", "first_t")
     )
 
 
