@@ -1,7 +1,7 @@
 """DuckDB SQL stating what some jobs return, one ``<job>.sql`` file each.
 
 The SQL reads the telemetry tables registered as views under their own names.
-It is the reference the test suite compares the Spark jobs against.
+It states the expected results the test suite compares the Spark jobs against.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 
 from roadflow.plans import reports
-from tests import topic_reference as ref
+from tests import topic_rules as ref
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
