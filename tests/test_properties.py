@@ -56,3 +56,35 @@ def test_float_bits_survive_round_trip(spark):
     enc = df.select(F.encode(encode_event_json(cols), "UTF-8").alias("v"))
     back = enc.select(decode_event_columns(F.col("v"))["speed"].alias("s")).collect()
     assert sorted(r.s for r in back) == sorted(values)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(1, 6), st.randoms(use_true_random=False))
+def test_last_version_equals_totals_under_any_batching(spark, steps, rnd):
+    import os
+
+    from pyspark.sql import Window
+
+    from roadflow.operators.stats import running_changelog
+    from roadflow.plans import common
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    raw = common.raw_store(spark, folder)
+    seed = rnd.randint(0, 10**6)
+    batched = raw.withColumn("step", (F.rand(seed) * steps).cast("long"))
+    log = running_changelog(batched, "step", bucket_width=2)
+    last = log.withColumn("_r", F.row_number().over(Window.partitionBy("link").orderBy(F.col("step").desc())))
+    got = sorted(
+        (tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r)
+         for r in last.where("_r = 1").select("link", "vcount", "vspeed", "time").collect()),
+        key=repr,
+    )
+    exp = sorted(
+        (tuple("NaN" if isinstance(v, float) and math.isnan(v) else v for v in r)
+         for r in link_stats(raw).collect()),
+        key=repr,
+    )
+    assert len(got) == len(exp)
+    for g, e in zip(got, exp):
+        assert g[0] == e[0] and g[1] == e[1] and g[3] == e[3]
+        assert g[2] == e[2] or (isinstance(g[2], float) and math.isclose(g[2], e[2], rel_tol=1e-9))
