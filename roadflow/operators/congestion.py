@@ -45,3 +45,34 @@ def link_congestion_episodes(
         F.count(F.lit(1)).alias("minutes"),
         F.min("speed_ratio").alias("min_speed_ratio"),
     )
+
+
+def link_flow_rates(traj: DataFrame, road_links: DataFrame, window_seconds: int = 300) -> DataFrame:
+    """Traversals entering each road link per window, and the flow per lane-hour.
+
+    One row per road link and window (``window_start`` in simulation seconds)
+    with at least one complete traversal entering it: ``entries``,
+    ``mean_seconds`` (mean crossing time of those traversals) and
+    ``flow_per_lane_hour`` (entries scaled to an hour, divided by the lanes).
+    Traversals are aggregated per (link, window) before they meet the network
+    table.
+    """
+    from roadflow.operators.sequences import link_traversals
+
+    window = (F.floor(F.col("entry_t") / F.lit(window_seconds)) * F.lit(window_seconds)).cast("bigint")
+    per_window = (
+        link_traversals(traj)
+        .groupBy("link", window.alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.avg((F.col("exit_t") - F.col("entry_t")).cast("double")).alias("mean_seconds"),
+        )
+    )
+    per_hour = F.lit(3600.0 / window_seconds)
+    return per_window.join(road_links.select("link", "number_of_lanes"), "link").select(
+        "link",
+        "window_start",
+        "entries",
+        "mean_seconds",
+        (F.col("entries") * per_hour / F.col("number_of_lanes")).alias("flow_per_lane_hour"),
+    )

@@ -60,3 +60,10 @@ def link_congestion_episodes(spark: SparkSession, tables_dir: str, threshold: fl
     from roadflow.operators.congestion import link_congestion_episodes as episodes
 
     return episodes(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir), threshold)
+
+
+def link_flow_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traversals entering each road link per 5-minute window and the flow per lane-hour."""
+    from roadflow.operators.congestion import link_flow_rates as flow_rates
+
+    return flow_rates(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))

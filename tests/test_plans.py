@@ -21,7 +21,7 @@ BATCH = [
     reports.late_messages, reports.approx_event_lag_quantiles, replay.tick_link_changelog,
     replay.trajectory_link_stats, replay.replay_ticks, mobility.vehicle_trip_outcomes,
     mobility.link_traversal_times, mobility.speed_density_fit, mobility.link_speed_index,
-    mobility.link_congestion_episodes,
+    mobility.link_congestion_episodes, mobility.link_flow_rates,
 ]
 
 
