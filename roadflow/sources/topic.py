@@ -67,7 +67,7 @@ def land_topic(
 
 def stream_topic(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     fmt: str = "parquet",
     starting_offsets: str = "latest",
     max_files_per_trigger: int | None = None,

@@ -30,7 +30,7 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
 def start_ingest(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     store: str,
     checkpoint: str,
     fmt: str = "parquet",
@@ -116,7 +116,7 @@ def await_all(queries: list[StreamingQuery], bounded: bool = True) -> None:
 
 def run_ingest(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     store: str,
     checkpoint: str,
     **kwargs,
