@@ -24,8 +24,8 @@ from roadflow.streaming.sinks import (
 
 
 def decoded_stream(messages: DataFrame) -> DataFrame:
-    """Decoded events with topic partition and offset, as the raw store keeps them."""
-    return decode_events(messages, keep=("partition", "offset"))
+    """Decoded events with topic, partition and offset, as the raw store keeps them."""
+    return decode_events(messages, keep=("topic", "partition", "offset"))
 
 
 def start_ingest(
@@ -64,8 +64,11 @@ def start_ingest(
                 raise RuntimeError(f"{store}/{out} holds data but {checkpoint}/{out} has no checkpoint")
     else:
         opts = dict(store_options or {})
-        raw_writer = DocumentStoreWriter(store_fmt, {**opts, "collection": "raw"}, ["partition", "offset"])
-        log_writer = DocumentStoreWriter(store_fmt, {**opts, "collection": "changelog"}, ["link"], per_batch=True)
+        raw_writer = DocumentStoreWriter(store_fmt, {**opts, "collection": "raw"}, ["topic", "partition", "offset"])
+        log_writer = DocumentStoreWriter(
+            store_fmt, {**opts, "collection": "changelog"}, ["link"], per_batch=True,
+            namespace=f"{checkpoint}/changelog",
+        )
 
     def messages() -> DataFrame:
         return stream_topic(

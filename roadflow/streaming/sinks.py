@@ -86,13 +86,17 @@ class BatchFolderWriter:
         writer.save(f"{self.root}/batch_id={batch_id}")
 
 
-def document_ids(df: DataFrame, key_columns: list[str], batch_id: int | None = None) -> DataFrame:
-    """Adds a deterministic ``_id`` from ``key_columns`` (and the batch id).
+def document_ids(
+    df: DataFrame, key_columns: list[str], batch_id: int | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Adds a deterministic ``_id`` from ``key_columns`` (and namespace and batch id).
 
     Writing the same batch again produces the same ids, so a store that
-    replaces documents by ``_id`` ends unchanged after a replay.
+    replaces documents by ``_id`` ends unchanged after a replay.  The
+    namespace separates runs whose batch ids would otherwise collide.
     """
-    parts = [F.lit(str(batch_id))] if batch_id is not None else []
+    parts = [F.lit(namespace)] if namespace is not None else []
+    parts += [F.lit(str(batch_id))] if batch_id is not None else []
     parts += [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in key_columns]
     return df.withColumn("_id", F.sha2(F.concat_ws("\u0001", *parts), 256).substr(1, 24))
 
@@ -104,17 +108,30 @@ class DocumentStoreWriter:
     ``connection.uri``, ``database`` and ``collection``); the writer asks for
     replace-by-id upserts so a replayed batch id rewrites the same documents.
     ``key_columns`` identify a document within a batch; with
-    ``per_batch=True`` the batch id is part of the identity (changelog rows).
+    ``per_batch=True`` the batch id is part of the identity (changelog rows),
+    qualified by ``namespace`` (for example the query's checkpoint folder) so a
+    query started from a new checkpoint, whose batch ids restart at zero, never
+    overwrites the history of an earlier one.
     """
 
-    def __init__(self, fmt: str, options: dict[str, str], key_columns: list[str], per_batch: bool = False):
+    def __init__(
+        self,
+        fmt: str,
+        options: dict[str, str],
+        key_columns: list[str],
+        per_batch: bool = False,
+        namespace: str | None = None,
+    ):
         self.fmt = fmt
         self.options = {"operationType": "replace", "upsertDocument": "true", **options}
         self.key_columns = list(key_columns)
         self.per_batch = per_batch
+        self.namespace = namespace
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        with_ids = document_ids(df, self.key_columns, batch_id if self.per_batch else None)
+        with_ids = document_ids(
+            df, self.key_columns, batch_id if self.per_batch else None, self.namespace if self.per_batch else None
+        )
         with_ids.write.format(self.fmt).mode("append").options(**self.options).save()
 
 

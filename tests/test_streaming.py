@@ -208,3 +208,12 @@ def test_append_raw_store_holds_every_decoded_record(spark, folder, scratch):
     a = got.select(key.alias("k")).groupBy("k").count()
     b = exp.select(*cols).select(key.alias("k")).groupBy("k").count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_changelog_ids_differ_between_checkpoints(spark):
+    from roadflow.streaming.sinks import document_ids
+
+    df = spark.createDataFrame([("A",)], "link string")
+    a = document_ids(df, ["link"], batch_id=0, namespace="ck/one").first()._id
+    b = document_ids(df, ["link"], batch_id=0, namespace="ck/two").first()._id
+    assert a != b
