@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadflow.operators.trajectories import on_real_link
 from roadflow.operators.trips import ABORTED, trip_summary
 from roadflow.schemas import STOPPED_MARKERS
+from roadflow.session import ensure_rdd_checkpoint_dir
 
 DAY = 86_400
 
@@ -59,7 +60,10 @@ def trip_abort_predictions(traj: DataFrame, test_fraction: float = 0.2, seed: in
     Columns ``name, orig, dest, departure_t, aborted, abort_probability,
     predicted``; every trip of the held-out part is scored.
     """
-    trips = trip_features(traj)
+    # The split and every pipeline stage read the trip features; compute them
+    # once and cut the lineage on the shared checkpoint folder.
+    ensure_rdd_checkpoint_dir(traj.sparkSession)
+    trips = trip_features(traj).checkpoint()
     train, test = trips.randomSplit([1.0 - test_fraction, test_fraction], seed)
     model = train_abort_classifier(train)
     scored = model.transform(test)
@@ -122,7 +126,10 @@ def link_speed_forecast(
         .groupBy("link")
         .agg(F.avg("speed").alias("_usual"))
     )
-    frame = series.join(lag_features(series, depth), ["link", "minute"]).join(usual, "link")
+    # Six model stages read these features; cut their lineage once, on the
+    # shared checkpoint folder, instead of recomputing them per stage.
+    ensure_rdd_checkpoint_dir(traj.sparkSession)
+    frame = series.join(lag_features(series, depth), ["link", "minute"]).join(usual, "link").checkpoint()
     outputs = []
     for h in horizons:
         lagged = [f"_lag{k}" for k in range(h, h + lags)]
@@ -141,7 +148,9 @@ def link_speed_forecast(
         assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(usable)
         train = assembled.where(F.col("minute") <= cutoff)
         test = assembled.where(F.col("minute") > cutoff)
-        model = LinearRegression(featuresCol="features", labelCol="_change", loss="huber", regParam=0.1).fit(train)
+        model = LinearRegression(
+            featuresCol="features", labelCol="_change", loss="huber", regParam=0.1, maxIter=25
+        ).fit(train)
         outputs.append(
             model.transform(test).select(
                 "link",
