@@ -24,50 +24,68 @@ def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataF
     return left.join(right, cond, "left").drop(*[right[c] for c in cols])
 
 
-def _neighbour(
+def neighbours(
     df: DataFrame,
     keys: list[str],
     order: list[str],
     bucket: str,
-    values: list[str],
-    forward: bool,
-    prefix: str,
+    prev_values: list[str] = (),
+    next_values: list[str] = (),
 ) -> DataFrame:
-    sort = [F.col(c).desc() if forward else F.col(c).asc() for c in order]
-    inner = Window.partitionBy(*keys, bucket).orderBy(*sort)
-    local = df.select(
-        "*",
-        F.lag(F.struct(*values)).over(inner).alias("_local"),
-    )
-    edge_agg = F.min_by if forward else F.max_by
-    edges = df.groupBy(*keys, bucket).agg(edge_agg(F.struct(*values), F.struct(*order)).alias("_edge"))
-    across = Window.partitionBy(*keys).orderBy(F.col(bucket).desc() if forward else F.col(bucket).asc())
-    edges = edges.select(*keys, bucket, F.lag("_edge").over(across).alias("_adjacent"))
-    joined = _null_safe_join(local, edges, keys + [bucket])
-    picked = F.when(F.col("_local").isNotNull(), F.col("_local")).otherwise(F.col("_adjacent"))
-    out = joined.withColumn("_picked", picked)
-    out = out.withColumn(f"{prefix}exists", F.col("_picked").isNotNull())
-    for v in values:
-        out = out.withColumn(f"{prefix}{v}", F.col("_picked")[v])
-    return out.drop("_local", "_adjacent", "_picked")
+    """Adds ``prev_<v>`` / ``prev_exists`` and ``next_<v>`` / ``next_exists``.
+
+    The row before and the row after, per key along ``order``, in one pass:
+    ``lag``/``lead`` inside each (key, bucket) group, and for rows at a bucket
+    edge the last row of the previous non-empty bucket or the first row of the
+    next one, taken from a one-row-per-bucket summary.  ``order`` must be a
+    total order within each key and ``bucket`` must never decrease along it.
+    """
+    prev_values, next_values = list(prev_values), list(next_values)
+    inner = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc() for c in order])
+    local_cols = []
+    if prev_values:
+        local_cols.append(F.lag(F.struct(*prev_values)).over(inner).alias("_local_prev"))
+    if next_values:
+        local_cols.append(F.lead(F.struct(*next_values)).over(inner).alias("_local_next"))
+    local = df.select("*", *local_cols)
+    edge_aggs = []
+    if prev_values:
+        edge_aggs.append(F.max_by(F.struct(*prev_values), F.struct(*order)).alias("_last"))
+    if next_values:
+        edge_aggs.append(F.min_by(F.struct(*next_values), F.struct(*order)).alias("_first"))
+    across = Window.partitionBy(*keys).orderBy(F.col(bucket).asc())
+    adjacent = []
+    if prev_values:
+        adjacent.append(F.lag("_last").over(across).alias("_adj_prev"))
+    if next_values:
+        adjacent.append(F.lead("_first").over(across).alias("_adj_next"))
+    edges = df.groupBy(*keys, bucket).agg(*edge_aggs).select(*keys, bucket, *adjacent)
+    out = _null_safe_join(local, edges, list(keys) + [bucket])
+    for side, values in (("prev", prev_values), ("next", next_values)):
+        if not values:
+            continue
+        picked = F.when(F.col(f"_local_{side}").isNotNull(), F.col(f"_local_{side}")).otherwise(
+            F.col(f"_adj_{side}")
+        )
+        out = out.withColumn(f"_{side}", picked).withColumn(f"{side}_exists", F.col(f"_{side}").isNotNull())
+        for v in values:
+            out = out.withColumn(f"{side}_{v}", F.col(f"_{side}")[v])
+        out = out.drop(f"_local_{side}", f"_adj_{side}", f"_{side}")
+    return out
 
 
 def previous_row(
     df: DataFrame, keys: list[str], order: list[str], bucket: str, values: list[str]
 ) -> DataFrame:
-    """Adds ``prev_<v>`` for each value column and ``prev_exists``.
-
-    ``order`` must be a total order within each key and ``bucket`` a column
-    that never decreases along it (for example a time bucket).
-    """
-    return _neighbour(df, keys, order, bucket, values, forward=False, prefix="prev_")
+    """Adds ``prev_<v>`` for each value column and ``prev_exists`` (see ``neighbours``)."""
+    return neighbours(df, keys, order, bucket, prev_values=values)
 
 
 def next_row(
     df: DataFrame, keys: list[str], order: list[str], bucket: str, values: list[str]
 ) -> DataFrame:
-    """Adds ``next_<v>`` for each value column and ``next_exists``."""
-    return _neighbour(df, keys, order, bucket, values, forward=True, prefix="next_")
+    """Adds ``next_<v>`` for each value column and ``next_exists`` (see ``neighbours``)."""
+    return neighbours(df, keys, order, bucket, next_values=values)
 
 
 def late_messages(decoded: DataFrame, chunk_offsets: int = 1_000_000) -> DataFrame:
@@ -130,8 +148,7 @@ def link_traversals(
         .dropDuplicates(["name", "t"])
         .withColumn("_bucket", F.floor(F.col("t") / F.lit(bucket_seconds)))
     )
-    rows = previous_row(rows, ["name"], ["t"], "_bucket", ["link"])
-    rows = next_row(rows, ["name"], ["t"], "_bucket", ["link", "t"])
+    rows = neighbours(rows, ["name"], ["t"], "_bucket", prev_values=["link"], next_values=["link", "t"])
     real = ~F.col("link").isin(list(stopped))
     starts = real & (~F.col("prev_exists") | (F.col("prev_link") != F.col("link")))
     ends = real & (~F.col("next_exists") | (F.col("next_link") != F.col("link")))
