@@ -17,16 +17,27 @@ from pyspark.sql import functions as F
 from roadflow.session import ensure_rdd_checkpoint_dir
 
 
-def all_pairs_shortest(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def all_pairs_shortest(
+    edges: DataFrame, max_rounds: int | None = None, hops_per_round: int = 1
+) -> DataFrame:
     """``from_node, to_node, cost``: cheapest path cost for every connected pair.
 
     ``edges`` has ``src, dst, cost`` with non-negative costs.  Pairs of a node
     with itself are left out.  Each round is one checkpointed job: candidates
     from the last round's improved pairs are merged into the distance table
     with a full outer join that also marks which pairs improved.
+
+    With ``hops_per_round = h > 1`` the relaxation uses, as its edges, the
+    cheapest paths of at most ``h`` links (found by ``h - 1`` rounds of the
+    same loop), so each round extends paths by up to ``h`` links and the
+    number of rounds drops to about ``h - 1`` plus the diameter over ``h``.
+    Every such edge is a real path cost, so the result is unchanged.
     """
     spark = edges.sparkSession
     ensure_rdd_checkpoint_dir(spark)
+    if hops_per_round > 1:
+        short = all_pairs_shortest(edges, max_rounds=hops_per_round - 1)
+        edges = short.select(F.col("from_node").alias("src"), F.col("to_node").alias("dst"), "cost")
     e = (
         edges.where(F.col("src") != F.col("dst"))
         .groupBy("src", "dst")
@@ -63,6 +74,12 @@ def all_pairs_shortest(edges: DataFrame, max_rounds: int | None = None) -> DataF
     return dist
 
 
+# Links a relaxation round may add to a path.  Road networks have small
+# out-degrees, so the paths of up to four links stay a small multiple of the
+# link table while the number of rounds falls about fourfold.
+HOPS_PER_ROUND = 4
+
+
 def node_edges(road_links: DataFrame, cost) -> DataFrame:
     """Edge list ``src, dst, cost`` of the road network with a cost column."""
     return road_links.select(
@@ -73,13 +90,17 @@ def node_edges(road_links: DataFrame, cost) -> DataFrame:
 def od_reachability(road_links: DataFrame) -> DataFrame:
     """Every ordered pair of distinct nodes with a directed path, and its fewest hops."""
     edges = node_edges(road_links, F.lit(1).cast("bigint"))
-    return all_pairs_shortest(edges).select("from_node", "to_node", F.col("cost").alias("hops"))
+    return all_pairs_shortest(edges, hops_per_round=HOPS_PER_ROUND).select(
+        "from_node", "to_node", F.col("cost").alias("hops")
+    )
 
 
 def free_flow_route_times(road_links: DataFrame) -> DataFrame:
     """Shortest free-flow travel time (seconds) between connected node pairs."""
     edges = node_edges(road_links, (F.col("length") / F.col("free_flow_speed")).cast("double"))
-    return all_pairs_shortest(edges).select("from_node", "to_node", F.col("cost").alias("seconds"))
+    return all_pairs_shortest(edges, hops_per_round=HOPS_PER_ROUND).select(
+        "from_node", "to_node", F.col("cost").alias("seconds")
+    )
 
 
 def observed_route_times(road_links: DataFrame, traversal_times: DataFrame) -> DataFrame:
@@ -89,4 +110,6 @@ def observed_route_times(road_links: DataFrame, traversal_times: DataFrame) -> D
     """
     observed = road_links.join(traversal_times.select("link", "mean_seconds"), "link")
     edges = node_edges(observed, F.col("mean_seconds").cast("double"))
-    return all_pairs_shortest(edges).select("from_node", "to_node", F.col("cost").alias("seconds"))
+    return all_pairs_shortest(edges, hops_per_round=HOPS_PER_ROUND).select(
+        "from_node", "to_node", F.col("cost").alias("seconds")
+    )

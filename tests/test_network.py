@@ -43,3 +43,16 @@ def test_small_graph_with_cycle_and_parallel_edges(spark):
     df = spark.createDataFrame(edges, "src string, dst string, cost double")
     got = {(r.from_node, r.to_node): r.cost for r in network.all_pairs_shortest(df).collect()}
     assert got == _floyd(edges)
+
+
+def test_multi_hop_rounds_give_the_same_distances(spark):
+    import random
+
+    rnd = random.Random(9)
+    nodes = [f"N{i}" for i in range(30)]
+    edges = [(rnd.choice(nodes), rnd.choice(nodes), float(rnd.randint(1, 9))) for _ in range(70)]
+    df = spark.createDataFrame(edges, "src string, dst string, cost double")
+    exp = _floyd(edges)
+    for h in (1, 3, 5):
+        got = {(r.from_node, r.to_node): r.cost for r in network.all_pairs_shortest(df, hops_per_round=h).collect()}
+        assert got == exp, h
