@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.functions.timefmt import epoch_micros, parse_event_time
-from roadflow.operators.sequences import previous_row
+from roadflow.operators.sequences import previous_row, running_totals
 from roadflow.schemas import EVENT_FIELDS
 
 
@@ -63,6 +63,50 @@ def changelog_restarts(changelog: DataFrame, bucket_seconds: int = 3600) -> Data
     )
 
 
+def changelog_run_segments(changelog: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Split each link's changelog into ingest runs at count restarts.
+
+    Versions with a valid time are deduplicated on their fields (a version
+    stored twice counts once) and ordered per link by time, then count, speed
+    and time text.  A version whose count fell below the previous version's
+    opens a new run.  Per (link, run): ``run`` numbered from 1, the first and
+    last version time, the number of versions and the last version's count
+    and mean speed.  Previous versions and the running count of restarts are
+    two-level scans over (link, hour) buckets, so a hot link is spread over
+    many tasks; the per-run summary is a partial aggregate.
+    """
+    df = changelog
+    if "event_time" not in df.columns:
+        df = df.withColumn("event_time", parse_event_time(F.col("time")))
+    df = (
+        df.where(F.col("event_time").isNotNull())
+        .select("link", "time", "vcount", "vspeed", "event_time")
+        .dropDuplicates(["link", "time", "vcount", "vspeed"])
+    )
+    seconds = epoch_micros(F.col("event_time")) / F.lit(1_000_000)
+    df = df.withColumn("_bucket", F.floor(seconds / F.lit(bucket_seconds))).withColumn(
+        "_order", F.struct("event_time", "vcount", "vspeed", "time")
+    )
+    df = previous_row(df, ["link"], ["_order"], "_bucket", ["vcount"])
+    fell = F.col("prev_exists") & (F.col("vcount") < F.col("prev_vcount"))
+    df = df.withColumn("_restart", fell.cast("long"))
+    df = running_totals(df, ["link"], "_order", "_bucket", sums=["_restart"])
+    last = F.max_by(F.struct("vcount", "vspeed"), F.col("_order"))
+    return (
+        df.groupBy("link", (F.col("run__restart") + 1).alias("run"))
+        .agg(
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count(F.lit(1)).alias("versions"),
+            last.alias("_last"),
+        )
+        .select(
+            "link", "run", "first_time", "last_time", "versions",
+            F.col("_last.vcount").alias("final_vcount"), F.col("_last.vspeed").alias("final_vspeed"),
+        )
+    )
+
+
 def daily_link_counts(events: DataFrame) -> DataFrame:
     """Events and distinct vehicles per link per calendar day of a valid time."""
     df = events

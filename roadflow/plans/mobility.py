@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import network, sequences, trips
+from roadflow.operators import network, routes, sequences, trips
 from roadflow.plans import common
 
 
@@ -33,6 +33,16 @@ def speed_density_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.speed_density_fit(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
 
 
+def vehicle_link_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle trip's summary and the ordered road links it drove."""
+    return routes.vehicle_link_paths(common.trajectories(spark, tables_dir))
+
+
+def od_route_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes driven by arrived trips per origin-destination pair: trips, share, mean trip time."""
+    return routes.od_route_choices(routes.vehicle_link_paths(common.trajectories(spark, tables_dir)))
+
+
 def link_traversal_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete traversals and mean crossing time per link, from trajectories."""
     return sequences.link_traversal_times(common.trajectories(spark, tables_dir))

@@ -141,6 +141,11 @@ def changelog_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.changelog_restarts(common.changelog(spark, tables_dir, keep_id=True))
 
 
+def changelog_run_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest runs per link of the changelog, split at count restarts, with span and final counts."""
+    return store.changelog_run_segments(common.changelog(spark, tables_dir))
+
+
 def daily_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and distinct vehicles per link and calendar day of the raw store."""
     return store.daily_link_counts(common.raw_store(spark, tables_dir))
