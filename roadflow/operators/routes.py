@@ -14,16 +14,17 @@ from roadflow.schemas import STOPPED_MARKERS
 def link_entries(traj: DataFrame, stopped=STOPPED_MARKERS, bucket_seconds: int = 3600) -> DataFrame:
     """Rows where a vehicle enters a road link: ``name, t, link``.
 
-    Null links and markers are dropped and copies of a (vehicle, ``t``) row
-    collapse first; an entry is a road-link row whose previous road-link row
-    of the same vehicle is on another link (or does not exist).  The previous
-    row is found per (vehicle, hour of ``t``) with a bucket-edge repair, so a
-    vehicle with a very long record never pins one task.
+    Null links and markers are dropped; an entry is a road-link row whose
+    previous road-link row of the same vehicle is on another link (or does not
+    exist).  The previous row is found per (vehicle, hour of ``t``) with a
+    bucket-edge repair, so a vehicle with a very long record never pins one
+    task.  Copies of a row need no separate shuffle to collapse: (vehicle,
+    ``t``) identifies a row, so copies sort next to each other and every copy
+    after the first follows a row on its own link, which is no entry.
     """
     rows = (
         traj.where(on_real_link(F.col("link"), stopped))
         .select("name", "t", "link")
-        .dropDuplicates(["name", "t"])
         .withColumn("_bucket", F.floor(F.col("t") / F.lit(bucket_seconds)))
     )
     rows = previous_row(rows, ["name"], ["t"], "_bucket", ["link"])
