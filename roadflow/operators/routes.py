@@ -12,11 +12,12 @@ from roadflow.schemas import STOPPED_MARKERS
 
 
 def link_entries(traj: DataFrame, stopped=STOPPED_MARKERS, bucket_seconds: int = 3600) -> DataFrame:
-    """Rows where a vehicle enters a road link: ``name, t, link``.
+    """Rows where a vehicle enters a road link: ``name, t, link, from_link``.
 
     Null links and markers are dropped; an entry is a road-link row whose
     previous road-link row of the same vehicle is on another link (or does not
-    exist).  The previous row is found per (vehicle, hour of ``t``) with a
+    exist); ``from_link`` is the road link it came from (null on the
+    vehicle's first link).  The previous row is found per (vehicle, hour of ``t``) with a
     bucket-edge repair, so a vehicle with a very long record never pins one
     task.  Copies of a row need no separate shuffle to collapse: (vehicle,
     ``t``) identifies a row, so copies sort next to each other and every copy
@@ -29,7 +30,7 @@ def link_entries(traj: DataFrame, stopped=STOPPED_MARKERS, bucket_seconds: int =
     )
     rows = previous_row(rows, ["name"], ["t"], "_bucket", ["link"])
     entered = ~F.col("prev_exists") | (F.col("prev_link") != F.col("link"))
-    return rows.where(entered).select("name", "t", "link")
+    return rows.where(entered).select("name", "t", "link", F.col("prev_link").alias("from_link"))
 
 
 def vehicle_link_paths(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
@@ -81,3 +82,28 @@ def od_route_choices(paths: DataFrame) -> DataFrame:
         (F.col("trips") / F.sum("trips").over(pair)).alias("share"),
         "mean_trip_seconds",
     )
+
+
+def junction_turn_counts(traj: DataFrame, road_links: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
+    """Turning movements per junction and simulation hour.
+
+    A turn is a vehicle leaving one road link for the next road link it
+    drives; it is counted in the hour (of ``t``) in which the vehicle enters
+    the new link, at the junction where that link starts.  Per (junction,
+    hour, from link, to link): ``turns`` and ``turn_share``, the share of all
+    turns out of the from link in that hour (the turning ratio).  Turns are
+    counted before they meet the network table, so the join only sees
+    aggregated rows.
+    """
+    turns = (
+        link_entries(traj, stopped)
+        .where(F.col("from_link").isNotNull())
+        .groupBy(F.floor(F.col("t") / 3600).cast("bigint").alias("hour"), "from_link", F.col("link").alias("to_link"))
+        .agg(F.count(F.lit(1)).alias("turns"))
+    )
+    out_of = Window.partitionBy("hour", "from_link")
+    starts = road_links.select(F.col("link").alias("to_link"), F.col("start_node").alias("junction"))
+    return turns.join(starts, "to_link", "left").select(
+        "junction", "hour", "from_link", "to_link", "turns",
+        (F.col("turns") / F.sum("turns").over(out_of)).alias("turn_share"),
+    )

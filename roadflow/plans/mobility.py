@@ -43,6 +43,11 @@ def od_route_choices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.od_route_choices(routes.vehicle_link_paths(common.trajectories(spark, tables_dir)))
 
 
+def junction_turn_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles turning from each road link to the next per junction and hour, with turning ratios."""
+    return routes.junction_turn_counts(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
+
+
 def link_traversal_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete traversals and mean crossing time per link, from trajectories."""
     return sequences.link_traversal_times(common.trajectories(spark, tables_dir))

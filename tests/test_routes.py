@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from roadflow.operators.routes import link_entries, od_route_choices, vehicle_link_paths
+from roadflow.operators.routes import junction_turn_counts, link_entries, od_route_choices, vehicle_link_paths
 from roadflow.operators.store import changelog_restarts, changelog_run_segments
 from roadflow.plans import common
 from tests.rows import assert_same_rows
@@ -23,7 +23,7 @@ def _trajectory_rows():
     rows = []
     for i in range(30):
         name = str(i)
-        start = rnd.randrange(0, 400)
+        start = rnd.randrange(0, 9000)
         steps = 400 if i == 0 else rnd.randrange(1, 30)
         rows.append((name, "O", "D" if i % 3 else "E", start, "waiting_at_origin_node", -1.0, -1.0, -1.0))
         link = rnd.choice(links)
@@ -95,6 +95,37 @@ def test_route_choices_match_brute_force(spark):
     assert sum(r[3] for r in got) == sum(1 for v in _brute_paths(rows).values() if v[5] == "arrived")
 
 
+def test_turn_counts_match_brute_force(spark):
+    rows = _trajectory_rows()
+    # Link "hot" is left out of the network table, so turns into it have no junction.
+    network = [("A", "n1", "n2"), ("B", "n2", "n3"), ("C", "n3", "n1")]
+    links = spark.createDataFrame(network, "link string, start_node string, end_node string")
+    got = [tuple(r) for r in junction_turn_counts(spark.createDataFrame(rows, TRAJ), links).collect()]
+    per = defaultdict(set)
+    for r in rows:
+        if r[4] is not None and r[4] not in MARKERS:
+            per[r[0]].add((r[3], r[4]))
+    turns = defaultdict(int)
+    for items in per.values():
+        items = sorted(items)
+        for (_, a), (t, b) in zip(items, items[1:]):
+            if a != b:
+                turns[(t // 3600, a, b)] += 1
+    out_of = defaultdict(int)
+    for (hour, a, _), n in turns.items():
+        out_of[(hour, a)] += n
+    start = {link: node for link, node, _ in network}
+    expected = [(start.get(b), hour, a, b, n, n / out_of[(hour, a)]) for (hour, a, b), n in turns.items()]
+    assert_same_rows(got, expected)
+
+
+def test_turns_add_up_to_path_steps(spark, sf0001):
+    traj = common.trajectories(spark, sf0001)
+    turns = junction_turn_counts(traj, common.road_links(spark, sf0001)).agg(F.sum("turns")).first()[0]
+    steps = vehicle_link_paths(traj).agg(F.sum(F.greatest(F.col("path_links") - 1, F.lit(0)))).first()[0]
+    assert turns == steps > 0
+
+
 LOG = "_id string, link string, vcount long, vspeed double, time string"
 
 
