@@ -107,3 +107,39 @@ def junction_turn_counts(traj: DataFrame, road_links: DataFrame, stopped=STOPPED
         "junction", "hour", "from_link", "to_link", "turns",
         (F.col("turns") / F.sum("turns").over(out_of)).alias("turn_share"),
     )
+
+
+def trip_delays(traj: DataFrame, road_links: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
+    """Delay of every arrived trip against free flow along its own path.
+
+    ``travel_seconds`` runs from the first road-link row to the arrival marker.
+    ``free_flow_seconds`` sums length over free-flow speed for every link the
+    vehicle entered (a link driven twice counts twice); it is null when a
+    driven link is missing from ``road_links``.  ``delay_seconds`` is their
+    difference and ``travel_time_index`` their ratio.  Entries meet the network
+    table without a hint, so the planner broadcasts it only while its measured
+    size is small and otherwise shuffles both sides on the link.
+    """
+    ff = road_links.select("link", (F.col("length") / F.col("free_flow_speed")).alias("_ff"))
+    per_trip = (
+        link_entries(traj, stopped)
+        .join(ff, "link", "left")
+        .groupBy("name")
+        .agg(
+            F.sum("_ff").alias("_ff_sum"),
+            F.count(F.lit(1)).alias("entered_links"),
+            F.count(F.when(F.col("_ff").isNull(), 1)).alias("_unknown"),
+        )
+    )
+    trips = vehicle_trip_outcomes(traj, stopped).where(F.col("outcome") == ARRIVED)
+    travel = (F.col("last_t") - F.col("departure_t")).cast("double")
+    free_flow = F.when(F.col("_unknown") == 0, F.col("_ff_sum"))
+    return (
+        trips.join(per_trip, "name")
+        .select(
+            "name", "orig", "dest", "departure_t", F.col("last_t").alias("arrival_t"), "entered_links",
+            travel.alias("travel_seconds"), free_flow.alias("free_flow_seconds"),
+        )
+        .withColumn("delay_seconds", F.col("travel_seconds") - F.col("free_flow_seconds"))
+        .withColumn("travel_time_index", F.col("travel_seconds") / F.col("free_flow_seconds"))
+    )

@@ -48,6 +48,11 @@ def junction_turn_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.junction_turn_counts(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
 
 
+def trip_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrived trips' travel time against the free-flow time of the links they drove."""
+    return routes.trip_delays(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
+
+
 def link_traversal_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete traversals and mean crossing time per link, from trajectories."""
     return sequences.link_traversal_times(common.trajectories(spark, tables_dir))

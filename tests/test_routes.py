@@ -8,7 +8,13 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from roadflow.operators.routes import junction_turn_counts, link_entries, od_route_choices, vehicle_link_paths
+from roadflow.operators.routes import (
+    junction_turn_counts,
+    link_entries,
+    od_route_choices,
+    trip_delays,
+    vehicle_link_paths,
+)
 from roadflow.operators.store import changelog_restarts, changelog_run_segments
 from roadflow.plans import common
 from tests.rows import assert_same_rows
@@ -119,6 +125,26 @@ def test_turn_counts_match_brute_force(spark):
     assert_same_rows(got, expected)
 
 
+def test_trip_delays_match_brute_force(spark):
+    rows = _trajectory_rows()
+    # Link "hot" is left out of the network table, so trips that drove it have no free-flow time.
+    network = [("A", 100.0, 10.0), ("B", 50.0, 12.5), ("C", 300.0, 15.0)]
+    links = spark.createDataFrame(network, "link string, length double, free_flow_speed double")
+    got = [tuple(r) for r in trip_delays(spark.createDataFrame(rows, TRAJ), links).collect()]
+    seconds = {link: length / speed for link, length, speed in network}
+    expected = []
+    for name, orig, dest, dep, last, outcome, n, path in _brute_paths(rows).values():
+        if outcome != "arrived" or not path:
+            continue
+        ff = sum(seconds[x] for x in path) if all(x in seconds for x in path) else None
+        travel = float(last - dep)
+        delay = None if ff is None else travel - ff
+        index = None if ff is None else travel / ff
+        expected.append((name, orig, dest, dep, last, n, travel, ff, delay, index))
+    assert any(r[7] is None for r in expected) and any(r[7] is not None for r in expected)
+    assert_same_rows(got, expected)
+
+
 def test_turns_add_up_to_path_steps(spark, sf0001):
     traj = common.trajectories(spark, sf0001)
     turns = junction_turn_counts(traj, common.road_links(spark, sf0001)).agg(F.sum("turns")).first()[0]
