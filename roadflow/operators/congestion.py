@@ -76,3 +76,39 @@ def link_flow_rates(traj: DataFrame, road_links: DataFrame, window_seconds: int
         "mean_seconds",
         (F.col("entries") * per_hour / F.col("number_of_lanes")).alias("flow_per_lane_hour"),
     )
+
+
+def link_travel_time_reliability(traj: DataFrame, road_links: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How dependable the crossing time of each road link is.
+
+    Per road link with complete traversals: ``traversals``, ``mean_seconds``,
+    approximate ``p50_seconds`` and ``p95_seconds`` of the crossing time, the
+    ``buffer_index`` ((p95 - mean) / mean, the extra time a traveller must
+    allow to arrive on time 19 times in 20) and the ``planning_time_index``
+    (p95 over the free-flow crossing time).  The quantiles come from Spark's
+    mergeable quantile summary, so a busy link costs bounded memory per task;
+    traversals are aggregated per link before they meet the network table.
+    """
+    from roadflow.operators.sequences import link_traversals
+
+    seconds = (F.col("exit_t") - F.col("entry_t")).cast("double")
+    per_link = (
+        link_traversals(traj)
+        .groupBy("link")
+        .agg(
+            F.count(F.lit(1)).alias("traversals"),
+            F.avg(seconds).alias("mean_seconds"),
+            F.percentile_approx(seconds, [0.5, 0.95], accuracy).alias("_q"),
+        )
+    )
+    free_flow = road_links.select("link", (F.col("length") / F.col("free_flow_speed")).alias("_ff"))
+    p95 = F.col("_q")[1]
+    return per_link.join(free_flow, "link").select(
+        "link",
+        "traversals",
+        "mean_seconds",
+        F.col("_q")[0].alias("p50_seconds"),
+        p95.alias("p95_seconds"),
+        ((p95 - F.col("mean_seconds")) / F.col("mean_seconds")).alias("buffer_index"),
+        (p95 / F.col("_ff")).alias("planning_time_index"),
+    )

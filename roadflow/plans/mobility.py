@@ -87,3 +87,10 @@ def link_flow_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     from roadflow.operators.congestion import link_flow_rates as flow_rates
 
     return flow_rates(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
+
+
+def link_travel_time_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crossing-time median, 95th percentile, buffer index and planning time index per road link."""
+    from roadflow.operators.congestion import link_travel_time_reliability as reliability
+
+    return reliability(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Vehicle paths, route choices and changelog runs against plain-Python brute force."""
+"""Vehicle paths, route choices, turns, delays, reliability and changelog runs against brute force."""
 
 from __future__ import annotations
 
@@ -224,3 +224,28 @@ def test_runs_per_link_are_restarts_plus_one(spark, sf0001):
     assert joined
     for r in joined:
         assert r["runs"] == 1 + (r["restarts"] or 0)
+
+
+def test_reliability_quantiles_are_within_rank_bounds(spark, sf001):
+    from roadflow.operators.congestion import link_travel_time_reliability
+    from roadflow.operators.sequences import link_traversals
+
+    traj = common.trajectories(spark, sf001)
+    links = common.road_links(spark, sf001)
+    durations = defaultdict(list)
+    for r in link_traversals(traj).select("link", (F.col("exit_t") - F.col("entry_t")).alias("d")).collect():
+        durations[r.link].append(float(r.d))
+    free_flow = {r.link: r.length / r.free_flow_speed for r in links.collect()}
+    got = {r.link: r for r in link_travel_time_reliability(traj, links).collect()}
+    assert set(got) == set(durations) & set(free_flow)
+    for link, r in got.items():
+        values = sorted(durations[link])
+        n = len(values)
+        mean = sum(values) / n
+        assert r.traversals == n and math.isclose(r.mean_seconds, mean, rel_tol=1e-9)
+        tol = max(1, int(0.001 * n))
+        for q, v in ((0.5, r.p50_seconds), (0.95, r.p95_seconds)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert any(abs(k - math.ceil(q * n)) <= tol for k in ranks)
+        assert math.isclose(r.buffer_index, (r.p95_seconds - mean) / mean, rel_tol=1e-9)
+        assert math.isclose(r.planning_time_index, r.p95_seconds / free_flow[link], rel_tol=1e-9)
