@@ -38,8 +38,10 @@ def vehicle_link_paths(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
     drove in order with consecutive repeats collapsed.
 
     Only link entries are gathered per vehicle, so a path holds one element
-    per link change, never one per recorded step.  A vehicle that never drove
-    on a road link has an empty path.  ``path_links`` is the path's length.
+    per link change, never one per recorded step; since ``t`` spans one day
+    in steps of at least 5 s per vehicle, a path is bounded by 17,280
+    entries however large the table grows.  A vehicle that never drove on a
+    road link has an empty path.  ``path_links`` is the path's length.
     """
     paths = (
         link_entries(traj, stopped)
