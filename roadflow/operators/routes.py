@@ -145,3 +145,23 @@ def trip_delays(traj: DataFrame, road_links: DataFrame, stopped=STOPPED_MARKERS)
         .withColumn("delay_seconds", F.col("travel_seconds") - F.col("free_flow_seconds"))
         .withColumn("travel_time_index", F.col("travel_seconds") / F.col("free_flow_seconds"))
     )
+
+
+def od_travel_times(delays: DataFrame) -> DataFrame:
+    """Travel-time matrix of arrived trips per origin, destination and departure hour.
+
+    From ``trip_delays`` rows: ``trips``, mean, fastest and slowest travel
+    seconds, and the mean travel-time index over the trips whose free-flow
+    time is known.  One grouped aggregate, combined map-side, so a busy pair
+    costs one partial row per task.
+    """
+    return (
+        delays.groupBy("orig", "dest", F.floor(F.col("departure_t") / 3600).cast("bigint").alias("departure_hour"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.avg("travel_seconds").alias("mean_travel_seconds"),
+            F.min("travel_seconds").alias("min_travel_seconds"),
+            F.max("travel_seconds").alias("max_travel_seconds"),
+            F.avg("travel_time_index").alias("mean_travel_time_index"),
+        )
+    )

@@ -53,6 +53,13 @@ def trip_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.trip_delays(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
 
 
+def od_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrived trips' travel times per origin, destination and departure hour."""
+    return routes.od_travel_times(
+        routes.trip_delays(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
+    )
+
+
 def link_traversal_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete traversals and mean crossing time per link, from trajectories."""
     return sequences.link_traversal_times(common.trajectories(spark, tables_dir))

@@ -12,6 +12,7 @@ from roadflow.operators.routes import (
     junction_turn_counts,
     link_entries,
     od_route_choices,
+    od_travel_times,
     trip_delays,
     vehicle_link_paths,
 )
@@ -125,13 +126,12 @@ def test_turn_counts_match_brute_force(spark):
     assert_same_rows(got, expected)
 
 
-def test_trip_delays_match_brute_force(spark):
-    rows = _trajectory_rows()
-    # Link "hot" is left out of the network table, so trips that drove it have no free-flow time.
-    network = [("A", 100.0, 10.0), ("B", 50.0, 12.5), ("C", 300.0, 15.0)]
-    links = spark.createDataFrame(network, "link string, length double, free_flow_speed double")
-    got = [tuple(r) for r in trip_delays(spark.createDataFrame(rows, TRAJ), links).collect()]
-    seconds = {link: length / speed for link, length, speed in network}
+# Link "hot" is left out of this network table, so trips that drove it have no free-flow time.
+NETWORK = [("A", 100.0, 10.0), ("B", 50.0, 12.5), ("C", 300.0, 15.0)]
+
+
+def _brute_delays(rows):
+    seconds = {link: length / speed for link, length, speed in NETWORK}
     expected = []
     for name, orig, dest, dep, last, outcome, n, path in _brute_paths(rows).values():
         if outcome != "arrived" or not path:
@@ -141,10 +141,34 @@ def test_trip_delays_match_brute_force(spark):
         delay = None if ff is None else travel - ff
         index = None if ff is None else travel / ff
         expected.append((name, orig, dest, dep, last, n, travel, ff, delay, index))
+    return expected
+
+
+def test_trip_delays_match_brute_force(spark):
+    rows = _trajectory_rows()
+    links = spark.createDataFrame(NETWORK, "link string, length double, free_flow_speed double")
+    got = [tuple(r) for r in trip_delays(spark.createDataFrame(rows, TRAJ), links).collect()]
+    expected = _brute_delays(rows)
     assert any(r[7] is None for r in expected) and any(r[7] is not None for r in expected)
     assert_same_rows(got, expected)
 
 
+def test_od_travel_times_match_brute_force(spark):
+    rows = _trajectory_rows()
+    links = spark.createDataFrame(NETWORK, "link string, length double, free_flow_speed double")
+    got = [tuple(r) for r in od_travel_times(trip_delays(spark.createDataFrame(rows, TRAJ), links)).collect()]
+    groups = defaultdict(list)
+    for _, orig, dest, dep, _, _, travel, _, _, index in _brute_delays(rows):
+        groups[(orig, dest, dep // 3600)].append((travel, index))
+    expected = []
+    for (orig, dest, hour), items in groups.items():
+        travels = [x for x, _ in items]
+        known = [i for _, i in items if i is not None]
+        mean_index = sum(known) / len(known) if known else None
+        expected.append((orig, dest, hour, len(items), sum(travels) / len(travels), min(travels), max(travels), mean_index))
+    assert_same_rows(got, expected)
+
+
 def test_turns_add_up_to_path_steps(spark, sf0001):
     traj = common.trajectories(spark, sf0001)
     turns = junction_turn_counts(traj, common.road_links(spark, sf0001)).agg(F.sum("turns")).first()[0]
