@@ -126,3 +126,26 @@ def speed_density_fit(traj: DataFrame, road_links: DataFrame, min_observations:
         .where((F.col("observations") >= min_observations) & (F.col("_var") > 0))
         .select("link", "observations", "intercept", "slope")
     )
+
+
+def link_queue_lengths(traj: DataFrame, road_links: DataFrame, stopped_speed: float = 0.0) -> DataFrame:
+    """Standing queues per road link and simulation minute.
+
+    A sample is queued when its known speed is at most ``stopped_speed``.  For
+    every (link, minute) with a queued sample: ``queued_vehicles`` (distinct
+    vehicle ids), ``back_of_queue_metres`` (link length minus the smallest
+    position of a queued sample, the distance from the link's end to the
+    furthest-back stopped vehicle) and ``queue_share`` of the link length.
+    Samples are reduced per (link, minute) before they meet the network table.
+    """
+    queued = traj.where(
+        on_real_link(F.col("link")) & (F.col("v") <= F.lit(stopped_speed)) & ~F.isnan(F.col("v"))
+    )
+    per_minute = queued.groupBy("link", F.floor(F.col("t") / 60).cast("bigint").alias("minute")).agg(
+        F.count_distinct("name").alias("queued_vehicles"), F.min("x").alias("_back_x")
+    )
+    back = F.col("length") - F.col("_back_x")
+    return per_minute.join(road_links.select("link", "length"), "link").select(
+        "link", "minute", "queued_vehicles", back.alias("back_of_queue_metres"),
+        (back / F.col("length")).alias("queue_share"),
+    )

@@ -28,6 +28,11 @@ def link_speed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.link_speed_index(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
 
 
+def link_queue_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stopped vehicles and back-of-queue distance per road link and simulation minute."""
+    return trips.link_queue_lengths(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
+
+
 def speed_density_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares speed-density line per road link from minute observations."""
     return trips.speed_density_fit(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))

@@ -273,3 +273,24 @@ def test_reliability_quantiles_are_within_rank_bounds(spark, sf001):
             assert any(abs(k - math.ceil(q * n)) <= tol for k in ranks)
         assert math.isclose(r.buffer_index, (r.p95_seconds - mean) / mean, rel_tol=1e-9)
         assert math.isclose(r.planning_time_index, r.p95_seconds / free_flow[link], rel_tol=1e-9)
+
+
+def test_queue_lengths_match_brute_force(spark):
+    from roadflow.operators.trips import link_queue_lengths
+
+    rows = [
+        ("1", "O", "D", 0, "waiting_at_origin_node", -1.0, -1.0, -1.0),
+        ("1", "O", "D", 5, "A", 80.0, 3.0, 0.0),
+        ("1", "O", "D", 5, "A", 80.0, 3.0, 0.0),  # an exact copy
+        ("2", "O", "D", 10, "A", 60.0, 3.0, 0.0),
+        ("3", "O", "D", 15, "A", 20.0, 3.0, 4.0),
+        ("4", "O", "D", 20, "A", 10.0, 3.0, float("nan")),
+        ("5", "O", "D", 25, "A", 5.0, 3.0, None),
+        ("1", "O", "D", 65, "A", 90.0, 3.0, 0.0),
+        ("6", "O", "D", 70, None, 1.0, 3.0, 0.0),
+        ("7", "O", "D", 75, "hot", 1.0, 3.0, 0.0),  # not in the network table
+        ("1", "O", "D", 130, "trip_end", -1.0, -1.0, -1.0),
+    ]
+    links = spark.createDataFrame([("A", 100.0), ("B", 40.0)], "link string, length double")
+    got = [tuple(r) for r in link_queue_lengths(spark.createDataFrame(rows, TRAJ), links).collect()]
+    assert_same_rows(got, [("A", 0, 2, 40.0, 0.4), ("A", 1, 1, 10.0, 0.1)])
