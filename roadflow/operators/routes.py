@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.operators.sequences import previous_row
+from roadflow.operators.sequences import neighbours, previous_row
 from roadflow.operators.trajectories import on_real_link
 from roadflow.operators.trips import ARRIVED, vehicle_trip_outcomes
 from roadflow.schemas import STOPPED_MARKERS
@@ -165,3 +165,31 @@ def od_travel_times(delays: DataFrame) -> DataFrame:
             F.avg("travel_time_index").alias("mean_travel_time_index"),
         )
     )
+
+
+def trip_stops(
+    traj: DataFrame, stopped_speed: float = 0.0, stopped=STOPPED_MARKERS, bucket_seconds: int = 3600
+) -> DataFrame:
+    """Stops per vehicle: ``name, stops, stopped_seconds``.
+
+    Only road-link samples with a known speed are used.  A stop starts at a
+    sample with speed at most ``stopped_speed`` whose previous sample was
+    moving (or that is the vehicle's first); every stopped sample adds the
+    time until the vehicle's next sample.  Neighbours come from (vehicle,
+    hour) buckets with an edge repair, so no vehicle pins one task.  Copies of
+    a sample sort together and add nothing: a copy follows a stopped twin and
+    its twin's next sample is at the same ``t``.
+    """
+    rows = (
+        traj.where(on_real_link(F.col("link"), stopped) & F.col("v").isNotNull() & ~F.isnan(F.col("v")))
+        .select("name", "t", "v")
+        .withColumn("_bucket", F.floor(F.col("t") / F.lit(bucket_seconds)))
+    )
+    rows = neighbours(rows, ["name"], ["t"], "_bucket", prev_values=["v"], next_values=["t"])
+    is_stopped = F.col("v") <= F.lit(stopped_speed)
+    starts = is_stopped & (~F.col("prev_exists") | (F.col("prev_v") > F.lit(stopped_speed)))
+    waited = F.when(is_stopped & F.col("next_exists"), F.col("next_t") - F.col("t")).otherwise(F.lit(0))
+    return rows.groupBy("name").agg(
+        F.count(F.when(starts, 1)).alias("stops"),
+        F.sum(waited).cast("bigint").alias("stopped_seconds"),
+    )

@@ -53,6 +53,11 @@ def junction_turn_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routes.junction_turn_counts(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
 
 
+def trip_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops and stopped seconds per vehicle from its ordered road-link samples."""
+    return routes.trip_stops(common.trajectories(spark, tables_dir))
+
+
 def trip_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrived trips' travel time against the free-flow time of the links they drove."""
     return routes.trip_delays(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))

@@ -294,3 +294,31 @@ def test_queue_lengths_match_brute_force(spark):
     links = spark.createDataFrame([("A", 100.0), ("B", 40.0)], "link string, length double")
     got = [tuple(r) for r in link_queue_lengths(spark.createDataFrame(rows, TRAJ), links).collect()]
     assert_same_rows(got, [("A", 0, 2, 40.0, 0.4), ("A", 1, 1, 10.0, 0.1)])
+
+
+def test_trip_stops_match_brute_force(spark):
+    from roadflow.operators.routes import trip_stops
+
+    rnd = random.Random(8)
+    rows = []
+    for i in range(12):
+        t = rnd.randrange(0, 5000)
+        for _ in range(600 if i == 0 else rnd.randrange(1, 60)):
+            t += 5
+            v = rnd.choice([0.0, 0.0, 3.5, 8.0, None, float("nan")])
+            rows.append((str(i), "O", "D", t, rnd.choice(["A", "B", None, "trip_end"]), 1.0, 1.0, v))
+    rows += rows[10:20]  # exact copies
+    traj = spark.createDataFrame(rows, TRAJ)
+    per = defaultdict(set)
+    for name, _, _, t, link, _, _, v in rows:
+        if link in ("A", "B") and v is not None and not math.isnan(v):
+            per[name].add((t, v))
+    expected = []
+    for name, items in per.items():
+        items = sorted(items)
+        stops = sum(1 for k, (_, v) in enumerate(items) if v <= 0 and (k == 0 or items[k - 1][1] > 0))
+        waited = sum(items[k + 1][0] - t for k, (t, v) in enumerate(items[:-1]) if v <= 0)
+        expected.append((name, stops, waited))
+    for bucket in (60, 3600):
+        got = [tuple(r) for r in trip_stops(traj, bucket_seconds=bucket).collect()]
+        assert_same_rows(got, expected)
