@@ -21,7 +21,10 @@ BATCH = [
     reports.late_messages, reports.approx_event_lag_quantiles, replay.tick_link_changelog,
     replay.trajectory_link_stats, replay.replay_ticks, mobility.vehicle_trip_outcomes,
     mobility.link_traversal_times, mobility.speed_density_fit, mobility.link_speed_index,
-    mobility.link_congestion_episodes, mobility.link_flow_rates,
+    mobility.link_congestion_episodes, mobility.link_flow_rates, mobility.vehicle_link_paths,
+    mobility.od_route_choices, mobility.junction_turn_counts, mobility.trip_stops, mobility.trip_delays,
+    mobility.od_travel_times, mobility.link_queue_lengths, mobility.link_travel_time_reliability,
+    reports.changelog_run_segments,
 ]
 
 
@@ -58,3 +61,16 @@ def test_scans_read_only_needed_columns(spark, folder):
     assert "ReadSchema: struct<link:string>" in plan
     plan = _plan(replay.time_horizon(spark, folder))
     assert "ReadSchema: struct<t:bigint>" in plan
+
+
+SEQUENCE_SCANS = [
+    (mobility.vehicle_link_paths, "name:string,t:bigint,link:string"),
+    (mobility.trip_stops, "name:string,t:bigint,link:string,v:double"),
+]
+
+
+@pytest.mark.parametrize("job, columns", SEQUENCE_SCANS, ids=lambda x: getattr(x, "__name__", ""))
+def test_sequence_scans_are_pruned_and_filtered(spark, folder, job, columns):
+    plan = _plan(job(spark, folder))
+    assert f"ReadSchema: struct<{columns}>" in plan
+    assert "IsNotNull(link), Not(In(link, [trip_aborted,trip_end,waiting_at_origin_node]" in plan
