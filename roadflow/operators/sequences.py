@@ -11,17 +11,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadflow.functions.timefmt import parse_event_time
 from roadflow.schemas import STOPPED_MARKERS
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return left.join(right, cond, "left").drop(*[right[c] for c in cols])
+def _group_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Non-null stand-ins for nullable keys, as plain columns.
+
+    A null key is still a group of its own.  Each nullable key becomes two
+    columns, the value with nulls replaced by a default of its type and a null
+    flag, so windows, aggregates and the edge join all partition on the same
+    plain columns: the join then reuses the window's partitioning instead of
+    shuffling the full-size side again on the expressions of a null-safe join.
+    """
+    out = []
+    for i, k in enumerate(keys):
+        field = df.schema[k]
+        if not field.nullable:
+            out.append(k)
+            continue
+        default = F.lit("") if isinstance(field.dataType, T.StringType) else F.lit(0).cast(field.dataType)
+        df = df.withColumn(f"_kv{i}", F.coalesce(F.col(k), default)).withColumn(f"_kn{i}", F.col(k).isNull())
+        out += [f"_kv{i}", f"_kn{i}"]
+    return df, out
+
+
+def _keep_columns(out: DataFrame, original: list[str], stand_ins: list[str]) -> DataFrame:
+    """The input's columns in their order, then the new ones; stand-in keys dropped."""
+    added = [c for c in out.columns if c not in original and c not in stand_ins]
+    return out.select(*original, *added)
 
 
 def neighbours(
@@ -41,6 +61,8 @@ def neighbours(
     total order within each key and ``bucket`` must never decrease along it.
     """
     prev_values, next_values = list(prev_values), list(next_values)
+    original = list(df.columns)
+    df, keys = _group_keys(df, list(keys))
     inner = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc() for c in order])
     local_cols = []
     if prev_values:
@@ -60,7 +82,7 @@ def neighbours(
     if next_values:
         adjacent.append(F.lead("_first").over(across).alias("_adj_next"))
     edges = df.groupBy(*keys, bucket).agg(*edge_aggs).select(*keys, bucket, *adjacent)
-    out = _null_safe_join(local, edges, list(keys) + [bucket])
+    out = local.join(edges, list(keys) + [bucket], "left")
     for side, values in (("prev", prev_values), ("next", next_values)):
         if not values:
             continue
@@ -71,7 +93,7 @@ def neighbours(
         for v in values:
             out = out.withColumn(f"{side}_{v}", F.col(f"_{side}")[v])
         out = out.drop(f"_local_{side}", f"_adj_{side}", f"_{side}")
-    return out
+    return _keep_columns(out, original, keys)
 
 
 def previous_row(
@@ -197,6 +219,8 @@ def running_totals(
     ``order`` must be unique within a key and ``bucket`` must not decrease
     along it.
     """
+    original = list(df.columns)
+    df, keys = _group_keys(df, list(keys))
     inner = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.select(
         "*",
@@ -213,10 +237,10 @@ def running_totals(
         *[F.sum(f"_tot_{c}").over(earlier).alias(f"_pri_{c}") for c in sums],
         *[F.max(f"_tot_{c}").over(earlier).alias(f"_pri_{c}") for c in maxes],
     )
-    out = _null_safe_join(local, prior, list(keys) + [bucket])
+    out = local.join(prior, list(keys) + [bucket], "left")
     for c in sums:
         out = out.withColumn(f"run_{c}", _null_aware_add(F.col(f"_loc_{c}"), F.col(f"_pri_{c}")))
     for c in maxes:
         out = out.withColumn(f"run_{c}", F.greatest(F.col(f"_loc_{c}"), F.col(f"_pri_{c}")))
     helpers = [f"_loc_{c}" for c in list(sums) + list(maxes)] + [f"_pri_{c}" for c in list(sums) + list(maxes)]
-    return out.drop(*helpers)
+    return _keep_columns(out.drop(*helpers), original, keys)
