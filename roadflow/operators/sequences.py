@@ -51,6 +51,7 @@ def neighbours(
     bucket: str,
     prev_values: list[str] = (),
     next_values: list[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Adds ``prev_<v>`` / ``prev_exists`` and ``next_<v>`` / ``next_exists``.
 
@@ -59,10 +60,15 @@ def neighbours(
     edge the last row of the previous non-empty bucket or the first row of the
     next one, taken from a one-row-per-bucket summary.  ``order`` must be a
     total order within each key and ``bucket`` must never decrease along it.
+    With ``distinct``, rows with equal keys and ``order`` first collapse to
+    one; the rows are shuffled once on (key, bucket) and both the collapse and
+    the window run on that partitioning.
     """
     prev_values, next_values = list(prev_values), list(next_values)
     original = list(df.columns)
     df, keys = _group_keys(df, list(keys))
+    if distinct:
+        df = df.repartition(*keys, bucket).dropDuplicates([*keys, bucket, *order])
     inner = Window.partitionBy(*keys, bucket).orderBy(*[F.col(c).asc() for c in order])
     local_cols = []
     if prev_values:
@@ -157,7 +163,8 @@ def link_traversals(
 ) -> DataFrame:
     """Complete link traversals: ``name, link, entry_t, exit_t``.
 
-    Per vehicle, rows with a null link are dropped and copies collapsed.  A
+    Per vehicle, rows with a null link are dropped and copies collapsed (in
+    the same shuffle as the neighbour lookup).  A
     traversal is a maximal run of consecutive rows on one road link; it enters
     at the run's first ``t`` and exits at the ``t`` of the vehicle's next row
     (any link or marker).  Runs with no next row are incomplete and left out.
@@ -167,10 +174,11 @@ def link_traversals(
     rows = (
         traj.where(F.col("link").isNotNull())
         .select("name", "t", "link")
-        .dropDuplicates(["name", "t"])
         .withColumn("_bucket", F.floor(F.col("t") / F.lit(bucket_seconds)))
     )
-    rows = neighbours(rows, ["name"], ["t"], "_bucket", prev_values=["link"], next_values=["link", "t"])
+    rows = neighbours(
+        rows, ["name"], ["t"], "_bucket", prev_values=["link"], next_values=["link", "t"], distinct=True
+    )
     real = ~F.col("link").isin(list(stopped))
     starts = real & (~F.col("prev_exists") | (F.col("prev_link") != F.col("link")))
     ends = real & (~F.col("next_exists") | (F.col("next_link") != F.col("link")))
