@@ -163,9 +163,9 @@ def link_traversals(
 ) -> DataFrame:
     """Complete link traversals: ``name, link, entry_t, exit_t``.
 
-    Per vehicle, rows with a null link are dropped and copies collapsed (in
-    the same shuffle as the neighbour lookup).  A
-    traversal is a maximal run of consecutive rows on one road link; it enters
+    Per vehicle, rows with a null link are dropped and copies collapsed, in
+    the same shuffle as the neighbour lookup.  A traversal is a maximal run
+    of consecutive rows on one road link; it enters
     at the run's first ``t`` and exits at the ``t`` of the vehicle's next row
     (any link or marker).  Runs with no next row are incomplete and left out.
     Neighbours are found per (vehicle, hour of ``t``) with an edge repair, so a
