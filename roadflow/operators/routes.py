@@ -19,13 +19,13 @@ def link_entries(traj: DataFrame, stopped=STOPPED_MARKERS, bucket_seconds: int =
     exist); ``from_link`` is the road link it came from (null on the
     vehicle's first link).  The previous row is found per (vehicle, hour of ``t``) with a
     bucket-edge repair, so a vehicle with a very long record never pins one
-    task.  Copies of a row need no separate shuffle to collapse: (vehicle,
-    ``t``) identifies a row, so copies sort next to each other and every copy
-    after the first follows a row on its own link, which is no entry.
+    task.  Copies of a (vehicle, ``t``) row collapse first, map-side in every
+    task, so even a row copied very many times reaches one bucket only once.
     """
     rows = (
         traj.where(on_real_link(F.col("link"), stopped))
         .select("name", "t", "link")
+        .dropDuplicates(["name", "t"])
         .withColumn("_bucket", F.floor(F.col("t") / F.lit(bucket_seconds)))
     )
     rows = previous_row(rows, ["name"], ["t"], "_bucket", ["link"])
@@ -177,12 +177,12 @@ def trip_stops(
     moving (or that is the vehicle's first); every stopped sample adds the
     time until the vehicle's next sample.  Neighbours come from (vehicle,
     hour) buckets with an edge repair, so no vehicle pins one task.  Copies of
-    a sample sort together and add nothing: a copy follows a stopped twin and
-    its twin's next sample is at the same ``t``.
+    a (vehicle, ``t``) sample collapse first, map-side in every task.
     """
     rows = (
         traj.where(on_real_link(F.col("link"), stopped) & F.col("v").isNotNull() & ~F.isnan(F.col("v")))
         .select("name", "t", "v")
+        .dropDuplicates(["name", "t"])
         .withColumn("_bucket", F.floor(F.col("t") / F.lit(bucket_seconds)))
     )
     rows = neighbours(rows, ["name"], ["t"], "_bucket", prev_values=["v"], next_values=["t"])
