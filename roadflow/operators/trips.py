@@ -149,3 +149,31 @@ def link_queue_lengths(traj: DataFrame, road_links: DataFrame, stopped_speed: fl
         "link", "minute", "queued_vehicles", back.alias("back_of_queue_metres"),
         (back / F.col("length")).alias("queue_share"),
     )
+
+
+def signal_group_delays(traj: DataFrame, road_links: DataFrame, stopped_speed: float = 0.0) -> DataFrame:
+    """Speed and stopping on the approaches of each junction signal group per hour.
+
+    A link's signal group serves it at its end node, the junction.  Per
+    (junction, signal group, simulation hour): ``samples`` of road-link rows
+    with a known speed, ``mean_speed`` and ``stopped_share`` (samples at most
+    ``stopped_speed``).  Samples are reduced per (link, hour) before they meet
+    the network table, and the roll-up to groups adds those partial sums.
+    """
+    known = _known_speed(traj).where(on_real_link(F.col("link")))
+    per_link = known.groupBy("link", F.floor(F.col("t") / 3600).cast("bigint").alias("hour")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("v").alias("_sum_v"),
+        F.count(F.when(F.col("v") <= F.lit(stopped_speed), 1)).alias("_stopped"),
+    )
+    groups = road_links.select("link", F.col("end_node").alias("junction"), "signal_group")
+    return (
+        per_link.join(groups, "link")
+        .groupBy("junction", "signal_group", "hour")
+        .agg(F.sum("_n").alias("samples"), F.sum("_sum_v").alias("_sum_v"), F.sum("_stopped").alias("_stopped"))
+        .select(
+            "junction", "signal_group", "hour", "samples",
+            (F.col("_sum_v") / F.col("samples")).alias("mean_speed"),
+            (F.col("_stopped") / F.col("samples")).alias("stopped_share"),
+        )
+    )

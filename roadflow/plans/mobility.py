@@ -33,6 +33,11 @@ def link_queue_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips.link_queue_lengths(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
 
 
+def signal_group_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed and stopped share on the links each junction signal group serves, per hour."""
+    return trips.signal_group_delays(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
+
+
 def speed_density_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares speed-density line per road link from minute observations."""
     return trips.speed_density_fit(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))

@@ -24,6 +24,7 @@ BATCH = [
     mobility.link_congestion_episodes, mobility.link_flow_rates, mobility.vehicle_link_paths,
     mobility.od_route_choices, mobility.junction_turn_counts, mobility.trip_stops, mobility.trip_delays,
     mobility.od_travel_times, mobility.link_queue_lengths, mobility.link_travel_time_reliability,
+    mobility.signal_group_delays,
     reports.changelog_run_segments,
 ]
 

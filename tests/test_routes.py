@@ -322,3 +322,25 @@ def test_trip_stops_match_brute_force(spark):
     for bucket in (60, 3600):
         got = [tuple(r) for r in trip_stops(traj, bucket_seconds=bucket).collect()]
         assert_same_rows(got, expected)
+
+
+def test_signal_group_delays_match_brute_force(spark):
+    from roadflow.operators.trips import signal_group_delays
+
+    rows = [
+        ("1", "O", "D", 0, "waiting_at_origin_node", -1.0, -1.0, -1.0),
+        ("1", "O", "D", 5, "A", 1.0, 1.0, 0.0),
+        ("1", "O", "D", 5, "A", 1.0, 1.0, 0.0),  # an exact copy counts as a sample, as stored
+        ("1", "O", "D", 10, "B", 1.0, 1.0, 6.0),
+        ("2", "O", "D", 3700, "A", 1.0, 1.0, 4.0),
+        ("2", "O", "D", 3705, "C", 1.0, 1.0, float("nan")),
+        ("2", "O", "D", 3710, "C", 1.0, 1.0, None),
+        ("2", "O", "D", 3715, "C", 1.0, 1.0, 2.0),
+        ("3", "O", "D", 20, None, 1.0, 1.0, 0.0),
+        ("3", "O", "D", 25, "hot", 1.0, 1.0, 0.0),  # not in the network table
+    ]
+    network = [("A", "n1", "n2", 1), ("B", "n3", "n2", 1), ("C", "n2", "n4", 2)]
+    links = spark.createDataFrame(network, "link string, start_node string, end_node string, signal_group int")
+    got = [tuple(r) for r in signal_group_delays(spark.createDataFrame(rows, TRAJ), links).collect()]
+    expected = [("n2", 1, 0, 3, 2.0, 2 / 3), ("n2", 1, 1, 1, 4.0, 0.0), ("n4", 2, 1, 1, 2.0, 0.0)]
+    assert_same_rows(got, expected)
