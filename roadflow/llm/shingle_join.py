@@ -22,6 +22,7 @@ component of each text, not the list of links.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -57,12 +58,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def powers(base: np.uint64, n: int) -> np.ndarray:
+@lru_cache(4)
+def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base)
     out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``; those that most texts need are kept."""
+    return _powers(base, 1 << 17)[:n] if n <= 1 << 17 else _powers.__wrapped__(base, n)
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of every word: runs of anything but ASCII white space."""
     codes = np.frombuffer(text, np.uint8)
@@ -110,7 +117,7 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column(1)]
-        sketches = [[int(mixed(s * m).min().view(np.int64)) for m in _SKETCH] if len(s) else [] for s in sets]
+        sketches = [mixed(s * _SKETCH[:, None]).min(1).view(np.int64).tolist() if len(s) else [] for s in sets]
         yield rows(batch.column(0).to_pylist(), list(map(len, sets)), [blake2b(s.tobytes(), digest_size=16).digest() for s in sets], sketches, [None] * len(sets))
         tokens += sets
         if len(tokens) >= COUNTED:
@@ -150,9 +157,12 @@ def compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def deciding(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The tokens of which similar sets share at least one: the first in the common order."""
+    """The tokens of which similar sets share at least one: the first in the common order.
+
+    ``common`` is sorted.
+    """
     n = len(tokens)
-    late = np.isin(tokens, common, assume_unique=True)
+    late = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens if len(common) else np.zeros(n, bool)
     return np.concatenate([tokens[~late], tokens[late]])[: n - (SIMILAR * n + 99) // 100 + 1]
 
 
@@ -165,11 +175,17 @@ def across(tokens: np.ndarray, groups: np.ndarray, roots: np.ndarray) -> tuple[n
     names, codes = np.unique(groups, return_inverse=True)
     starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
     sizes = np.diff(np.append(starts, len(tokens)))
-    found = np.zeros(0, np.int64)
-    for step in range(1, sizes.max(initial=1)):  # entry i of a token against entry i + step
-        left = np.flatnonzero(np.repeat(starts + sizes, sizes) > np.arange(len(tokens)) + step)
-        left = left[roots[left] != roots[left + step]]
-        found = np.union1d(found, codes[left] * len(names) + codes[left + step])
+    ends, left = np.repeat(starts + sizes, sizes), np.arange(len(tokens))
+    found, held, step = [np.zeros(0, np.int64)], 0, 0
+    while len(left):  # each entry of a token against the next one, the one after, ...
+        step += 1
+        left = left[ends[left] > left + step]
+        apart = left[roots[left] != roots[left + step]]
+        found.append(codes[apart] * len(names) + codes[apart + step])
+        held += len(apart)
+        if held > ENTRIES:
+            found, held = [np.unique(np.concatenate(found))], 0
+    found = np.unique(np.concatenate(found))
     return names[found // len(names)], names[found % len(names)]
 
 
@@ -231,6 +247,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sets = told.where("n >= 0").select("id", "n", "key", "sketch")
     totals = sets.agg(F.count("*"), F.sum("n")).first()
     common = told.where("n < 0").select(F.explode("common").alias("token")).distinct().toPandas()["token"].to_numpy(np.int64).view(np.uint64)
+    common = np.sort(common)
     classes = sets.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("node"), F.first("sketch").alias("sketch")).checkpoint()
     # Groups: the smallest class with the same lowest hashes is the centre.
     hashes = classes.select("node", F.posexplode("sketch").alias("k", "low"))
