@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import byte_bpe, decontaminate, language, pii, secrets, shingle_join, spans, token_counts, toxicity
+from roadflow.llm import byte_bpe, decontaminate, language, pii, secrets, shingle_join, spans, token_counts, toxicity, vector_dedup
 from roadflow.session import table_path
 
 #: Texts of more tokens than this don't fit a context window.
@@ -64,6 +64,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shingle_join.similar_texts(table(spark, tables_dir, "documents"))
 
 
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return vector_dedup.similar_vectors(table(spark, tables_dir, "embeddings"))
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that stand in benchmark passages, and the items concerned."""
     found = decontaminate.find_contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
