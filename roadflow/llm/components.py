@@ -31,3 +31,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         smaller = larger.join(least, "node").where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         tied = smaller.union(least).distinct().checkpoint()
+
+
+def block_pairs(members: DataFrame, key: str, block: int) -> DataFrame:
+    """Deal the nodes of each ``key`` into blocks and pair every two blocks, and each with itself.
+
+    ``members`` has ``key`` and ``node``, without repeats.  Returns its columns with
+    ``block``, ``low`` and ``high``: one row for each pair of blocks that a node takes part
+    in.  A task that gets the rows of one (key, low, high) holds about two blocks.
+    """
+    sizes = members.groupBy(key).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    placed = members.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return paired.select(*members.columns, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))

@@ -7,13 +7,15 @@ The join is exact and never lists the pairs of a group of copies:
    shares several lowest hashes, once their similarity is confirmed.  That class is the
    group's *centre*.
 3. The token-group matrix holds, for each group, the union of its members' deciding
-   tokens.  If all tokens are put in one fixed order, two similar sets must share one
-   of their first ``n - ceil(0.75 n) + 1``.  A group that shares no such token with a
-   query's can't hold a similar set.  Tokens that many texts share come last in the
-   order, so that a common passage opens no groups.
-4. Groups that do share a token are compared by their centres.  Jaccard distance
+   tokens.  If all tokens are put in one fixed order, two similar sets must share ``m``
+   of their first ``n - ceil(0.75 n) + m``.  Groups whose unions overlap in fewer tokens
+   can't hold similar sets.  Tokens that many texts share come last in the order, so
+   that a common passage brings few groups together.
+4. Groups that overlap enough are compared by their centres.  Jaccard distance
    satisfies the triangle inequality, so only groups whose centres are near enough are
    opened and their members compared.
+5. A token of very many groups would make a pair of every two.  Its groups form a
+   *crowd* instead, which is compared in blocks that return links only.
 
 Groups that are already connected need no comparison, because the result is the
 component of each text, not the list of links.
@@ -30,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.components import smallest_reachable
+from roadflow.llm.components import block_pairs, smallest_reachable
 from roadflow.session import ensure_rdd_checkpoint_dir
 
 SHINGLE = 5
@@ -43,6 +45,10 @@ SKETCH, SHARED = 8, 2
 COMMON_SHARE = 4096
 #: Texts whose tokens are counted together, and matrix entries that travel together.
 COUNTED, ENTRIES = 4000, 1_000_000
+#: Share of a set, in percent, that must overlap beyond the first deciding token.
+OVERLAP = 5
+#: Groups of one token from which on they form a crowd, and texts in a block of a crowd.
+CROWD, BLOCK = 32, 512
 #: Id tables of up to so many rows are copied to every executor; larger ones are shuffled.
 BROADCAST_ROWS = 5_000_000
 
@@ -127,20 +133,30 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows([None], [-1], [None], [None], [often(tokens, len(tokens)).view(np.int64)])
 
 
+#: Columns of the token-group matrix as it travels: one entry each per token and group.
+MATRIX = ("tokens", "groups", "roots", "needs")
+
+
 def sized(ids: DataFrame) -> DataFrame:
     """``ids``, marked for copying to every executor if it has few enough rows."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Sizes of the intersection and union of the shingle sets of each pair (``a``, ``b``)."""
-    pairs = pairs.distinct().checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
+def token_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingle sets (``tokens``, as bytes) of the texts with these ids."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingles(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())], ["id", "tokens"])
 
+    return texts.join(sized(ids), "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, tokens binary")
+
+
+def compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Sizes of the intersection and union of the shingle sets of each pair (``a``, ``b``)."""
+    pairs = pairs.distinct().checkpoint()
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both, either = [], []
@@ -150,47 +166,59 @@ def compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                 either.append(len(x) + len(y) - both[-1])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(both, pa.int64()), pa.array(either, pa.int64())], ["a", "b", "both", "either"])
 
-    found = texts.join(sized(ids), "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, tokens binary")
+    found = token_sets(texts, ids)
     left, right = found.select(F.col("id").alias("a"), F.col("tokens").alias("x")), found.select(F.col("id").alias("b"), F.col("tokens").alias("y"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
     return joined.mapInArrow(count, "a long, b long, both long, either long")
 
 
+def needed(n: int) -> int:
+    """How many deciding tokens a set of ``n`` must share with a similar one."""
+    return 1 + OVERLAP * n // 100
+
+
 def deciding(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The tokens of which similar sets share at least one: the first in the common order.
+    """The first tokens in the common order, of which similar sets share at least ``needed``.
 
     ``common`` is sorted.
     """
     n = len(tokens)
     late = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens if len(common) else np.zeros(n, bool)
-    return np.concatenate([tokens[~late], tokens[late]])[: n - (SIMILAR * n + 99) // 100 + 1]
+    return np.concatenate([tokens[~late], tokens[late]])[: n - (SIMILAR * n + 99) // 100 + needed(n)]
 
 
-def across(tokens: np.ndarray, groups: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of groups that share a token but aren't connected yet."""
-    order = np.lexsort((groups, tokens))
-    tokens, groups, roots = tokens[order], groups[order], roots[order]
+def across(tokens: np.ndarray, groups: np.ndarray, roots: np.ndarray, needs: np.ndarray) -> pa.Table:
+    """Overlap of groups that aren't connected yet, and crowds.
+
+    A row with ``need`` says in how many tokens groups ``a`` and ``b`` overlap here; one
+    without says that group ``b`` is in the crowd of group ``a``.
+    """
+    order = np.lexsort((needs, groups, tokens))
+    tokens, groups, roots, needs = tokens[order], groups[order], roots[order], needs[order]
     new = np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (groups[1:] != groups[:-1])])
-    tokens, groups, roots = tokens[new], groups[new], roots[new]
+    tokens, groups, roots, needs = tokens[new], groups[new], roots[new], needs[new]
     names, codes = np.unique(groups, return_inverse=True)
+    least = np.full(len(names), np.iinfo(np.int64).max)
+    np.minimum.at(least, codes, needs)
     starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
     sizes = np.diff(np.append(starts, len(tokens)))
-    ends, left = np.repeat(starts + sizes, sizes), np.arange(len(tokens))
-    found, held, step = [np.zeros(0, np.int64)], 0, 0
-    while len(left):  # each entry of a token against the next one, the one after, ...
-        step += 1
+    ends, firsts, left = np.repeat(starts + sizes, sizes), np.repeat(starts, sizes), np.arange(len(tokens))
+    crowded = np.repeat(sizes > CROWD, sizes)
+    crowd = np.unique(codes[firsts[crowded]] * len(names) + codes[crowded])
+    found, left = [np.zeros(0, np.int64)], left[~crowded]
+    for step in range(1, CROWD):  # each entry of a token against the next one, the one after, ...
         left = left[ends[left] > left + step]
         apart = left[roots[left] != roots[left + step]]
         found.append(codes[apart] * len(names) + codes[apart + step])
-        held += len(apart)
-        if held > ENTRIES:
-            found, held = [np.unique(np.concatenate(found))], 0
-    found = np.unique(np.concatenate(found))
-    return names[found // len(names)], names[found % len(names)]
+    pairs, overlap = np.unique(np.concatenate(found), return_counts=True)
+    a, b = pairs // len(names), pairs % len(names)
+    need = pa.concat_arrays([pa.array(np.minimum(least[a], least[b]), pa.int64()), pa.nulls(len(crowd), pa.int64())])
+    a, b = np.concatenate([a, crowd // len(names)]), np.concatenate([b, crowd % len(names)])
+    return pa.table({"a": names[a], "b": names[b], "overlap": np.concatenate([overlap, np.zeros(len(crowd), np.int64)]), "need": need})
 
 
 def candidate_groups(members: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
-    """Pairs of groups (``a``, ``b``) that share a deciding token and aren't connected.
+    """Overlaps and crowds of groups that aren't connected, as ``across`` describes them.
 
     ``members`` has ``text``, ``group`` and ``root``.  Entries of the token-group matrix
     travel in blocks, one for each range of tokens.
@@ -199,23 +227,23 @@ def candidate_groups(members: DataFrame, common: np.ndarray, parts: int) -> Data
     width = 2**64 // parts + 1
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, int, int]] = []
+        held: list[tuple[np.ndarray, int, int, int]] = []
 
         def blocks() -> pa.RecordBatch:
-            sizes = [len(t) for t, _, _ in held]
-            tokens = np.concatenate([t for t, _, _ in held])
-            groups, roots = (np.repeat(np.array([h[k] for h in held], np.int64), sizes) for k in (1, 2))
+            sizes = [len(h[0]) for h in held]
+            tokens = np.concatenate([h[0] for h in held])
             order = np.argsort(tokens)
-            tokens, groups, roots = tokens[order], groups[order], roots[order]
+            tokens, *others = (x[order] for x in (tokens, *(np.repeat(np.array([h[k] for h in held], np.int64), sizes) for k in (1, 2, 3))))
             cuts = np.append(np.searchsorted(tokens, np.arange(parts, dtype=np.uint64) * np.uint64(width)), len(tokens))
             full = [p for p in range(parts) if cuts[p] < cuts[p + 1]]
-            cut = [pa.array([x[cuts[p] : cuts[p + 1]].tobytes() for p in full], pa.binary()) for x in (tokens, groups, roots)]
-            return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *cut], ["part", "tokens", "groups", "roots"])
+            cut = [pa.array([x[cuts[p] : cuts[p + 1]].tobytes() for p in full], pa.binary()) for x in (tokens, *others)]
+            return pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), *cut], ["part", *MATRIX])
 
         size = 0
         for batch in batches:
             for text, group, root in zip(*batch.columns, strict=True):
-                held.append((deciding(shingles(text.as_py()), shared.value), group.as_py(), root.as_py()))
+                tokens = shingles(text.as_py())
+                held.append((deciding(tokens, shared.value), group.as_py(), root.as_py(), needed(len(tokens))))
                 size += len(held[-1][0])
                 if size >= ENTRIES:
                     yield blocks()
@@ -224,11 +252,44 @@ def candidate_groups(members: DataFrame, common: np.ndarray, parts: int) -> Data
             yield blocks()
 
     def meet(block: pa.Table) -> pa.Table:
-        tokens, groups, roots = (np.frombuffer(b"".join(block.column(c).to_pylist()), t) for c, t in (("tokens", np.uint64), ("groups", np.int64), ("roots", np.int64)))
-        return pa.table(dict(zip("ab", across(tokens, groups, roots), strict=True)))
-
-    rows = members.select("text", "group", "root").mapInArrow(entries, "part int, tokens binary, groups binary, roots binary")
-    return rows.groupBy("part").applyInArrow(meet, "a long, b long").distinct()
+        return across(*(np.frombuffer(b"".join(block.column(c).to_pylist()), np.int64 if c != "tokens" else np.uint64) for c in MATRIX))
+
+    rows = members.select("text", "group", "root").mapInArrow(entries, "part int, " + ", ".join(f"{c} binary" for c in MATRIX))
+    return rows.groupBy("part").applyInArrow(meet, "a long, b long, overlap long, need long")
+
+
+def links_between(table: pa.Table) -> pa.Table:
+    """Similar texts in two blocks of a crowd (or in one), a pair for every two roots."""
+    blocks, ids, roots = (table[c].to_numpy() for c in ("block", "node", "root"))
+    sets = [np.frombuffer(t, np.uint64) for t in table["tokens"].to_pylist()]
+    sizes = np.array(list(map(len, sets)))
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    codes, owners = (np.cumsum(shared) - 1)[codes[shared[codes]]], np.repeat(np.arange(len(sets)), sizes)[shared[codes]]
+    order = np.argsort(codes, kind="stable")
+    codes, owners = codes[order], owners[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(shared.sum()), 4096):
+        part = slice(*np.searchsorted(codes, (low, low + 4096)))
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owners[part], codes[part] - low] = 1
+        both += held @ held.T
+    near = 100 * both >= SIMILAR * (sizes[:, None] + sizes - both)
+    a, b = np.nonzero(near & (roots[:, None] < roots) & ((blocks[:, None] != blocks) | (blocks.min() == blocks.max())))
+    _, first = np.unique(np.stack([roots[a], roots[b]]), axis=1, return_index=True)
+    return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
+
+
+def crowd_links(texts: DataFrame, crowds: DataFrame, held: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between texts of the same crowd that aren't connected yet.
+
+    ``held`` lists the members (``node``) of each ``group`` besides its centre.
+    """
+    inside = crowds.select(F.col("a").alias("crowd"), F.col("b").alias("group")).distinct()
+    nodes = inside.select("crowd", F.col("group").alias("node")).union(inside.join(held, "group").select("crowd", "node")).distinct()
+    paired = block_pairs(nodes.join(roots, "node", "left").select("crowd", "node", F.coalesce("root", "node").alias("root")), "crowd", BLOCK)
+    sets = token_sets(texts, nodes.select(F.col("node").alias("id")).distinct().checkpoint())
+    return paired.join(sets, paired["node"] == sets["id"]).drop("id").groupBy("crowd", "low", "high").applyInArrow(links_between, "a long, b long")
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -264,9 +325,11 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     members = texts.where("id is not null").join(sized(listed), "id", "left").where("listed is null or group is not null")
     members = members.select("text", F.coalesce("group", "id").alias("group"), F.coalesce("root", "id").alias("root"))
     parts = max(8, int((totals[1] or 0) * (100 - SIMILAR) / 100 / ENTRIES) + 1)
-    met = compared(texts, candidate_groups(members, common, parts)).checkpoint()
+    matrix = candidate_groups(members, common, parts).checkpoint()
+    overlaps = matrix.where("need is not null").groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.min("need").alias("need"))
+    met = compared(texts, overlaps.where("overlap >= need").select("a", "b")).checkpoint()
     linked = near.select("a", "b").union(met.where(f"100 * both >= {SIMILAR} * either").select("a", "b"))
-    linked = linked.union(opened(texts, met, groups))
+    linked = linked.union(opened(texts, met, groups)).union(crowd_links(texts, matrix.where("need is null"), groups, roots))
     final = smallest_reachable(linked)
     named = sets.join(classes.select("key", "node"), "key", "left").join(final, "node", "left")
     return named.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("root", "node", "id")).alias("component_id"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.components import smallest_reachable
+from roadflow.llm.components import block_pairs, smallest_reachable
 from roadflow.session import ensure_rdd_checkpoint_dir
 
 SIMILAR = 0.98
@@ -102,10 +102,7 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     ordered = coded.repartitionByRange("pass", "label", "code", "id").sortWithinPartitions("pass", "label", "code", "id")
     roots = smallest_reachable(ordered.select("pass", "label", "id", "vector").mapInArrow(neighbours, "a long, b long"))
     members = roots.union(roots.select("root", "root").distinct())
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = members.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    paired = paired.select("root", "node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    paired = block_pairs(members, "root", BLOCK)
     data = coded.where("pass = 0").select("id", "vector")
     counted = paired.join(data, paired["node"] == data["id"]).select("root", "low", "high", "block", "id", "vector")
     links = counted.groupBy("root", "low", "high").applyInArrow(block_counts, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
