@@ -43,8 +43,9 @@ SKETCH, SHARED = 8, 2
 #: A token in more than one of so many texts comes late in the token order.  There are
 #: at most so many times the mean set size of these tokens, whatever the corpus.
 COMMON_SHARE = 4096
-#: Texts whose tokens are counted together, and matrix entries that travel together.
-COUNTED, ENTRIES = 4000, 1_000_000
+#: Texts whose tokens are counted together, matrix entries that leave a task together, and
+#: about how many arrive together.
+COUNTED, ENTRIES, PART = 4000, 500_000, 250_000
 #: Share of a set, in percent, that must overlap beyond the first deciding token.
 OVERLAP = 5
 #: Groups of one token from which on they form a crowd, and texts in a block of a crowd.
@@ -324,7 +325,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     listed = copies.union(listed).withColumn("listed", F.lit(True)).dropDuplicates(["id"]).checkpoint()
     members = texts.where("id is not null").join(sized(listed), "id", "left").where("listed is null or group is not null")
     members = members.select("text", F.coalesce("group", "id").alias("group"), F.coalesce("root", "id").alias("root"))
-    parts = max(8, int((totals[1] or 0) * (100 - SIMILAR) / 100 / ENTRIES) + 1)
+    parts = max(8, int((totals[1] or 0) * (100 - SIMILAR + OVERLAP) / 100 / PART) + 1)
     matrix = candidate_groups(members, common, parts).checkpoint()
     overlaps = matrix.where("need is not null").groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.min("need").alias("need"))
     met = compared(texts, overlaps.where("overlap >= need").select("a", "b")).checkpoint()
