@@ -2,6 +2,7 @@
 
     python -m roadflow list
     python -m roadflow run range_report /data/telemetry --show 10
+    python -m roadflow run range_report /data/telemetry --start "01/06/2024 00:00:00" --end "02/06/2024 00:00:00"
     python -m roadflow run link_stats /data/telemetry --output /data/reports/link_stats
 
 A job's result is shown on the console or written as Parquet to a new folder.
@@ -41,6 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("tables_dir")
+    run.add_argument("--start", help="first moment of a range question, dd/MM/yyyy HH:mm:ss")
+    run.add_argument("--end", help="last moment of a range question")
     out = run.add_mutually_exclusive_group()
     out.add_argument("--output", help="write the result as Parquet to this new folder")
     out.add_argument("--show", type=int, default=20, help="rows to show on the console")
@@ -54,8 +57,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'python -m roadflow list'")
+    bounds = {k: v for k, v in (("start", args.start), ("end", args.end)) if v}
+    if bounds.keys() - inspect.signature(available[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes no time range")
     spark = SparkSession.builder.appName(f"roadflow-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.tables_dir, **bounds)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

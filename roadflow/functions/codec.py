@@ -16,8 +16,11 @@ from pyspark.sql import types as T
 from roadflow.schemas import EVENT_FIELDS, EVENT_FLOAT_FIELDS, EVENT_SCHEMA, EVENT_TEXT_FIELDS
 
 _CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
-_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Payloads are parsed as the one member of an object, which leaves no room for text after them.
+_DECODE_SCHEMA = T.StructType([T.StructField("v", EVENT_SCHEMA), T.StructField(_CORRUPT, T.StringType())])
+_DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
+# One object without inner braces, as nearly all payloads are.
+_FLAT_OBJECT = r"\A\s*\{[^{}]*+\}\s*\z"
 
 
 def payload_text(value: Column) -> Column:
@@ -25,6 +28,23 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def blank_special_numbers(text: Column) -> Column:
+    """JSON text with bare ``NaN`` and infinities replaced by null, for the strict parser."""
+    return F.regexp_replace(text, r"([:\[,]\s*)(-?Infinity|NaN)(?=\s*[,}\]])", "$1null")
+
+
+def parse_one_json(text: Column) -> Column:
+    """The variant of ``text`` if it is exactly one strict JSON value, else null.
+
+    The parser stops after the first value, so the text is parsed inside an array
+    and inside an object: whatever follows the value breaks one of the two.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = member.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
+
+
 def json_value_type(v: Column) -> Column:
     """JSON type name of a variant value: string, number, boolean, null, object or array."""
     kind = F.schema_of_variant(v)
@@ -40,8 +60,8 @@ def json_value_type(v: Column) -> Column:
 
 
 def _quoted_in(text: Column, field: str) -> Column:
-    """True when ``field`` of a strictly valid JSON object holds a string."""
-    member = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "variant")
+    """True when ``field`` of a JSON object holds a string; other fields may hold a bare ``NaN``."""
+    member = F.try_variant_get(F.try_parse_json(blank_special_numbers(text)), f"$.{field}", "variant")
     return F.coalesce(F.schema_of_variant(member) == "STRING", F.lit(False))
 
 
@@ -55,12 +75,10 @@ def decode_event_columns(value: Column, with_corrupt: bool = False) -> dict[str,
     """
     text = payload_text(value)
     utf8 = F.is_valid_utf8(text)
-    if with_corrupt:
-        parsed = F.from_json(F.when(utf8, text), _DECODE_SCHEMA, _DECODE_OPTIONS)
-    else:
-        # One parse per payload, shared by every field through common
-        # subexpression elimination; the corrupt-record text is not kept.
-        parsed = F.from_json(F.when(utf8, text), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    alone = text.rlike(_FLAT_OBJECT) | parse_one_json(blank_special_numbers(text)).isNotNull()
+    # One parse per payload, shared by every field through common subexpression elimination.
+    record = F.from_json(F.when(utf8 & alone, F.concat(F.lit('{"v":'), text, F.lit("}"))), _DECODE_SCHEMA, _DECODE_OPTIONS)
+    parsed = record["v"]
     out: dict[str, Column] = {f: parsed[f] for f in EVENT_TEXT_FIELDS}
     quoted_special = []
     for f in EVENT_FLOAT_FIELDS:
@@ -71,7 +89,7 @@ def decode_event_columns(value: Column, with_corrupt: bool = False) -> dict[str,
         out[f] = F.when(quoted, F.lit(None).cast("float")).otherwise(raw)
     if with_corrupt:
         non_empty = value.isNotNull() & (F.octet_length(value) > 0)
-        bad = ~utf8 | parsed.isNull() | parsed[_CORRUPT].isNotNull()
+        bad = ~utf8 | parsed.isNull() | record[_CORRUPT].isNotNull()
         for q in quoted_special:
             bad = bad | q
         out["corrupt"] = non_empty & F.coalesce(bad, F.lit(True))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from roadflow.schemas import TIME_REGEX
 
+# "$" would also match before a line break at the end.
+_WHOLE_TEXT = r"\A" + TIME_REGEX + r"\z"
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -42,7 +44,7 @@ def parse_event_time(text: Column) -> Column:
         _field(text, 15, 2),
         second,
     )
-    return F.when(text.rlike(TIME_REGEX) & (second < 60), stamp)
+    return F.when(text.rlike(_WHOLE_TEXT) & (second < 60), stamp)
 
 
 def format_event_time(ts: Column) -> Column:
@@ -95,7 +97,7 @@ def parse_time_bound(text: str) -> Column:
     Bounds are checked on the driver, so a malformed bound fails fast instead of
     silently matching nothing.
     """
-    if not _BOUND.match(text):
+    if not _BOUND.fullmatch(text):
         raise ValueError(f"time bound {text!r} is not dd/MM/yyyy HH:mm:ss")
     moment = _dt.datetime.strptime(text, "%d/%m/%Y %H:%M:%S")
     return _ntz_literal(moment.strftime("%Y-%m-%d %H:%M:%S"))

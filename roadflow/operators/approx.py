@@ -19,11 +19,12 @@ def approx_distinct_vehicles_per_link(events: DataFrame, lg_config_k: int = 14)
     Uses the DataSketches HLL sketch: it keeps exact hash coupons while a group
     is small and switches to registers as it grows (about 0.8% standard error
     at ``lg_config_k=14``), so small links are counted exactly and large ones
-    cost a fixed few kilobytes per partial aggregate.
+    cost a fixed few kilobytes per partial aggregate.  The sketch skips empty text,
+    so every name gets a prefix.
     """
     return events.groupBy("link").agg(
         F.count(F.lit(1)).alias("events"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_config_k)).cast("double").alias("vehicles_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("n"), F.col("name")), lg_config_k)).cast("double").alias("vehicles_est"),
     )
 
 

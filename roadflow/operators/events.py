@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.functions.codec import decode_event_columns, encode_event_json, json_value_type, payload_text
+from roadflow.functions.codec import (
+    blank_special_numbers,
+    decode_event_columns,
+    encode_event_json,
+    json_value_type,
+    parse_one_json,
+    payload_text,
+)
 from roadflow.functions.timefmt import format_event_time, parse_event_time, utc_wall_time
 from roadflow.schemas import EVENT_FIELDS, EVENT_FLOAT_FIELDS, EVENT_TEXT_FIELDS
 
@@ -45,7 +52,7 @@ def to_messages(events: DataFrame, keep=()) -> DataFrame:
 def strict_json(messages: DataFrame) -> DataFrame:
     """Adds ``_text`` (payload as UTF-8, bad bytes replaced) and its strict parse ``_json``."""
     text = F.make_valid_utf8(payload_text(F.col("value")))
-    return messages.withColumn("_text", text).withColumn("_json", F.try_parse_json(F.col("_text")))
+    return messages.withColumn("_text", text).withColumn("_json", parse_one_json(F.col("_text")))
 
 
 def replay_topic(messages: DataFrame) -> DataFrame:
@@ -111,12 +118,12 @@ def quarantine_reason(messages: DataFrame) -> DataFrame:
     text = payload_text(F.col("value"))
     # Bare NaN/Infinity tokens are legal numbers here; blank them out so the
     # strict parser can still report the other fields' types.
-    blanked = F.regexp_replace(text, r"(:\s*)(-?Infinity|NaN)(\s*[,}])", "$1null$3")
-    parsed = messages.withColumn("_strict", F.when(F.is_valid_utf8(text), F.try_parse_json(text)))
+    blanked = blank_special_numbers(text)
+    parsed = messages.withColumn("_strict", F.when(F.is_valid_utf8(text), parse_one_json(text)))
     parsed = parsed.withColumn(
         "_doc",
         F.when(F.col("_strict").isNotNull(), F.col("_strict")).when(
-            F.is_valid_utf8(text), F.try_parse_json(blanked)
+            F.is_valid_utf8(text), parse_one_json(blanked)
         ),
     ).drop("_strict")
     # The type names come out of a one-row generator: a filter on ``reason``

@@ -10,7 +10,8 @@ STOPPED_MARKERS = ("waiting_at_origin_node", "trip_end", "trip_aborted")
 
 # Wire format of event time text: zero-padded, day-first, 24-hour, no zone.
 TIME_PATTERN = "dd/MM/yyyy HH:mm:ss"
-TIME_REGEX = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# To be matched against the whole text.
+TIME_REGEX = r"[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # Seconds between two published ticks of the replay.
 DEFAULT_INTERVAL = 5

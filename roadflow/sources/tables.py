@@ -131,7 +131,10 @@ def scan_collection(
 
     For a Parquet store ``store`` is its folder and the collection is the
     sub-folder ``name``; for a connector (for example ``fmt='mongodb'``) the
-    collection is passed to the connector as its ``collection`` option.
+    collection is passed to the connector as its ``collection`` option.  Parquet
+    collections that the ingest job wrote have no storage ids; their stored
+    ``event_time`` is used, so that range bounds reach the files, and ``event_date``,
+    where present, is kept to prune folders.
     """
     opts = dict(options or {})
     path = None
@@ -139,6 +142,11 @@ def scan_collection(
         path = f"{store.rstrip('/')}/{name}"
     else:
         opts.setdefault("collection", name)
+    fields = {RAW_COLLECTION: EVENT_FIELDS, CHANGELOG_COLLECTION: STATS_FIELDS}.get(name)
+    if path and fields:
+        stored = spark.read.options(**opts).parquet(path)
+        if "_id" not in stored.columns and "event_time" in stored.columns:
+            return stored.select(*fields, "event_time", *(c for c in ("event_date",) if c in stored.columns))
     if name == RAW_COLLECTION:
         return scan_raw_store(spark, path, fmt, keep_id, opts)
     if name == CHANGELOG_COLLECTION:

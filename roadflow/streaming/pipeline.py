@@ -38,7 +38,7 @@ def start_ingest(
     console: bool = False,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    starting_offsets: str = "latest",
+    starting_offsets: str = "earliest",
     options: dict[str, str] | None = None,
     state_partitions: int | None = None,
     store_fmt: str = "parquet",
@@ -49,7 +49,8 @@ def start_ingest(
     Stores live at ``store/raw`` and ``store/changelog``; checkpoints at
     ``checkpoint/<output>``.  ``state_partitions`` sizes the running
     statistics' state when its checkpoint is first created (later restarts
-    keep the recorded number).  A Parquet store that already holds data is
+    keep the recorded number).  Each query resolves ``starting_offsets`` by itself;
+    with ``earliest`` both stores hold the same records.  A Parquet store that already holds data is
     only accepted together with its existing checkpoint, because a fresh
     checkpoint restarts batch ids at zero and would overwrite history.  With
     ``store_fmt`` set to a connector (for example ``'mongodb'``), documents are
@@ -75,15 +76,21 @@ def start_ingest(
             spark, source, fmt, starting_offsets, max_files_per_trigger, options
         )
 
-    queries = [append_raw(decoded_stream(messages()), f"{store}/raw", f"{checkpoint}/raw", trigger, raw_writer)]
-    stats = running_link_stats(decoded_stream(messages()), time_order)
-    queries.append(
-        append_stats_changelog(
-            stats, f"{store}/changelog", f"{checkpoint}/changelog", trigger, state_partitions, log_writer
+    queries: list[StreamingQuery] = []
+    try:
+        queries.append(append_raw(decoded_stream(messages()), f"{store}/raw", f"{checkpoint}/raw", trigger, raw_writer))
+        stats = running_link_stats(decoded_stream(messages()), time_order)
+        queries.append(
+            append_stats_changelog(
+                stats, f"{store}/changelog", f"{checkpoint}/changelog", trigger, state_partitions, log_writer
+            )
         )
-    )
-    if "console" in outputs:
-        queries.append(console_stats(stats, f"{checkpoint}/console", trigger, partitions=state_partitions))
+        if "console" in outputs:
+            queries.append(console_stats(stats, f"{checkpoint}/console", trigger, partitions=state_partitions))
+    except Exception:
+        for query in queries:
+            query.stop()
+        raise
     return queries
 
 

@@ -98,7 +98,7 @@ def document_ids(
     parts = [F.lit(namespace)] if namespace is not None else []
     parts += [F.lit(str(batch_id))] if batch_id is not None else []
     parts += [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in key_columns]
-    return df.withColumn("_id", F.sha2(F.concat_ws("\u0001", *parts), 256).substr(1, 24))
+    return df.withColumn("_id", F.sha2(F.concat_ws("\u0001", *parts), 256))
 
 
 class DocumentStoreWriter:
@@ -195,25 +195,21 @@ def append_stats_changelog(
     return foreach_batch(stats, sink, checkpoint, "update", trigger, None, partitions)
 
 
+def print_batch(df: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch, holding one partition at a time."""
+    print(f"batch {batch_id}: {', '.join(df.columns)}")
+    for row in df.toLocalIterator():
+        print(*row, sep=", ")
+
+
 def console_stats(
     stats: DataFrame,
     checkpoint: str,
     trigger: dict | None = None,
-    rows: int = 50,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Print each micro-batch's updated link rows on the console."""
-    w = (
-        stats.writeStream.outputMode("update")
-        .format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows))
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        w = w.trigger(**trigger)
-    with state_partitions(stats.sparkSession, partitions):
-        return w.start()
+    """Print all updated link rows of each micro-batch on the console."""
+    return foreach_batch(stats, print_batch, checkpoint, "update", trigger, None, partitions)
 
 
 class LinkStateMerger:
