@@ -132,7 +132,7 @@ def test_document_ids_are_deterministic_and_null_safe(spark):
     df = spark.createDataFrame([(0, 1, "a"), (0, 2, None), (1, 1, "a")], "partition int, offset long, link string")
     first = [r._id for r in document_ids(df, ["partition", "offset"]).orderBy("partition", "offset").collect()]
     again = [r._id for r in document_ids(df, ["partition", "offset"]).orderBy("partition", "offset").collect()]
-    assert first == again and len(set(first)) == 3 and all(len(i) == 24 for i in first)
+    assert first == again and len(set(first)) == 3 and all(len(i) == 64 for i in first)
     per_batch = {r._id for r in document_ids(df.select("link"), ["link"], batch_id=3).collect()}
     assert len(per_batch) == 2
 
@@ -168,17 +168,18 @@ def test_one_failing_output_fails_the_job(spark, folder, scratch):
     assert not good.isActive and not bad.isActive
 
 
-def test_console_sink_reports_updated_links(spark, folder, scratch):
+def test_console_sink_reports_updated_links(spark, folder, scratch, capsys):
     from roadflow.sources.topic import stream_topic
     from roadflow.streaming.pipeline import await_all, decoded_stream
     from roadflow.streaming.running import running_link_stats
 
     land_topic(reports.common.topic(spark, folder), scratch + "/landing", 1)
     stats = running_link_stats(decoded_stream(stream_topic(spark, scratch + "/landing")))
-    q = sinks.console_stats(stats, scratch + "/ck", {"availableNow": True}, rows=5, partitions=4)
+    q = sinks.console_stats(stats, scratch + "/ck", {"availableNow": True}, partitions=4)
     await_all([q])
     progress = q.lastProgress
-    assert "Console" in progress["sink"]["description"]
+    printed = [line for line in capsys.readouterr().out.splitlines() if line and not line.startswith("batch ")]
+    assert len(printed) == reports.topic_link_stats(spark, folder).count()
     assert progress["numInputRows"] == reports.common.topic(spark, folder).count()
     assert progress["stateOperators"][0]["numRowsUpdated"] == reports.topic_link_stats(spark, folder).count()
 
