@@ -19,18 +19,20 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     ensure_rdd_checkpoint_dir(links.sparkSession)
     tied = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct().checkpoint()
-    before = None
-    while True:
-        state = tied.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if state == before or not state[0]:
-            return tied
-        before = state
+    while not are_stars(tied):
         both = tied.union(tied.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("least"))
         larger = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.least("least", "node").alias("root")).distinct()
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         smaller = larger.join(least, "node").where("root <> least").select(F.col("root").alias("node"), F.col("least").alias("root"))
         tied = smaller.union(least).distinct().checkpoint()
+    return tied
+
+
+def are_stars(tied: DataFrame) -> bool:
+    """Whether every ``node`` has one ``root`` and no root is a node, so that each root is final."""
+    ends = tied.select(F.col("node").alias("id"), F.lit(1).alias("ties")).union(tied.select("root", F.lit(0)))
+    return ends.groupBy("id").agg(F.sum("ties").alias("ties"), F.min("ties").alias("least")).where("ties > 1 or (ties = 1 and least = 0)").isEmpty()
 
 
 def block_pairs(members: DataFrame, key: str, block: int) -> DataFrame:

@@ -138,25 +138,25 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 MATRIX = ("tokens", "groups", "roots", "needs")
 
 
-def sized(ids: DataFrame) -> DataFrame:
-    """``ids``, marked for copying to every executor if it has few enough rows."""
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+def sized(ids: DataFrame, most: int) -> DataFrame:
+    """``ids``, of at most ``most`` rows, marked for copying to every executor if these are few enough."""
+    return F.broadcast(ids) if most <= BROADCAST_ROWS else ids
 
 
-def token_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The shingle sets (``tokens``, as bytes) of the texts with these ids."""
+def token_sets(texts: DataFrame, ids: DataFrame, most: int) -> DataFrame:
+    """The shingle sets (``tokens``, as bytes) of the texts with these ids, at most ``most``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingles(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())], ["id", "tokens"])
 
-    return texts.join(sized(ids), "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, tokens binary")
+    return texts.join(sized(ids, most), "id", "left_semi").select("id", "text").mapInArrow(sets, "id long, tokens binary")
 
 
 def compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Sizes of the intersection and union of the shingle sets of each pair (``a``, ``b``)."""
     pairs = pairs.distinct().checkpoint()
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().checkpoint()
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +167,7 @@ def compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                 either.append(len(x) + len(y) - both[-1])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(both, pa.int64()), pa.array(either, pa.int64())], ["a", "b", "both", "either"])
 
-    found = token_sets(texts, ids)
+    found = token_sets(texts, ids, 2 * pairs.count())
     left, right = found.select(F.col("id").alias("a"), F.col("tokens").alias("x")), found.select(F.col("id").alias("b"), F.col("tokens").alias("y"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
     return joined.mapInArrow(count, "a long, b long, both long, either long")
@@ -289,7 +289,8 @@ def crowd_links(texts: DataFrame, crowds: DataFrame, held: DataFrame, roots: Dat
     inside = crowds.select(F.col("a").alias("crowd"), F.col("b").alias("group")).distinct()
     nodes = inside.select("crowd", F.col("group").alias("node")).union(inside.join(held, "group").select("crowd", "node")).distinct()
     paired = block_pairs(nodes.join(roots, "node", "left").select("crowd", "node", F.coalesce("root", "node").alias("root")), "crowd", BLOCK)
-    sets = token_sets(texts, nodes.select(F.col("node").alias("id")).distinct().checkpoint())
+    ids = nodes.select(F.col("node").alias("id")).distinct().checkpoint()
+    sets = token_sets(texts, ids, ids.count())
     return paired.join(sets, paired["node"] == sets["id"]).drop("id").groupBy("crowd", "low", "high").applyInArrow(links_between, "a long, b long")
 
 
@@ -308,8 +309,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     told = texts.mapInArrow(describe, "id long, n long, key binary, sketch array<long>, common array<long>").checkpoint()
     sets = told.where("n >= 0").select("id", "n", "key", "sketch")
     totals = sets.agg(F.count("*"), F.sum("n")).first()
-    common = told.where("n < 0").select(F.explode("common").alias("token")).distinct().toPandas()["token"].to_numpy(np.int64).view(np.uint64)
-    common = np.sort(common)
+    common = told.where("n < 0").select(F.explode("common").alias("token")).distinct().toArrow()["token"].to_numpy()
+    common = np.sort(common.astype(np.int64).view(np.uint64))
     classes = sets.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("node"), F.first("sketch").alias("sketch")).checkpoint()
     # Groups: the smallest class with the same lowest hashes is the centre.
     hashes = classes.select("node", F.posexplode("sketch").alias("k", "low"))
@@ -323,7 +324,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     copies = sets.where("n > 0").join(classes.select("key", "node"), "key").where("id <> node").select("id", F.lit(None).cast("long").alias("group"), F.lit(None).cast("long").alias("root"))
     listed = roots.join(groups, "node", "left").select(F.col("node").alias("id"), F.coalesce("group", "node").alias("group"), "root")
     listed = copies.union(listed).withColumn("listed", F.lit(True)).dropDuplicates(["id"]).checkpoint()
-    members = texts.where("id is not null").join(sized(listed), "id", "left").where("listed is null or group is not null")
+    members = texts.where("id is not null").join(sized(listed, listed.count()), "id", "left").where("listed is null or group is not null")
     members = members.select("text", F.coalesce("group", "id").alias("group"), F.coalesce("root", "id").alias("root"))
     parts = max(8, int((totals[1] or 0) * (100 - SIMILAR + OVERLAP) / 100 / PART) + 1)
     matrix = candidate_groups(members, common, parts).checkpoint()
