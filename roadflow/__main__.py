@@ -4,8 +4,10 @@
     python -m roadflow run range_report /data/telemetry --show 10
     python -m roadflow run range_report /data/telemetry --start "01/06/2024 00:00:00" --end "02/06/2024 00:00:00"
     python -m roadflow run link_stats /data/telemetry --output /data/reports/link_stats
+    python -m roadflow ingest /data/stores /data/progress --broker broker:9092 --topic positions
 
 A job's result is shown on the console or written as Parquet to a new folder.
+The ingest runs until it is stopped, or with ``--available-now`` until it has caught up.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from roadflow.plans import ingest, mobility, models, replay, reports
+from roadflow.schemas import DEFAULT_TOPIC
+from roadflow.sources.topic import kafka_options
+from roadflow.streaming.pipeline import run_ingest
 
 _MODULES = (replay, reports, mobility, models, ingest)
 _HELPERS = {"work_dir", "published_events", "replay_in_slices", "last_versions", "state_partitions"}
@@ -35,6 +40,21 @@ def jobs() -> dict[str, object]:
     return dict(sorted(out.items()))
 
 
+def run_ingest_command(args: argparse.Namespace) -> None:
+    spark = SparkSession.builder.appName("roadflow-ingest").getOrCreate()
+    run_ingest(
+        spark,
+        args.landing,
+        args.store,
+        args.checkpoint,
+        fmt="kafka" if args.broker else "parquet",
+        options=kafka_options(args.broker, args.topic) if args.broker else None,
+        trigger=ingest.AVAILABLE_NOW if args.available_now else None,
+        console=args.console,
+        state_partitions=ingest.state_partitions(spark),
+    )
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m roadflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -47,7 +67,19 @@ def main(argv: list[str] | None = None) -> int:
     out = run.add_mutually_exclusive_group()
     out.add_argument("--output", help="write the result as Parquet to this new folder")
     out.add_argument("--show", type=int, default=20, help="rows to show on the console")
+    fill = sub.add_parser("ingest", help="fill the raw store and the statistics changelog from the topic")
+    fill.add_argument("store", help="folder of both stores")
+    fill.add_argument("checkpoint", help="folder of the job's progress")
+    source = fill.add_mutually_exclusive_group(required=True)
+    source.add_argument("--broker", help="Kafka bootstrap servers")
+    source.add_argument("--landing", help="folder of a topic landed as Parquet")
+    fill.add_argument("--topic", default=DEFAULT_TOPIC, help="topic on the broker")
+    fill.add_argument("--available-now", action="store_true", help="stop once all records are read")
+    fill.add_argument("--console", action="store_true", help="also print updated statistics")
     args = parser.parse_args(argv)
+    if args.command == "ingest":
+        run_ingest_command(args)
+        return 0
 
     available = jobs()
     if args.command == "list":

@@ -86,14 +86,14 @@ def publish_positions(
     """Replay trajectories as the position topic and read the topic back.
 
     Moving rows are cut into right-closed ticks below the horizon, rendered as
-    events and published as one unkeyed UTF-8 JSON message each, in tick order
-    within every topic partition.  The result is the published topic decoded,
+    events and published as one unkeyed UTF-8 JSON message each, in tick order:
+    by offset within a topic partition, by append time across all of them.  The result is the published topic decoded,
     with each event's tick recovered from its time.
     """
     target = common.work_dir(spark, "publish_positions", work_dir) + "/topic"
     published = published_events(common.trajectories(spark, tables_dir), base_time, interval)
     messages = events.to_messages(published, keep=("tick",))
-    publish_topic(messages, target, partitions=partitions, order_by=["tick"])
+    publish_topic(messages, target, partitions=partitions, order_by=["tick"], sent_after="tick")
     decoded = events.decode_events(read_published(spark, target), keep=())
     base = F.lit(base_time).cast("timestamp_ntz")
     t = (epoch_micros(parse_event_time(F.col("time"))) - epoch_micros(base)) / F.lit(1_000_000)

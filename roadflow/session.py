@@ -31,6 +31,18 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and ``path`` as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and holds at least one entry."""
+    fs, p = hadoop_path(spark, path)
+    return bool(fs.exists(p) and len(fs.listStatus(p)) > 0)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/roadflow/{job}-{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.schemas import DEFAULT_TOPIC, TOPIC_SCHEMA
+from roadflow.session import path_has_data
 
 
 def kafka_options(bootstrap_servers: str, topic: str = DEFAULT_TOPIC, **extra: str) -> dict[str, str]:
@@ -102,16 +103,20 @@ def publish_topic(
     partitions: int | None = None,
     order_by: list[str | Column] | None = None,
     options: dict[str, str] | None = None,
+    sent_after: str | None = None,
 ) -> None:
     """Send one unkeyed message per row of ``messages`` (column ``value``).
 
     Rows are spread over ``partitions`` topic partitions and, within each, sent
     in ``order_by`` order, so a consumer of one partition sees them in that
-    order.  For Kafka the sink's producers flush when each task ends; for a
-    Parquet topic the broker metadata (partition, offset, append time) is
-    assigned here and the write commits atomically.
+    order.  For Kafka the sink's producers flush when each task ends, and order
+    holds within a topic partition only.  For a Parquet topic the broker metadata
+    is assigned here.  Offsets go on above the highest one already stored, so a
+    partition and offset name one record; gaps are possible.  The append time is
+    the start of the write, plus the whole seconds in column ``sent_after`` if
+    that is given, which orders the records of all partitions.
     """
-    df = messages
+    spark, df = messages.sparkSession, messages
     if partitions:
         df = df.repartition(partitions)
     if order_by:
@@ -124,6 +129,11 @@ def publish_topic(
                 writer = writer.option(k, v)
         writer.save()
         return
+    last = read_published(spark, target, fmt).agg(F.max("offset")).first()[0] if path_has_data(spark, target) else None
+    first_offset = 0 if last is None else last + 1
+    sent = F.current_timestamp()
+    if sent_after:
+        sent = sent + F.make_dt_interval(secs=F.col(sent_after))
     # Offset = row position inside the Spark partition that plays the topic partition.
     row_in_partition = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     out = df.select(
@@ -131,8 +141,8 @@ def publish_topic(
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        row_in_partition.alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        (row_in_partition + first_offset).alias("offset"),
+        sent.alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
     out.write.mode("append").format(fmt).save(target)

@@ -19,7 +19,7 @@ from roadflow.streaming.sinks import (
     append_raw,
     append_stats_changelog,
     console_stats,
-    path_has_data,
+    require_own_store,
 )
 
 
@@ -61,8 +61,7 @@ def start_ingest(
     raw_writer = log_writer = None
     if store_fmt == "parquet":
         for out in ("raw", "changelog"):
-            if path_has_data(spark, f"{store}/{out}") and not path_has_data(spark, f"{checkpoint}/{out}"):
-                raise RuntimeError(f"{store}/{out} holds data but {checkpoint}/{out} has no checkpoint")
+            require_own_store(spark, f"{store}/{out}", f"{checkpoint}/{out}")
     else:
         opts = dict(store_options or {})
         raw_writer = DocumentStoreWriter(store_fmt, {**opts, "collection": "raw"}, ["topic", "partition", "offset"])

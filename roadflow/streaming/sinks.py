@@ -16,33 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.timefmt import parse_event_time
+from roadflow.session import hadoop_path, path_has_data
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def require_own_store(spark: SparkSession, store: str, checkpoint: str) -> None:
+    """Refuse a store with data for which ``checkpoint`` holds no progress.
 
-
-def path_has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one entry."""
-    fs, p = _hadoop_fs(spark, path)
-    return bool(fs.exists(p) and len(fs.listStatus(p)) > 0)
+    A fresh checkpoint restarts batch ids at zero and would overwrite history.
+    """
+    if path_has_data(spark, store) and not path_has_data(spark, checkpoint):
+        raise RuntimeError(f"{store} holds data but {checkpoint} has no checkpoint")
 
 
-def _child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    fs, p = _hadoop_fs(spark, path)
+def _finished_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the ``version=`` folders whose write has ended, in order."""
+    fs, p = hadoop_path(spark, root)
     if not fs.exists(p):
         return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            try:
-                out.append(int(name[len(prefix):]))
-            except ValueError:
-                continue
-    return sorted(out)
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    numbers = [name.removeprefix("version=") for name in names if name.startswith("version=")]
+    return sorted(int(n) for n in numbers if n.isdigit() and fs.exists(hadoop_path(spark, f"{root}/version={n}/_SUCCESS")[1]))
 
 
 @contextmanager
@@ -165,8 +158,11 @@ def append_raw(
 
     The default writer keeps a Parquet folder per batch id, partitioned by
     ``event_date``; pass a ``DocumentStoreWriter`` keyed on topic partition
-    and offset to write to a document store instead.
+    and offset to write to a document store instead.  A Parquet store that
+    already holds data is refused without its checkpoint.
     """
+    if writer is None:
+        require_own_store(events.sparkSession, store, checkpoint)
     dated = events.withColumn("event_date", F.to_date("event_time"))
     sink = writer or BatchFolderWriter(store, partition_by=("event_date",))
     return foreach_batch(dated, sink, checkpoint, "append", trigger, None)
@@ -189,8 +185,11 @@ def append_stats_changelog(
 
     Earlier versions are never overwritten; each batch id owns one folder.
     The parsed ``event_time`` is stored beside ``time`` so range reads can push
-    their bounds down to the files.
+    their bounds down to the files.  A Parquet store that already holds data is
+    refused without its checkpoint.
     """
+    if writer is None:
+        require_own_store(stats.sparkSession, store, checkpoint)
     sink = writer or _ChangelogWriter(store)
     return foreach_batch(stats, sink, checkpoint, "update", trigger, None, partitions)
 
@@ -218,7 +217,8 @@ class LinkStateMerger:
     The table is kept as versions ``root/version=<batch id>``; batch ``b``
     builds its version from the latest version below ``b``, replacing the rows
     of the links it carries.  Re-running batch ``b`` rebuilds the same version
-    from the same input, so a replay leaves the table unchanged.
+    from the same input, so a replay leaves the table unchanged.  Only versions whose
+    write has ended count, which Spark marks by a ``_SUCCESS`` file.
     """
 
     def __init__(self, root: str, key: str = "link"):
@@ -227,7 +227,7 @@ class LinkStateMerger:
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        earlier = [v for v in _child_numbers(spark, self.root, "version=") if v < batch_id]
+        earlier = [v for v in _finished_versions(spark, self.root) if v < batch_id]
         updates = df.select(*df.columns)
         if earlier:
             prev = spark.read.parquet(f"{self.root}/version={earlier[-1]}")
@@ -245,15 +245,19 @@ def merge_link_state(
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep one upserted row per link in a current-state table."""
+    """Keep one upserted row per link in a current-state table.
+
+    A table that already has versions is refused without its checkpoint.
+    """
+    require_own_store(stats.sparkSession, state_path, checkpoint)
     return foreach_batch(stats, LinkStateMerger(state_path), checkpoint, "update", trigger, None, partitions)
 
 
 def read_link_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The latest version of a state table written by ``LinkStateMerger``."""
-    versions = _child_numbers(spark, state_path, "version=")
+    """The latest finished version of a state table written by ``LinkStateMerger``."""
+    versions = _finished_versions(spark, state_path)
     if not versions:
-        raise FileNotFoundError(f"no state versions under {state_path}")
+        raise FileNotFoundError(f"no finished state version under {state_path}")
     return spark.read.parquet(f"{state_path}/version={versions[-1]}")
 
 

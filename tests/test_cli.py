@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from roadflow.__main__ import jobs, main
 
 
@@ -19,3 +21,19 @@ def test_run_writes_a_result(spark, tmp_path):
     target = str(tmp_path / "out")
     assert main(["run", "link_count", folder, "--output", target]) == 0
     assert spark.read.parquet(target).count() > 0
+
+
+def test_ingest_fills_both_stores(spark, tmp_path):
+    topic = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "position_messages.parquet")
+    messages = spark.read.parquet(topic)
+    messages.write.parquet(str(tmp_path / "landing"))
+    args = ["ingest", str(tmp_path / "stores"), str(tmp_path / "progress"), "--landing", str(tmp_path / "landing"), "--available-now"]
+    assert main(args) == 0
+    assert spark.read.parquet(str(tmp_path / "stores/raw")).count() == messages.count()
+    assert spark.read.parquet(str(tmp_path / "stores/changelog")).count() > 0
+
+
+def test_ingest_needs_one_source():
+    for sources in ([], ["--broker", "broker:9092", "--landing", "/data/topic"]):
+        with pytest.raises(SystemExit):
+            main(["ingest", "/data/stores", "/data/progress", *sources])

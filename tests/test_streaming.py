@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadflow.plans import ingest, replay, reports
-from roadflow.sources.topic import land_topic
+from roadflow.sources.topic import land_topic, stream_topic
 from roadflow.streaming import sinks
-from roadflow.streaming.pipeline import start_ingest
+from roadflow.streaming.pipeline import decoded_stream, start_ingest
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +101,23 @@ def test_store_without_checkpoint_is_refused(spark, folder, scratch):
         start_ingest(spark, scratch + "/landing", scratch + "/store", scratch + "/checkpoint")
 
 
+def test_sinks_refuse_stores_of_another_checkpoint(spark, folder, scratch):
+    sinks.LinkStateMerger(scratch + "/state")(spark.createDataFrame([("A", 1)], "link string, vcount bigint"), 5)
+    land_topic(reports.common.topic(spark, folder), scratch + "/landing", 1)
+    events = decoded_stream(stream_topic(spark, scratch + "/landing"))
+    for start in (sinks.append_raw, sinks.append_stats_changelog, sinks.merge_link_state):
+        with pytest.raises(RuntimeError, match="has no checkpoint"):
+            start(events, scratch + "/state", scratch + "/new")
+
+
+def test_unfinished_state_version_is_not_read(spark, scratch):
+    merger = sinks.LinkStateMerger(scratch + "/state")
+    merger(spark.createDataFrame([("A", 1)], "link string, vcount bigint"), 0)
+    merger(spark.createDataFrame([("A", 2)], "link string, vcount bigint"), 1)
+    os.rename(scratch + "/state/version=1/_SUCCESS", scratch + "/marker")
+    assert [tuple(r) for r in sinks.read_link_state(spark, scratch + "/state").collect()] == [("A", 1)]
+
+
 def test_published_ticks_are_ordered_within_partitions(spark, folder, scratch):
     replay.publish_positions(spark, folder, work_dir=scratch, partitions=3)
     topic = spark.read.parquet(scratch + "/topic")

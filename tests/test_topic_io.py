@@ -42,6 +42,22 @@ def test_parquet_topic_offsets_are_contiguous_per_partition(spark, tmp_path):
     assert topic.where(F.col("key").isNotNull()).count() == 0
 
 
+def test_second_publish_continues_the_offsets(spark, tmp_path):
+    df = spark.range(0, 100, 1, 4).select(F.encode(F.col("id").cast("string"), "UTF-8").alias("value"), "id")
+    target = str(tmp_path / "topic")
+    for _ in range(2):
+        publish_topic(df, target, partitions=2)
+    topic = read_published(spark, target)
+    assert topic.count() == topic.select("partition", "offset").distinct().count() == 200
+
+
+def test_append_time_orders_records_of_all_partitions(spark, tmp_path):
+    df = spark.range(0, 90, 1, 3).select(F.encode(F.col("id").cast("string"), "UTF-8").alias("value"), (F.col("id") % 30).alias("tick"))
+    publish_topic(df, str(tmp_path / "topic"), order_by=["tick"], sent_after="tick")
+    rows = read_published(spark, str(tmp_path / "topic")).orderBy("timestamp").select(F.col("value").cast("string").cast("int") % 30).collect()
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows) and len(rows) == 90
+
+
 def test_landed_slices_cover_the_topic_once(spark, tmp_path):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     messages = common.topic(spark, folder)
