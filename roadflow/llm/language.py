@@ -82,9 +82,13 @@ def fit(texts: list[str], languages: list[str], clusters: int = 4, slack: float
     """Learn centroids; ``slack`` times the lowest training cosine of a language is its floor."""
     if not texts:
         return Centroids(np.ones(PLACES), np.zeros((0, PLACES)), [], np.zeros(0))
-    counts = np.concatenate([trigram_counts(texts[i : i + TOGETHER]).astype(np.int32) for i in range(0, len(texts), TOGETHER)])
-    model = Centroids(np.log((1 + len(texts)) / (1 + (counts > 0).sum(0))) + 1, np.zeros((0, PLACES)), [], np.zeros(0))
-    x, names = model.weigh(counts), np.array(languages)
+    # Trigrams are counted twice, so that only the finished vectors are held for all texts.
+    parts = [slice(i, i + TOGETHER) for i in range(0, len(texts), TOGETHER)]
+    holding = sum((trigram_counts(texts[part]) > 0).sum(0) for part in parts)
+    model = Centroids(np.log((1 + len(texts)) / (1 + holding)) + 1, np.zeros((0, PLACES)), [], np.zeros(0))
+    x, names = np.empty((len(texts), PLACES), np.float32), np.array(languages)
+    for part in parts:
+        x[part] = model.weigh(trigram_counts(texts[part]))
     vectors, floors = [], []
     for name in sorted(set(languages)):
         own = x[names == name]
