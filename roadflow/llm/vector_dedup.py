@@ -1,11 +1,16 @@
-"""Near-duplicate embeddings by cosine similarity, found in sorted projection passes.
-
-Each pass gives every vector a code of random hash bits, one for the side of each of
-64 random planes, and sorts the vectors of a label by it.  Similar vectors agree in
-most bits, so they often stand close together; every vector is compared with the next
-few in the order.  Confirmed pairs of all passes are united to components.  Inside a
-component every pair is then counted exactly, in blocks of bounded size that return
-one count per vector, so a group of thousands lists no pairs.
+"""Near-duplicate embeddings by cosine similarity, every link found exactly.
+
+Angles between vectors satisfy the triangle inequality.  Some vectors of each label
+serve as *centres*, and every vector is at home in the cell of its nearest centre.  Of
+two similar vectors, each lies nearly as close to the other's centre as to its own, so
+a vector is also a guest in each earlier cell whose centre is close enough.  Each
+vector at home is compared with all others at home and all guests, in blocks of bounded
+size.  A block returns a count and the smallest reachable id for each vector, so a
+group of thousands lists no pairs.
+
+Where vectors form groups, most cells are never brought together.  Where they point
+evenly in all directions, no exact rule parts them, and the comparisons of a label grow
+with the square of its size.
 """
 
 from __future__ import annotations
@@ -17,14 +22,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.components import block_pairs, smallest_reachable
+from roadflow.llm.components import smallest_reachable
 from roadflow.session import ensure_rdd_checkpoint_dir
 
 SIMILAR = 0.98
-#: Sorted orders, and following vectors that each vector is compared with.
-PASSES, NEIGHBOURS = 10, 24
-#: Vectors of a component that are compared as one block.
-BLOCK = 512
+#: One of so many vectors is a centre.
+CELL = 2048
+#: Vectors that are compared as one block, and that are placed at once.
+BLOCK, TOGETHER = 2048, 512
+#: How much farther than its own centre another one may be, as an angle, with room for rounding.
+REACH = 2 * np.arccos(SIMILAR) + 1e-6
 
 
 def units(column: pa.Array) -> np.ndarray:
@@ -33,55 +40,79 @@ def units(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def passes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every usable vector once per pass, with its code in that pass."""
-    planes: dict[int, np.ndarray] = {}
+def usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every vector that has a direction, as bytes; its label also tells its length."""
     for batch in batches:
         rows = [(i, g, np.array(v, np.float64)) for i, g, v in zip(*(c.to_pylist() for c in batch.columns), strict=True) if None not in v]
-        rows = [(i, g, v) for i, g, v in rows if len(v) and np.isfinite(v).all() and v.any()]
-        for size in {len(v) for _, _, v in rows}:
-            own = [r for r in rows if len(r[2]) == size]
-            if size not in planes:
-                planes[size] = np.random.Generator(np.random.PCG64(size)).standard_normal((size, 64 * PASSES))
-            x = np.array([v for _, _, v in own])
-            sides = np.packbits(x @ planes[size] > 0, axis=1).reshape(len(own), PASSES, 8)
-            ids, groups, data = [i for i, _, _ in own], [f"{g}:{size}" for _, g, _ in own], [v.tobytes() for v in x / np.abs(x).max(1, keepdims=True)]
-            for k in range(PASSES):
-                codes = [bytes(c) for c in sides[:, k]]
-                yield pa.RecordBatch.from_arrays([pa.array([k] * len(own), pa.int32()), pa.array(groups), pa.array(codes), pa.array(ids, pa.int64()), pa.array(data)], ["pass", "label", "code", "id", "vector"])
-
-
-def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similar pairs among sorted rows of ``pass``, ``label``, ``id`` and ``vector``."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        names = [f"{k}:{g}" for k, g in zip(table["pass"].to_pylist(), table["label"].to_pylist(), strict=True)]
-        ids, names, vectors = table["id"].to_numpy(), np.array(names), table["vector"].combine_chunks()
-        left, right = [], []
-        for name in dict.fromkeys(names):
-            at = np.flatnonzero(names == name)
-            x, own = units(vectors.take(pa.array(at))), ids[at]
-            for step in range(1, min(NEIGHBOURS + 1, len(at))):
-                near = np.flatnonzero(np.einsum("ij,ij->i", x[:-step], x[step:]) >= SIMILAR)
-                left.append(own[near])
-                right.append(own[near + step])
-        if left:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], ["a", "b"])
-        held = table.slice(max(0, table.num_rows - NEIGHBOURS))
-
-
-def block_counts(table: pa.Table) -> pa.Table:
-    """How many others of two blocks (or of one with itself) each vector is similar to."""
+        rows = [(i, f"{g}:{len(v)}", (v / np.abs(v).max()).tobytes()) for i, g, v in rows if len(v) and np.isfinite(v).all() and v.any()]
+        ids, labels, data = zip(*rows, strict=True) if rows else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(labels, pa.string()), pa.array(data, pa.binary())], ["id", "label", "vector"])
+
+
+def in_cells(vectors: DataFrame) -> DataFrame:
+    """A row for each cell that a vector is in, with ``home``: whether it is its own."""
+    chosen = vectors.where(F.pmod(F.xxhash64("id"), F.lit(CELL)) == 0).select("label", "vector").distinct().orderBy("label", "vector").toArrow()
+    names = np.array(chosen["label"].to_pylist())
+    centres = {name: units(chosen["vector"].combine_chunks().take(pa.array(np.flatnonzero(names == name)))) for name in dict.fromkeys(names.tolist())}
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels = np.array(batch["label"].to_pylist())
+            for name in dict.fromkeys(labels.tolist()):
+                at = np.flatnonzero(labels == name)
+                for start in range(0, len(at), TOGETHER):
+                    part = batch.take(pa.array(at[start : start + TOGETHER]))
+                    own, cells = np.zeros(part.num_rows, np.int32), [[0]] * part.num_rows
+                    if name in shared.value:
+                        angles = np.arccos(np.clip(units(part["vector"]) @ shared.value[name].T, -1, 1))
+                        own = angles.argmin(1).astype(np.int32)
+                        near = angles <= angles.min(1, keepdims=True) + REACH
+                        cells = [np.flatnonzero(n[: o + 1]) for n, o in zip(near, own, strict=True)]
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(own), pa.array(cells, pa.list_(pa.int32()))], [*part.schema.names, "own", "cells"])
+
+    placed = vectors.mapInArrow(place, "id long, label string, vector binary, own int, cells array<int>")
+    return placed.select("id", "label", "vector", "own", F.explode("cells").alias("cell")).withColumn("home", F.expr("own = cell")).drop("own")
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each cell into blocks and pair those at home with each other, themselves and the guests.
+
+    Returns a row for each pair (``low``, ``high``) that a vector's ``block`` takes part in.
+    """
+    count = lambda kind: F.ceil(F.count_if(kind) / BLOCK).cast("int")
+    sizes = members.groupBy("label", "cell").agg(count(F.col("home")).alias("homes"), count(~F.col("home")).alias("guests")).where("homes > 0")
+    placed = members.join(F.broadcast(sizes), ["label", "cell"])
+    block = F.when(F.col("home"), F.pmod(F.xxhash64("id"), "homes")).otherwise(F.col("homes") + F.pmod(F.xxhash64("id"), F.greatest("guests", F.lit(1))))
+    others = F.sequence(F.lit(0), F.col("homes") - 1 + F.when(F.col("home"), F.col("guests")).otherwise(0))
+    paired = placed.select("label", "cell", "id", "vector", block.cast("int").alias("block"), F.explode(others).alias("other"))
+    return paired.select("label", "cell", "id", "vector", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+
+def smallest_linked(near: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The smallest id that each row of a symmetric matrix of links reaches."""
+    roots, left = ids.copy(), np.ones(len(ids), bool)
+    for start in np.argsort(ids):
+        at = np.array([start] if left[start] else [], np.int64)
+        while len(at):
+            left[at], roots[at] = False, ids[start]
+            at = np.flatnonzero(near[at].any(0) & left)
+    return roots
+
+
+def links_between(table: pa.Table) -> pa.Table:
+    """Links between two blocks, or in one: their number and the smallest id reached, for each vector that has any."""
     ids, blocks, x = table["id"].to_numpy(), table["block"].to_numpy(), units(table["vector"].combine_chunks())
-    first = blocks == blocks.min()
-    if first.all():
-        near = x @ x.T >= SIMILAR
+    low, high = (np.flatnonzero(blocks == table[side][0].as_py()) for side in ("low", "high"))
+    near = x[low] @ x[high].T >= SIMILAR
+    if table["low"][0] == table["high"][0]:
         np.fill_diagonal(near, False)
-        return pa.table({"id": ids, "links": near.sum(1).astype(np.int64)})
-    near = x[first] @ x[~first].T >= SIMILAR
-    return pa.table({"id": np.concatenate([ids[first], ids[~first]]), "links": np.concatenate([near.sum(1), near.sum(0)]).astype(np.int64)})
+    rows, columns = near.any(1), near.any(0)
+    linked = np.union1d(low[rows], high[columns])
+    both = np.zeros((len(linked), len(linked)), bool)
+    both[np.ix_(np.searchsorted(linked, low[rows]), np.searchsorted(linked, high[columns]))] = near[rows][:, columns]
+    both |= both.T
+    return pa.table({"id": ids[linked], "links": both.sum(1).astype(np.int64), "root": smallest_linked(both, ids[linked])})
 
 
 def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
@@ -91,21 +122,15 @@ def similar_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     least 0.98 and the same label), ``component_id`` (the smallest id reachable over
     links) and ``kept`` (whether that is its own).  Vectors that are null, empty or zero,
     or hold nulls or non-finite numbers, and vectors without a label or id have no links.
-    Of rows that share an id, the one with the lowest vector counts for all.  A link
-    between components that no pass brought together is missed; pairs split by the
-    border of a task in one pass meet in another.
+    Of rows that share an id, the one with the lowest vector counts for all.
     """
     ensure_rdd_checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("vector"))
-    usable = rows.where("id is not null and label is not null and vector is not null").groupBy("id").agg(F.min(F.struct("vector", "label")).alias("v"))
-    coded = usable.select("id", "v.label", "v.vector").mapInArrow(passes, "pass int, label string, code binary, id long, vector binary")
-    ordered = coded.repartitionByRange("pass", "label", "code", "id").sortWithinPartitions("pass", "label", "code", "id")
-    roots = smallest_reachable(ordered.select("pass", "label", "id", "vector").mapInArrow(neighbours, "a long, b long"))
-    members = roots.union(roots.select("root", "root").distinct())
-    paired = block_pairs(members, "root", BLOCK)
-    data = coded.where("pass = 0").select("id", "vector")
-    counted = paired.join(data, paired["node"] == data["id"]).select("root", "low", "high", "block", "id", "vector")
-    links = counted.groupBy("root", "low", "high").applyInArrow(block_counts, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    told = rows.where("id is not null and label is not null and vector is not null").groupBy("id").agg(F.min(F.struct("vector", "label")).alias("v"))
+    data = told.select("id", "v.label", "v.vector").mapInArrow(usable, "id long, label string, vector binary").checkpoint()
+    found = in_blocks(in_cells(data)).groupBy("label", "cell", "low", "high").applyInArrow(links_between, "id long, links long, root long").checkpoint()
+    roots = smallest_reachable(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
     found = rows.select("id").join(links, "id", "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
     component = F.coalesce("root", "id")
     return found.select(F.col("id").alias(id_col), F.coalesce("links", F.lit(0).cast("long")).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

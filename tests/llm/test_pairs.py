@@ -79,6 +79,22 @@ def test_vectors_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(2000, 2006))
 
 
+def test_dense_vectors_equal_brute_force(spark):
+    """A crowd in which most vectors are close but few are linked, among lone pairs."""
+    rng = np.random.default_rng(6)
+    crowd = np.eye(64)[0] + 0.0238 * rng.standard_normal((5000, 64))
+    lone = rng.standard_normal((500, 64))
+    x = rng.permutation(np.concatenate([crowd, lone, lone + 0.05 * rng.standard_normal((500, 64))]))
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(x)]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x @ x.T >= 0.98
+    np.fill_diagonal(near, False)
+    root = roots_of(len(x), np.argwhere(np.triu(near)).tolist())
+    found = {r.vec_id: r for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [found[i].n_links for i in range(len(x))] == near.sum(1).tolist()
+    assert [found[i].component_id for i in range(len(x))] == root
+
+
 def test_passages_equal_brute_force(spark):
     rng = random.Random(5)
     word = lambda: rng.choice(["The", "of", "é", "É", "in", "a1"]) + rng.choice("xyz")
