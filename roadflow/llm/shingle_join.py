@@ -40,9 +40,9 @@ SHINGLE = 5
 SIMILAR = 75
 #: Lowest hashes by which similar classes meet, and how many they must share.
 SKETCH, SHARED = 8, 2
-#: A token in more than one of so many texts comes late in the token order.  There are
-#: at most so many times the mean set size of these tokens, whatever the corpus.
-COMMON_SHARE = 4096
+#: So many tokens at most, the most frequent ones, come late in the token order, whatever
+#: the corpus.  Every worker holds them.  Which ones they are doesn't change results.
+COMMON = 1_000_000
 #: Texts whose tokens are counted together, matrix entries that leave a task together, and
 #: about how many arrive together.
 COUNTED, ENTRIES, PART = 4000, 500_000, 250_000
@@ -108,30 +108,46 @@ def shingles(text: str | None) -> np.ndarray:
     return found[np.concatenate([[True], found[1:] != found[:-1]])]
 
 
-def often(tokens: list[np.ndarray], texts: int) -> np.ndarray:
-    """Tokens that more than one in ``COMMON_SHARE`` of these texts hold, and at least two."""
+def repeated(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens that at least two of these texts hold, and how many do."""
     found, counts = np.unique(np.concatenate(tokens), return_counts=True)
-    return found[counts >= max(2, texts / COMMON_SHARE)]
+    return found[counts > 1].view(np.int64), counts[counts > 1]
+
+
+def most_common(told: DataFrame) -> np.ndarray:
+    """The most frequent repeated tokens of all texts, sorted, at most ``COMMON``."""
+    counted = told.where("n < 0").select(F.explode(F.arrays_zip("repeated", "counts")).alias("r")).groupBy(F.col("r.repeated").alias("token")).agg(F.sum("r.counts").alias("texts"))
+    # How many tokens have a count of each size, so that the least count can be told without sorting them.
+    counted = counted.withColumn("level", F.floor(4 * F.log2("texts")).cast("int")).checkpoint()
+    levels, held, least = sorted(counted.groupBy("level").count().collect(), reverse=True), 0, None
+    for level, tokens in levels:
+        held += tokens
+        if held > COMMON:
+            break
+        least = level
+    if least is None:
+        return np.zeros(0, np.uint64)
+    return np.sort(counted.where(F.col("level") >= least).select("token").toArrow()["token"].to_numpy().astype(np.int64).view(np.uint64))
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, key and lowest hashes of every text's set, and now and then the common tokens so far."""
+    """Size, key and lowest hashes of every text's set, and now and then the repeated tokens so far."""
     tokens: list[np.ndarray] = []
 
-    def rows(ids, sizes, keys, sketches, common):
-        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip((ids, sizes, keys, sketches, common), kinds, strict=True)], ["id", "n", "key", "sketch", "common"])
+    def rows(ids, sizes, keys, sketches, again, counts):
+        kinds = (pa.int64(), pa.int64(), pa.binary(), *[pa.list_(pa.int64())] * 3)
+        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip((ids, sizes, keys, sketches, again, counts), kinds, strict=True)], ["id", "n", "key", "sketch", "repeated", "counts"])
 
     for batch in batches:
         sets = [shingles(t.as_py()) for t in batch.column(1)]
         sketches = [mixed(s * _SKETCH[:, None]).min(1).view(np.int64).tolist() if len(s) else [] for s in sets]
-        yield rows(batch.column(0).to_pylist(), list(map(len, sets)), [blake2b(s.tobytes(), digest_size=16).digest() for s in sets], sketches, [None] * len(sets))
+        yield rows(batch.column(0).to_pylist(), list(map(len, sets)), [blake2b(s.tobytes(), digest_size=16).digest() for s in sets], sketches, [None] * len(sets), [None] * len(sets))
         tokens += sets
         if len(tokens) >= COUNTED:
-            yield rows([None], [-1], [None], [None], [often(tokens, len(tokens)).view(np.int64)])
+            yield rows([None], [-1], [None], [None], *([x] for x in repeated(tokens)))
             tokens = []
     if tokens:
-        yield rows([None], [-1], [None], [None], [often(tokens, len(tokens)).view(np.int64)])
+        yield rows([None], [-1], [None], [None], *([x] for x in repeated(tokens)))
 
 
 #: Columns of the token-group matrix as it travels: one entry each per token and group.
@@ -306,11 +322,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spark = docs.sparkSession
     ensure_rdd_checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    told = texts.mapInArrow(describe, "id long, n long, key binary, sketch array<long>, common array<long>").checkpoint()
+    told = texts.mapInArrow(describe, "id long, n long, key binary, sketch array<long>, repeated array<long>, counts array<long>").checkpoint()
     sets = told.where("n >= 0").select("id", "n", "key", "sketch")
     totals = sets.agg(F.count("*"), F.sum("n")).first()
-    common = told.where("n < 0").select(F.explode("common").alias("token")).distinct().toArrow()["token"].to_numpy()
-    common = np.sort(common.astype(np.int64).view(np.uint64))
     classes = sets.where("n > 0 and id is not null").groupBy("key").agg(F.min("id").alias("node"), F.first("sketch").alias("sketch")).checkpoint()
     # Groups: the smallest class with the same lowest hashes is the centre.
     hashes = classes.select("node", F.posexplode("sketch").alias("k", "low"))
@@ -327,7 +341,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     members = texts.where("id is not null").join(sized(listed, listed.count()), "id", "left").where("listed is null or group is not null")
     members = members.select("text", F.coalesce("group", "id").alias("group"), F.coalesce("root", "id").alias("root"))
     parts = max(8, int((totals[1] or 0) * (100 - SIMILAR + OVERLAP) / 100 / PART) + 1)
-    matrix = candidate_groups(members, common, parts).checkpoint()
+    matrix = candidate_groups(members, most_common(told), parts).checkpoint()
     overlaps = matrix.where("need is not null").groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.min("need").alias("need"))
     met = compared(texts, overlaps.where("overlap >= need").select("a", "b")).checkpoint()
     linked = near.select("a", "b").union(met.where(f"100 * both >= {SIMILAR} * either").select("a", "b"))

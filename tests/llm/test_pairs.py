@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from roadflow.llm import shingle_join
 from roadflow.llm.decontaminate import find_contamination
 from roadflow.llm.shingle_join import similar_texts
 from roadflow.llm.vector_dedup import similar_vectors
@@ -59,6 +60,18 @@ def test_components_equal_brute_force(spark):
     assert len(rows) == len(texts)
 
 
+def test_common_tokens_are_bounded(spark, monkeypatch):
+    """Workers get the most frequent tokens only, however many are repeated, with the same result."""
+    texts = made_up_texts()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    expected = set(map(tuple, similar_texts(docs).collect()))
+    given, inner = [], shingle_join.candidate_groups
+    monkeypatch.setattr(shingle_join, "candidate_groups", lambda members, common, parts: given.append(common) or inner(members, common, parts))
+    monkeypatch.setattr(shingle_join, "COMMON", 100, raising=False)
+    assert set(map(tuple, similar_texts(docs).collect())) == expected
+    assert 0 < len(given[0]) <= 100
+
+
 def test_no_texts(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert similar_texts(none).count() == 0
