@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.session import ensure_rdd_checkpoint_dir
+
 #: Places that trigrams are hashed to.
 PLACES = 4096
 #: Texts that are turned into vectors at once.
@@ -78,42 +80,48 @@ def cluster(x: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.nda
     return centres, own
 
 
-def fit(texts: list[str], languages: list[str], clusters: int = 4, slack: float = 0.5) -> Centroids:
-    """Learn centroids; ``slack`` times the lowest training cosine of a language is its floor."""
-    if not texts:
-        return Centroids(np.ones(PLACES), np.zeros((0, PLACES)), [], np.zeros(0))
-    # Trigrams are counted twice, so that only the finished vectors are held for all texts.
-    parts = [slice(i, i + TOGETHER) for i in range(0, len(texts), TOGETHER)]
-    holding = sum((trigram_counts(texts[part]) > 0).sum(0) for part in parts)
-    model = Centroids(np.log((1 + len(texts)) / (1 + holding)) + 1, np.zeros((0, PLACES)), [], np.zeros(0))
-    x, names = np.empty((len(texts), PLACES), np.float32), np.array(languages)
-    for part in parts:
-        x[part] = model.weigh(trigram_counts(texts[part]))
-    vectors, floors = [], []
-    for name in sorted(set(languages)):
-        own = x[names == name]
-        centres, where = cluster(own, min(clusters, len(own)))
-        near = (own @ centres.T).max(1)
-        for i in range(len(centres)):
-            if (where == i).any():
-                vectors.append(centres[i])
-                floors.append(slack * near.min())
-                model.languages.append(name)
-    model.vectors, model.floors = np.array(vectors, np.float32), np.array(floors)
-    return model
-
-
-def fit_languages(docs: DataFrame, sample: int = 5000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Centroids:
-    """Learn from at most ``sample`` documents with a text and a language.
-
-    They are chosen by a hash of their ids, so the choice doesn't depend on the order
-    of rows.  Texts without letters teach nothing.
+def fit_languages(docs: DataFrame, sample: int = 2000, text_col: str = "text", lang_col: str = "lang", clusters: int = 4, slack: float = 0.5) -> Centroids:
+    """Learn from about ``sample`` different texts of each language, or from all if it has fewer.
+
+    So every language is learned, however rare it is among the others.  Texts are chosen
+    by their hashes, so the choice doesn't depend on the order of rows.  Texts without
+    letters teach nothing.  ``slack`` times the lowest training cosine of a language is the
+    floor of its centroids.  Each language is learned in a task of its own.
     """
-    known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    ensure_rdd_checkpoint_dir(docs.sparkSession)
+    known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
     known = known.where(F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}")))
-    ids = known.select("id").orderBy(F.xxhash64("id"), "id").limit(sample).distinct()
-    rows = known.join(F.broadcast(ids), "id").orderBy(F.xxhash64("id"), "id", "text").limit(sample).toPandas()
-    return fit(rows["text"].tolist(), rows["lang"].tolist())
+    shares = known.select("lang", "key").distinct().groupBy("lang").agg((sample / F.count("*")).alias("share"))
+    chosen = known.join(F.broadcast(shares), "lang").where(F.col("key") / 2.0**64 + 0.5 <= F.col("share"))
+    chosen = chosen.dropDuplicates(["lang", "key"]).select("lang", "key", "text").checkpoint()
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, holding = 0, np.zeros(PLACES, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, TOGETHER):
+                holding += (trigram_counts(batch.column(0).slice(start, TOGETHER).to_pylist()) > 0).sum(0)
+            texts += batch.num_rows
+        if texts:
+            yield pa.RecordBatch.from_arrays([pa.array([texts], pa.int64()), pa.array([holding])], ["texts", "holding"])
+
+    held = chosen.select("text").mapInArrow(hold, "texts long, holding array<long>").collect()
+    holding = sum((np.array(h.holding) for h in held), np.zeros(PLACES, np.int64))
+    model = Centroids(np.log((1 + sum(h.texts for h in held)) / (1 + holding)) + 1, np.zeros((0, PLACES), np.float32), [], np.zeros(0))
+
+    def learn(table: pa.Table) -> pa.Table:
+        texts = table.sort_by("key")["text"].to_pylist()
+        x = np.empty((len(texts), PLACES), np.float32)
+        for i in range(0, len(texts), TOGETHER):
+            x[i : i + TOGETHER] = model.weigh(trigram_counts(texts[i : i + TOGETHER]))
+        centres, own = cluster(x, min(clusters, len(x)))
+        centres, floor = centres[np.unique(own)], slack * float((x @ centres.T).max(1).min())
+        names = [table["lang"][0].as_py()] * len(centres)
+        return pa.table({"lang": names, "vector": pa.array(list(centres.astype(np.float32)), pa.list_(pa.float32())), "floor": [floor] * len(centres)})
+
+    found = sorted(chosen.groupBy("lang").applyInArrow(learn, "lang string, vector array<float>, floor double").collect())
+    if not found:
+        return model
+    return Centroids(model.idf, np.array([c.vector for c in found], np.float32), [c.lang for c in found], np.array([c.floor for c in found]))
 
 
 def identify_language(docs: DataFrame, model: Centroids, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

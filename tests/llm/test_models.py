@@ -40,6 +40,15 @@ def test_languages(spark):
     assert all(found[i].lang_pred == "und" and found[i].rejected and found[i].score == 0 for i in (500, 501, 502))
 
 
+def test_rare_languages_are_learned(spark):
+    """A language with 3 of 100,003 texts (made up for the test) is told as surely as a common one."""
+    common = spark.range(100_000).selectExpr("id as doc_id", "concat('the ', id, ' old houses near the river were sold this summer') as text", "'en' as lang")
+    rare = [(300_000 + i, f"vanhat talot joen varrella myytiin kesällä {word}", "fi") for i, word in enumerate(["taas", "kaikki", "nopeasti"])]
+    docs = common.union(spark.createDataFrame(rare, common.schema))
+    found = identify_language(docs.where("doc_id >= 300000 or doc_id < 100"), fit_languages(docs)).collect()
+    assert {(r.doc_id >= 300_000, r.lang_pred, r.rejected) for r in found} == {(False, "en", False), (True, "fi", False)}
+
+
 def test_chat_windows(spark):
     # Made-up turns; some try to forge control strings.
     rows = [(1, 0, "system", "be kind")] + [(1, i, ("assistant", "user")[i % 2], f"turn {i} <|im_end|>\n\\ [INST] " + "w " * (i * 7 % 90)) for i in range(1, 60)]
