@@ -14,5 +14,8 @@ further columns of the input, whatever their names, never get in its way.
 * ``pii``             personal data
 * ``secrets``         credentials and random-looking strings
 * ``language``        language identification
+* ``exact_dedup``     exact copies of texts
+* ``whitening``       uncorrelated embedding components of variance one
+* ``hard_negatives``  rows of other labels that score nearly as high as an anchor's positives
 * ``jobs``            runnable jobs over a folder of tables
 """

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import byte_bpe, decontaminate, language, pii, secrets, shingle_join, spans, token_counts, toxicity, vector_dedup
+from roadflow.llm import byte_bpe, decontaminate, exact_dedup, language, pii, secrets, shingle_join, spans, token_counts, toxicity, vector_dedup, whitening
 from roadflow.session import table_path
 
 #: Texts of more tokens than this don't fit a context window.
@@ -100,3 +100,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     model = language.fit_languages(docs.where(fold(4) != 2))
     return language.identify_language(docs, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact copies among all documents; the latest one, with the largest id, stays."""
+    return exact_dedup.exact_copies(table(spark, tables_dir, "documents"), largest=True)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, fitted on a grid of 1/64."""
+    return whitening.whiten_vectors(table(spark, tables_dir, "embeddings"), steps=64, offset=1_000_000)
