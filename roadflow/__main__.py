@@ -24,7 +24,7 @@ from roadflow.sources.topic import kafka_options
 from roadflow.streaming.pipeline import run_ingest
 
 _MODULES = (replay, reports, mobility, models, ingest)
-_HELPERS = {"work_dir", "published_events", "replay_in_slices", "last_versions", "state_partitions"}
+_HELPERS = {"work_dir", "published_events", "over_topic", "last_versions", "state_partitions", "topic_stream"}
 
 
 def jobs() -> dict[str, object]:

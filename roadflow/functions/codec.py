@@ -2,7 +2,7 @@
 
 Decoding follows one fixed schema: five text fields and three 32-bit floats.
 Missing fields are null and extra fields are ignored; a non-string scalar in a
-text field keeps its JSON text; a string, boolean, object or array in a float
+text field keeps its JSON text, as written; a string, boolean, object or array in a float
 field is null (a bare ``NaN`` token is NaN).  Payloads that are empty, null,
 not valid UTF-8 or not a JSON object give all fields null.
 """
@@ -21,6 +21,8 @@ _DECODE_SCHEMA = T.StructType([T.StructField("v", EVENT_SCHEMA), T.StructField(_
 _DECODE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 # One object without inner braces, as nearly all payloads are.
 _FLAT_OBJECT = r"\A\s*\{[^{}]*+\}\s*\z"
+# A number in a text field.  Quotes inside JSON strings are escaped, so this never matches there.
+_NUMBER_AS_TEXT = r'("(?:' + "|".join(EVENT_TEXT_FIELDS) + r')"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
 
 
 def payload_text(value: Column) -> Column:
@@ -77,7 +79,9 @@ def decode_event_columns(value: Column, with_corrupt: bool = False) -> dict[str,
     utf8 = F.is_valid_utf8(text)
     alone = text.rlike(_FLAT_OBJECT) | parse_one_json(blank_special_numbers(text)).isNotNull()
     # One parse per payload, shared by every field through common subexpression elimination.
-    record = F.from_json(F.when(utf8 & alone, F.concat(F.lit('{"v":'), text, F.lit("}"))), _DECODE_SCHEMA, _DECODE_OPTIONS)
+    # Numbers in text fields are put in quotes first, or the parser would write 12.50 as 12.5.
+    quoted_numbers = F.regexp_replace(text, _NUMBER_AS_TEXT, '$1"$2"')
+    record = F.from_json(F.when(utf8 & alone, F.concat(F.lit('{"v":'), quoted_numbers, F.lit("}"))), _DECODE_SCHEMA, _DECODE_OPTIONS)
     parsed = record["v"]
     out: dict[str, Column] = {f: parsed[f] for f in EVENT_TEXT_FIELDS}
     quoted_special = []

@@ -39,6 +39,14 @@ def decode_events(messages: DataFrame, keep=("partition", "offset")) -> DataFram
     return flatten_payload(messages, keep).withColumn("event_time", parse_event_time(F.col("time")))
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, out of a one-row generator.
+
+    A filter on costly columns, such as decoded ones, can't move below it and repeat the work.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def encode_json(events: DataFrame, keep=("_id",)) -> DataFrame:
     """Each event's eight fields as one JSON object text in ``payload``."""
     return events.select(*keep, encode_event_json().alias("payload"))

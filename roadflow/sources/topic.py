@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadflow.schemas import DEFAULT_TOPIC, TOPIC_SCHEMA
-from roadflow.session import path_has_data
+from roadflow.session import hadoop_path, path_has_data
 
 
 def kafka_options(bootstrap_servers: str, topic: str = DEFAULT_TOPIC, **extra: str) -> dict[str, str]:
@@ -41,23 +42,20 @@ def land_topic(
     """
     if slices < 1:
         raise ValueError("slices must be positive")
-    bounds = messages.groupBy("partition").agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
-    )
-    cut = (
-        messages.join(bounds, "partition")
-        .withColumn(
-            "_slice",
-            F.floor((F.col("offset") - F.col("_lo")) * slices / (F.col("_hi") - F.col("_lo") + 1)).cast(
-                "int"
-            ),
-        )
-        .drop("_lo", "_hi")
-    )
+    bounds = messages.groupBy("partition").agg(F.min("offset"), F.max("offset")).collect()
+
+    def part_of(k: int) -> Column:
+        """Records of slice ``k``, by literal offsets, so that the scan skips the rest of the log."""
+        part = F.lit(False)
+        for partition, low, high in bounds:
+            first, end = (low + -(-(high - low + 1) * i // slices) for i in (k, k + 1))
+            part = part | ((F.col("partition") == partition) & F.col("offset").between(first, end - 1))
+        return part
+
     last = slices - 1 if last_slice is None else last_slice
     written = []
     for k in range(first_slice, last + 1):
-        part = cut.where(F.col("_slice") == k).drop("_slice")
+        part = messages.where(part_of(k))
         if files_per_slice:
             part = part.repartition(files_per_slice)
         target = f"{path}/slice={k:05d}"
@@ -66,6 +64,17 @@ def land_topic(
     return written
 
 
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Stream a table where it lies: a folder that files are added to, or a single file."""
+    fs, found = hadoop_path(spark, path)
+    if fs.exists(found) and fs.getFileStatus(found).isFile():
+        # A file source takes folders and patterns only; this pattern matches just the file.
+        path = f"{path[: path.rindex('/')]}/{{{path[path.rindex('/') + 1 :]}}}"
+    return spark.readStream.schema(schema).format(fmt).options(**(options or {})).load(path).select(*schema.fieldNames())
+
+
 def stream_topic(
     spark: SparkSession,
     source: str | None,
@@ -78,8 +87,8 @@ def stream_topic(
 
     For Kafka, ``source`` is ignored in favour of ``options`` (see
     ``kafka_options``) and ``starting_offsets`` applies.  For a landed Parquet
-    topic, ``source`` is the landing folder; its files are read in arrival
-    order, ``max_files_per_trigger`` at a time.
+    topic, ``source`` is its folder or file; files are read where they lie, in
+    arrival order, ``max_files_per_trigger`` at a time.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", starting_offsets)
@@ -87,12 +96,8 @@ def stream_topic(
             if k != "topic":
                 reader = reader.option(k, v)
         return reader.load()
-    reader = spark.readStream.schema(TOPIC_SCHEMA).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    for k, v in (options or {}).items():
-        reader = reader.option(k, v)
-    return reader.load(source).select(*TOPIC_SCHEMA.fieldNames())
+    limits = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    return stream_files(spark, source, TOPIC_SCHEMA, fmt, {**limits, **(options or {})})
 
 
 def publish_topic(

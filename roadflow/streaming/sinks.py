@@ -2,7 +2,7 @@
 
 ``foreachBatch`` is at-least-once: after a failure Spark runs the last batch
 again under the same id.  Every writer here replaces exactly what that batch
-id wrote before (a folder per batch id, or a state version per batch id), so a
+id wrote before (a folder or a table version per batch id), so a
 replayed batch changes nothing.
 """
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadflow.functions.timefmt import parse_event_time
-from roadflow.session import hadoop_path, path_has_data
+from roadflow.session import path_has_data
+from roadflow.streaming.keyed import KeyedTable
 
 
 def require_own_store(spark: SparkSession, store: str, checkpoint: str) -> None:
@@ -28,16 +29,6 @@ def require_own_store(spark: SparkSession, store: str, checkpoint: str) -> None:
         raise RuntimeError(f"{store} holds data but {checkpoint} has no checkpoint")
 
 
-def _finished_versions(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the ``version=`` folders whose write has ended, in order."""
-    fs, p = hadoop_path(spark, root)
-    if not fs.exists(p):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
-    numbers = [name.removeprefix("version=") for name in names if name.startswith("version=")]
-    return sorted(int(n) for n in numbers if n.isdigit() and fs.exists(hadoop_path(spark, f"{root}/version={n}/_SUCCESS")[1]))
-
-
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Start streaming queries with ``partitions`` shuffle (and state) partitions.
@@ -211,31 +202,11 @@ def console_stats(
     return foreach_batch(stats, print_batch, checkpoint, "update", trigger, None, partitions)
 
 
-class LinkStateMerger:
-    """Upserts each micro-batch's link rows into a current-state table.
-
-    The table is kept as versions ``root/version=<batch id>``; batch ``b``
-    builds its version from the latest version below ``b``, replacing the rows
-    of the links it carries.  Re-running batch ``b`` rebuilds the same version
-    from the same input, so a replay leaves the table unchanged.  Only versions whose
-    write has ended count, which Spark marks by a ``_SUCCESS`` file.
-    """
+class LinkStateMerger(KeyedTable):
+    """Upserts each micro-batch's link rows into a current-state table, the latest batch winning."""
 
     def __init__(self, root: str, key: str = "link"):
-        self.root = root.rstrip("/")
-        self.key = key
-
-    def __call__(self, df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        earlier = [v for v in _finished_versions(spark, self.root) if v < batch_id]
-        updates = df.select(*df.columns)
-        if earlier:
-            prev = spark.read.parquet(f"{self.root}/version={earlier[-1]}")
-            kept = prev.join(updates, prev[self.key].eqNullSafe(updates[self.key]), "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(f"{self.root}/version={batch_id}")
+        super().__init__(root, [key])
 
 
 def merge_link_state(
@@ -254,11 +225,11 @@ def merge_link_state(
 
 
 def read_link_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The latest finished version of a state table written by ``LinkStateMerger``."""
-    versions = _finished_versions(spark, state_path)
-    if not versions:
+    """The current rows of a state table written by ``LinkStateMerger``."""
+    state = LinkStateMerger(state_path).read(spark)
+    if state is None:
         raise FileNotFoundError(f"no finished state version under {state_path}")
-    return spark.read.parquet(f"{state_path}/version={versions[-1]}")
+    return state
 
 
 def read_batches(spark: SparkSession, store: str) -> DataFrame:

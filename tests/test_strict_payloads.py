@@ -80,3 +80,17 @@ def test_time_range_on_the_command_line(spark, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "none")).count() == 0
     with pytest.raises(SystemExit):
         main(["run", "link_count", folder, *bounds])
+
+
+def test_numbers_in_text_fields_stay_as_written(spark):
+    from roadflow.operators.events import decode_json
+
+    written = ["12.50", "1e3", "-0", "0.1234567890123456789012345", "7", "-1.5E-7"]
+    payloads = [f'{{"name": {n}, "link":{n} ,"speed":{n}, "time":"a \\"name\\": 1.50, b"}}' for n in written]
+    payloads += ['{"name": 01.5}', '{"name": 1.}', '{"name": [1.50]}']
+    rows = spark.createDataFrame([(k, bytearray(p.encode())) for k, p in enumerate(payloads)], "offset int, value binary")
+    found = decode_json(rows, keep=("offset",)).orderBy("offset").collect()
+    assert [(r.name, r.link) for r in found[: len(written)]] == [(n, n) for n in written]
+    assert {r.time for r in found[: len(written)]} == {'a "name": 1.50, b'}
+    assert [r.speed for r in found[:2]] == [12.5, 1000.0]
+    assert [r.corrupt for r in found] == [False] * len(written) + [True, True, False]
