@@ -5,6 +5,8 @@
     python -m roadflow run range_report /data/telemetry --start "01/06/2024 00:00:00" --end "02/06/2024 00:00:00"
     python -m roadflow run link_stats /data/telemetry --output /data/reports/link_stats
     python -m roadflow ingest /data/stores /data/progress --broker broker:9092 --topic positions
+    python -m roadflow ask /data/stores --start "01/06/2024 00:00:00" --end "02/06/2024 00:00:00"
+    python -m roadflow publish /data/telemetry --broker broker:9092 --topic positions
 
 A job's result is shown on the console or written as Parquet to a new folder.
 The ingest runs until it is stopped, or with ``--available-now`` until it has caught up.
@@ -18,13 +20,16 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from roadflow.operators.ranges import range_report
 from roadflow.plans import ingest, mobility, models, replay, reports
 from roadflow.schemas import DEFAULT_TOPIC
-from roadflow.sources.topic import kafka_options
-from roadflow.streaming.pipeline import run_ingest
+from roadflow.sources.tables import scan_collection
+from roadflow.sources.topic import kafka_options, stream_topic
+from roadflow.streaming.consistent import is_consistent_store, open_output, start_consistent_ingest
+from roadflow.streaming.pipeline import await_all, decoded_stream, run_ingest
 
 _MODULES = (replay, reports, mobility, models, ingest)
-_HELPERS = {"work_dir", "published_events", "over_topic", "last_versions", "state_partitions", "topic_stream"}
+_HELPERS = {"work_dir", "published_events", "over_topic", "last_versions", "state_partitions", "publish_ticks"}
 
 
 def jobs() -> dict[str, object]:
@@ -42,6 +47,12 @@ def jobs() -> dict[str, object]:
 
 def run_ingest_command(args: argparse.Namespace) -> None:
     spark = SparkSession.builder.appName("roadflow-ingest").getOrCreate()
+    if args.one_pass:
+        source = ("kafka", "earliest", None, kafka_options(args.broker, args.topic)) if args.broker else ("parquet", "earliest", ingest.FILES_PER_BATCH)
+        events = decoded_stream(stream_topic(spark, args.landing, *source))
+        trigger = ingest.AVAILABLE_NOW if args.available_now else None
+        await_all([start_consistent_ingest(events, args.store, args.checkpoint, trigger)], bounded=args.available_now)
+        return
     run_ingest(
         spark,
         args.landing,
@@ -55,6 +66,20 @@ def run_ingest_command(args: argparse.Namespace) -> None:
     )
 
 
+def ask_command(args: argparse.Namespace) -> None:
+    """Answer the range questions from stores that an ingest wrote, of either kind."""
+    spark = SparkSession.builder.appName("roadflow-ask").getOrCreate()
+    opened = open_output if is_consistent_store(spark, args.store) else scan_collection
+    range_report(opened(spark, args.store, "changelog"), opened(spark, args.store, "raw"), args.start, args.end).show(truncate=False)
+
+
+def publish_command(args: argparse.Namespace) -> None:
+    """Replay recorded trajectories as position messages, in the order of their ticks."""
+    spark = SparkSession.builder.appName("roadflow-publish").getOrCreate()
+    options = kafka_options(args.broker, args.topic) if args.broker else None
+    replay.publish_ticks(spark, args.tables_dir, args.landing, "kafka" if args.broker else "parquet", args.topic, options=options)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m roadflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -76,9 +101,21 @@ def main(argv: list[str] | None = None) -> int:
     fill.add_argument("--topic", default=DEFAULT_TOPIC, help="topic on the broker")
     fill.add_argument("--available-now", action="store_true", help="stop once all records are read")
     fill.add_argument("--console", action="store_true", help="also print updated statistics")
+    fill.add_argument("--one-pass", action="store_true", help="decode each record once, for stores that always agree")
+    ask = sub.add_parser("ask", help="answer the range questions from ingested stores")
+    ask.add_argument("store", help="folder of both stores")
+    ask.add_argument("--start", required=True, help="first moment, dd/MM/yyyy HH:mm:ss")
+    ask.add_argument("--end", required=True, help="last moment")
+    send = sub.add_parser("publish", help="replay recorded trajectories as a topic")
+    send.add_argument("tables_dir")
+    target = send.add_mutually_exclusive_group(required=True)
+    target.add_argument("--broker", help="Kafka bootstrap servers")
+    target.add_argument("--landing", help="folder of a topic kept as Parquet")
+    send.add_argument("--topic", default=DEFAULT_TOPIC, help="topic on the broker")
     args = parser.parse_args(argv)
-    if args.command == "ingest":
-        run_ingest_command(args)
+    commands = {"ingest": run_ingest_command, "ask": ask_command, "publish": publish_command}
+    if args.command in commands:
+        commands[args.command](args)
         return 0
 
     available = jobs()

@@ -17,13 +17,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.timefmt import parse_event_time
+from roadflow.operators.clean import write_clean_positions
+from roadflow.operators.ranges import range_report
 from roadflow.operators.stats import CHRONOLOGICAL, LEXICAL
 from roadflow.plans import common
-from roadflow.schemas import EVENT_FIELDS, TOPIC_SCHEMA
+from roadflow.schemas import CHANGELOG_STORE_SCHEMA, EVENT_FIELDS, RAW_STORE_SCHEMA, TOPIC_SCHEMA
 from roadflow.session import table_path
-from roadflow.sources.topic import land_topic, stream_topic
-from roadflow.operators.ranges import range_report
-from roadflow.streaming import live, sinks
+from roadflow.sources.topic import land_topic, stream_files, stream_topic
+from roadflow.streaming import extremes, live, sinks
 from roadflow.streaming.consistent import CHANGELOG, RAW, ConsistentWriter, open_output
 from roadflow.streaming.pipeline import await_all, decoded_stream, run_ingest
 from roadflow.streaming.running import running_link_stats
@@ -264,3 +266,39 @@ def answer_from_ingested_stores(
         since, until = bounds
         writer(decoded_stream(messages.where((F.col("timestamp") >= since) & (F.col("timestamp") < until))), k)
     return range_report(open_output(spark, root, CHANGELOG), open_output(spark, root, RAW), start, end)
+
+
+def _track_hourly_extremes(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    queries = []
+    for name, schema, candidates in (
+        ("link_stats_log", CHANGELOG_STORE_SCHEMA, extremes.changelog_candidates),
+        ("raw_positions", RAW_STORE_SCHEMA, extremes.event_candidates),
+    ):
+        stored = stream_files(spark, table_path(tables_dir, name), schema, options={"maxFilesPerTrigger": str(FILES_PER_BATCH)})
+        timed = stored.withColumn("event_time", parse_event_time(F.col("time")))
+        queries.append(extremes.track_extremes(timed, candidates, f"{root}/{name}", f"{root}/checkpoint/{name}", AVAILABLE_NOW))
+    await_all(queries)
+    return extremes.read_extremes(spark, f"{root}/link_stats_log", f"{root}/raw_positions")
+
+
+def hourly_extremes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each hour's best row for the three range questions, kept from both stores as they grow."""
+    root = common.work_dir(spark, "hourly_extremes", work_dir)
+    return _track_hourly_extremes(spark, tables_dir, root).select("question", "hour_start", "value", "link", "name", "time")
+
+
+def range_report_from_extremes(
+    spark: SparkSession, tables_dir: str, start: str = common.DEFAULT_RANGE[0], end: str = common.DEFAULT_RANGE[1], work_dir: str | None = None
+) -> DataFrame:
+    """The three range questions from the hourly extremes and the stored rows of the two cut hours."""
+    root = common.work_dir(spark, "range_report_from_extremes", work_dir)
+    table = _track_hourly_extremes(spark, tables_dir, root)
+    return extremes.answer_range(table, common.changelog(spark, tables_dir), common.raw_store(spark, tables_dir), start, end)
+
+
+def clean_positions(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The topic as one row per vehicle observation on a known road link; unusable records are quarantined."""
+    root = common.work_dir(spark, "clean_positions", work_dir)
+    write_clean_positions(common.topic(spark, tables_dir), common.road_links(spark, tables_dir), root)
+    found = spark.read.parquet(f"{root}/observations")
+    return found.select("name", "event_time", "link", "origin", "destination", "position", "spacing", "speed", "partition", "offset")

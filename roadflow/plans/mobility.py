@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import network, routes, sequences, trips
+from roadflow.operators import closures, network, routes, sequences, trips
 from roadflow.plans import common
 
 
@@ -116,3 +116,8 @@ def link_travel_time_reliability(spark: SparkSession, tables_dir: str) -> DataFr
     from roadflow.operators.congestion import link_travel_time_reliability as reliability
 
     return reliability(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))
+
+
+def link_closure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What closing each road link would cost: the quickest way round, and the trips that used it."""
+    return closures.link_closure_impact(common.road_links(spark, tables_dir), common.trajectories(spark, tables_dir))

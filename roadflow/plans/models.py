@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.operators import models
+from roadflow.operators import models, trip_times
 from roadflow.plans import common
 
 
@@ -16,3 +16,8 @@ def trip_abort_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_speed_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out 1 to 3 minute ahead mean speed forecasts per link."""
     return models.link_speed_forecast(common.trajectories(spark, tables_dir))
+
+
+def trip_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel times predicted at departure, for held-out trips and the vehicles still under way."""
+    return trip_times.trip_time_predictions(common.trajectories(spark, tables_dir), common.road_links(spark, tables_dir))

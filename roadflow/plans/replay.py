@@ -9,7 +9,7 @@ from roadflow.functions.timefmt import epoch_micros, parse_event_time
 from roadflow.operators import events, stats, trajectories as tr
 from roadflow.plans import common
 from roadflow.sources.topic import publish_topic, read_published
-from roadflow.schemas import DEFAULT_INTERVAL, EVENT_FIELDS
+from roadflow.schemas import DEFAULT_INTERVAL, DEFAULT_TOPIC, EVENT_FIELDS
 
 
 def scan_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,6 +75,23 @@ def trajectory_link_stats(
     return stats.link_stats(decoded)
 
 
+def publish_ticks(
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None,
+    fmt: str = "parquet",
+    topic: str = DEFAULT_TOPIC,
+    base_time: str = common.DEFAULT_BASE_TIME,
+    interval: int = DEFAULT_INTERVAL,
+    partitions: int | None = None,
+    options: dict[str, str] | None = None,
+) -> None:
+    """Publish the trajectories' ticks as messages, to a folder or a broker."""
+    published = published_events(common.trajectories(spark, tables_dir), base_time, interval)
+    messages = events.to_messages(published, keep=("tick",))
+    publish_topic(messages, target, fmt, topic, partitions=partitions, order_by=["tick"], options=options, sent_after="tick")
+
+
 def publish_positions(
     spark: SparkSession,
     tables_dir: str,
@@ -91,9 +108,7 @@ def publish_positions(
     with each event's tick recovered from its time.
     """
     target = common.work_dir(spark, "publish_positions", work_dir) + "/topic"
-    published = published_events(common.trajectories(spark, tables_dir), base_time, interval)
-    messages = events.to_messages(published, keep=("tick",))
-    publish_topic(messages, target, partitions=partitions, order_by=["tick"], sent_after="tick")
+    publish_ticks(spark, tables_dir, target, base_time=base_time, interval=interval, partitions=partitions)
     decoded = events.decode_events(read_published(spark, target), keep=())
     base = F.lit(base_time).cast("timestamp_ntz")
     t = (epoch_micros(parse_event_time(F.col("time"))) - epoch_micros(base)) / F.lit(1_000_000)

@@ -80,9 +80,15 @@ def scan_road_links(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return read_declared(spark, path, ROAD_LINK_SCHEMA, fmt)
 
 
-def scan_topic(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A landed topic with the broker's record metadata, read as a batch."""
-    return read_declared(spark, path, TOPIC_SCHEMA, fmt)
+def scan_topic(
+    spark: SparkSession, path: str | None, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
+    """A topic with the broker's record metadata, read as a batch.
+
+    ``path`` is a landed topic.  With ``fmt='kafka'`` and the ``options`` of a broker (see
+    ``topic.kafka_options``), the records from the earliest to the latest one are read.
+    """
+    return read_declared(spark, path, TOPIC_SCHEMA, fmt, options)
 
 
 def scan_raw_store(
