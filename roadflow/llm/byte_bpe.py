@@ -15,6 +15,7 @@ of encoded words.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 from itertools import islice
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 #: Splits text into the words that byte-level vocabularies are merged within.
 WORDS = r" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words and token pairs that a worker remembers before it starts afresh.
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 NEVER = 1 << 60
 
 
@@ -120,13 +121,14 @@ class Encoder:
         """The ids of one word, as 32-bit integers."""
         symbols = text.encode().decode("latin-1").translate(self.letters)
         last: list[tuple[int, int]] = [(0, 0)] * len(symbols)
-        known, done = self.compatible.known, -1
+        told, done = self.compatible.known.get, -1
         for end, found in self.automaton.iter(symbols):
             if end != done:
                 start = end - found[1]
                 if start >= 0:
                     pair = (last[start][0], found[0])
-                    if not (known[pair] if pair in known else self.compatible(*pair)):
+                    fits = told(pair)
+                    if not (self.compatible(*pair) if fits is None else fits):
                         continue
                 last[end], done = found, end
         ids, at = [], len(symbols) - 1
@@ -134,7 +136,7 @@ class Encoder:
             token, length = last[at]
             ids.append(token)
             at -= length
-        return np.array(ids[::-1], np.int32).tobytes()
+        return array("i", ids[::-1]).tobytes()
 
     def plain(self, text: str) -> bytes:
         words, cache = self.words.findall(text), self.cache
@@ -162,10 +164,22 @@ class Decoder:
         spec = json.loads(definition)
         byte = {c: b for b, c in enumerate(byte_alphabet())}
         tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.bytes = {i: bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t, i in tokens.items()}
-
-    def __call__(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+        known = {i: bytes(byte[c] for c in t) if all(c in byte for c in t) else t.encode() for t, i in tokens.items()}
+        self.bytes = pa.array([known.get(i, b"") for i in range(max(known, default=0) + 1)], pa.large_binary())
+
+    def __call__(self, ids: pa.ListArray) -> pa.Array:
+        """The texts of many lists of ids at once: all their bytes in one piece, cut at each list's end."""
+        found = self.bytes.take(ids.flatten())
+        _, ends, data = found.buffers()
+        lists = ids.offsets.to_numpy().astype(np.int64) - ids.offsets[0].as_py()
+        cuts = np.frombuffer(ends, np.int64)[found.offset :][lists] if len(found) else np.zeros(len(lists), np.int64)
+        texts = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(cuts), data or pa.py_buffer(b""))
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            whole = memoryview(data)
+            return pa.array([bytes(whole[a:b]).decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:], strict=False)], pa.string())
+        return texts.cast(pa.string())
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,9 +218,8 @@ def decode(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                texts = pa.array([decoder(x.values.to_numpy().tolist()) for x in part.column(1)], pa.string())
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts], [id_col, "ids", "text"])
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), decoder(part.column(1))], [id_col, "ids", "text"])
 
     return rows.mapInArrow(run, f"`{id_col}` {encoded.schema[id_col].dataType.simpleString()}, ids array<int>, text string")
