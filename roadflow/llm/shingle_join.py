@@ -7,11 +7,12 @@ The join is exact and never lists the pairs of a group of copies:
    shares several lowest hashes, once their similarity is confirmed.  That class is the
    group's *centre*.
 3. The token-group matrix holds, for each group, the union of its members' deciding
-   tokens.  If all tokens are put in one fixed order, two similar sets must share ``m``
-   of their first ``n - ceil(0.75 n) + m``.  Groups whose unions overlap in fewer tokens
-   can't hold similar sets.  Tokens that many texts share come last in the order, so
-   that a common passage brings few groups together.
-4. Groups that overlap enough are compared by their centres.  Jaccard distance
+   tokens.  If all tokens are put in one fixed order, the place of the first token that
+   two sets share bounds their overlap: only what comes after it can be shared as well.
+   So each entry tells how large a similar set could be at most, and two groups meet only
+   where each is small enough for the other.  Tokens that many texts share come last in
+   the order, so that a common passage brings few groups together.
+4. Groups that meet are compared by their centres.  Jaccard distance
    satisfies the triangle inequality, so only groups whose centres are near enough are
    opened and their members compared.
 5. A token of very many groups would make a pair of every two.  Its groups form a
@@ -46,8 +47,6 @@ COMMON = 1_000_000
 #: Texts whose tokens are counted together, matrix entries that leave a task together, and
 #: about how many arrive together.
 COUNTED, ENTRIES, PART = 4000, 500_000, 250_000
-#: Share of a set, in percent, that must overlap beyond the first deciding token.
-OVERLAP = 5
 #: Groups of one token from which on they form a crowd, and texts in a block of a crowd.
 CROWD, BLOCK = 32, 512
 #: Id tables of up to so many rows are copied to every executor; larger ones are shuffled.
@@ -115,19 +114,21 @@ def repeated(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def most_common(told: DataFrame) -> np.ndarray:
-    """The most frequent repeated tokens of all texts, sorted, at most ``COMMON``."""
+    """The most frequent repeated tokens of all texts, sorted, about ``COMMON`` at most."""
     counted = told.where("n < 0").select(F.explode(F.arrays_zip("repeated", "counts")).alias("r")).groupBy(F.col("r.repeated").alias("token")).agg(F.sum("r.counts").alias("texts"))
     # How many tokens have a count of each size, so that the least count can be told without sorting them.
     counted = counted.withColumn("level", F.floor(4 * F.log2("texts")).cast("int")).checkpoint()
-    levels, held, least = sorted(counted.groupBy("level").count().collect(), reverse=True), 0, None
-    for level, tokens in levels:
+    held, chosen = 0, F.lit(False)
+    for level, tokens in sorted(counted.groupBy("level").count().collect(), reverse=True):
+        # Tokens are evenly spread numbers, so the first part of their range holds that part of a level.
+        room = COMMON - held
+        part = tokens if tokens <= room else max(0, room - 4 * int(room**0.5) - 1)
+        chosen = chosen | ((F.col("level") == level) & (F.col("token") < part * (2**64 - 1) // tokens - 2**63))
         held += tokens
-        if held > COMMON:
+        if tokens > room:
             break
-        least = level
-    if least is None:
-        return np.zeros(0, np.uint64)
-    return np.sort(counted.where(F.col("level") >= least).select("token").toArrow()["token"].to_numpy().astype(np.int64).view(np.uint64))
+    found = counted.where(chosen).select("token").toArrow()["token"].to_numpy().astype(np.int64).view(np.uint64)
+    return np.sort(found[:COMMON])
 
 
 def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +152,7 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 #: Columns of the token-group matrix as it travels: one entry each per token and group.
-MATRIX = ("tokens", "groups", "roots", "needs")
+MATRIX = ("tokens", "groups", "roots", "sizes", "limits")
 
 
 def sized(ids: DataFrame, most: int) -> DataFrame:
@@ -189,53 +190,54 @@ def compared(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.mapInArrow(count, "a long, b long, both long, either long")
 
 
-def needed(n: int) -> int:
-    """How many deciding tokens a set of ``n`` must share with a similar one."""
-    return 1 + OVERLAP * n // 100
-
-
 def deciding(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The first tokens in the common order, of which similar sets share at least ``needed``.
+    """The first tokens in the common order, of which similar sets share at least one.
 
     ``common`` is sorted.
     """
     n = len(tokens)
     late = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens if len(common) else np.zeros(n, bool)
-    return np.concatenate([tokens[~late], tokens[late]])[: n - (SIMILAR * n + 99) // 100 + needed(n)]
+    return np.concatenate([tokens[~late], tokens[late]])[: n - (SIMILAR * n + 99) // 100 + 1]
+
+
+def size_limits(n: int, count: int) -> np.ndarray:
+    """For each of the first ``count`` tokens of a set of ``n``: the largest set that can be similar if this is the first shared token.
+
+    At most n - place tokens are shared then.  Sets of n and m tokens are similar if they
+    share at least SIMILAR / (100 + SIMILAR) of n + m.
+    """
+    return (n - np.arange(count)) * (100 + SIMILAR) // SIMILAR - n
 
 
-def across(tokens: np.ndarray, groups: np.ndarray, roots: np.ndarray, needs: np.ndarray) -> pa.Table:
-    """Overlap of groups that aren't connected yet, and crowds.
+def across(tokens: np.ndarray, groups: np.ndarray, roots: np.ndarray, sizes: np.ndarray, limits: np.ndarray) -> pa.Table:
+    """Pairs of groups ``a`` and ``b`` that meet and aren't connected yet, and crowds.
 
-    A row with ``need`` says in how many tokens groups ``a`` and ``b`` overlap here; one
-    without says that group ``b`` is in the crowd of group ``a``.
+    A row with ``crowd`` says that group ``b`` is in the crowd of group ``a``.
     """
-    order = np.lexsort((needs, groups, tokens))
-    tokens, groups, roots, needs = tokens[order], groups[order], roots[order], needs[order]
-    new = np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (groups[1:] != groups[:-1])])
-    tokens, groups, roots, needs = tokens[new], groups[new], roots[new], needs[new]
+    order = np.lexsort((groups, tokens))
+    tokens, groups, roots, sizes, limits = (x[order] for x in (tokens, groups, roots, sizes, limits))
+    new = np.flatnonzero(np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (groups[1:] != groups[:-1])]))
+    sizes, limits = np.minimum.reduceat(sizes, new), np.maximum.reduceat(limits, new)  # of any member
+    tokens, groups, roots = tokens[new], groups[new], roots[new]
     names, codes = np.unique(groups, return_inverse=True)
-    least = np.full(len(names), np.iinfo(np.int64).max)
-    np.minimum.at(least, codes, needs)
     starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-    sizes = np.diff(np.append(starts, len(tokens)))
-    ends, firsts, left = np.repeat(starts + sizes, sizes), np.repeat(starts, sizes), np.arange(len(tokens))
-    crowded = np.repeat(sizes > CROWD, sizes)
+    counts = np.diff(np.append(starts, len(tokens)))
+    ends, firsts, left = np.repeat(starts + counts, counts), np.repeat(starts, counts), np.arange(len(tokens))
+    crowded = np.repeat(counts > CROWD, counts)
     crowd = np.unique(codes[firsts[crowded]] * len(names) + codes[crowded])
     found, left = [np.zeros(0, np.int64)], left[~crowded]
     for step in range(1, CROWD):  # each entry of a token against the next one, the one after, ...
         left = left[ends[left] > left + step]
-        apart = left[roots[left] != roots[left + step]]
-        found.append(codes[apart] * len(names) + codes[apart + step])
-    pairs, overlap = np.unique(np.concatenate(found), return_counts=True)
-    a, b = pairs // len(names), pairs % len(names)
-    need = pa.concat_arrays([pa.array(np.minimum(least[a], least[b]), pa.int64()), pa.nulls(len(crowd), pa.int64())])
-    a, b = np.concatenate([a, crowd // len(names)]), np.concatenate([b, crowd % len(names)])
-    return pa.table({"a": names[a], "b": names[b], "overlap": np.concatenate([overlap, np.zeros(len(crowd), np.int64)]), "need": need})
+        other = left + step
+        meet = (roots[left] != roots[other]) & (sizes[left] <= limits[other]) & (sizes[other] <= limits[left])
+        found.append(codes[left[meet]] * len(names) + codes[other[meet]])
+    pairs = np.unique(np.concatenate(found))
+    both = np.concatenate([pairs, crowd])
+    return pa.table({"a": names[both // len(names)], "b": names[both % len(names)], "crowd": np.arange(len(both)) >= len(pairs)})
 
 
 def candidate_groups(members: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
-    """Overlaps and crowds of groups that aren't connected, as ``across`` describes them.
+    """Pairs and crowds of groups that aren't connected, as ``across`` describes them.
 
     ``members`` has ``text``, ``group`` and ``root``.  Entries of the token-group matrix
     travel in blocks, one for each range of tokens.
@@ -244,13 +246,14 @@ def candidate_groups(members: DataFrame, common: np.ndarray, parts: int) -> Data
     width = 2**64 // parts + 1
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, int, int, int]] = []
+        held: list[tuple[np.ndarray, int, int, int, np.ndarray]] = []
 
         def blocks() -> pa.RecordBatch:
             sizes = [len(h[0]) for h in held]
             tokens = np.concatenate([h[0] for h in held])
             order = np.argsort(tokens)
-            tokens, *others = (x[order] for x in (tokens, *(np.repeat(np.array([h[k] for h in held], np.int64), sizes) for k in (1, 2, 3))))
+            told = [np.repeat(np.array([h[k] for h in held], np.int64), sizes) for k in (1, 2, 3)]
+            tokens, *others = (x[order] for x in (tokens, *told, np.concatenate([h[4] for h in held])))
             cuts = np.append(np.searchsorted(tokens, np.arange(parts, dtype=np.uint64) * np.uint64(width)), len(tokens))
             full = [p for p in range(parts) if cuts[p] < cuts[p + 1]]
             cut = [pa.array([x[cuts[p] : cuts[p + 1]].tobytes() for p in full], pa.binary()) for x in (tokens, *others)]
@@ -260,7 +263,8 @@ def candidate_groups(members: DataFrame, common: np.ndarray, parts: int) -> Data
         for batch in batches:
             for text, group, root in zip(*batch.columns, strict=True):
                 tokens = shingles(text.as_py())
-                held.append((deciding(tokens, shared.value), group.as_py(), root.as_py(), needed(len(tokens))))
+                first = deciding(tokens, shared.value)
+                held.append((first, group.as_py(), root.as_py(), len(tokens), size_limits(len(tokens), len(first))))
                 size += len(held[-1][0])
                 if size >= ENTRIES:
                     yield blocks()
@@ -272,7 +276,7 @@ def candidate_groups(members: DataFrame, common: np.ndarray, parts: int) -> Data
         return across(*(np.frombuffer(b"".join(block.column(c).to_pylist()), np.int64 if c != "tokens" else np.uint64) for c in MATRIX))
 
     rows = members.select("text", "group", "root").mapInArrow(entries, "part int, " + ", ".join(f"{c} binary" for c in MATRIX))
-    return rows.groupBy("part").applyInArrow(meet, "a long, b long, overlap long, need long")
+    return rows.groupBy("part").applyInArrow(meet, "a long, b long, crowd boolean")
 
 
 def links_between(table: pa.Table) -> pa.Table:
@@ -297,19 +301,41 @@ def links_between(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
 
 
-def crowd_links(texts: DataFrame, crowds: DataFrame, held: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links between texts of the same crowd that aren't connected yet.
-
-    ``held`` lists the members (``node``) of each ``group`` besides its centre.
-    """
-    inside = crowds.select(F.col("a").alias("crowd"), F.col("b").alias("group")).distinct()
-    nodes = inside.select("crowd", F.col("group").alias("node")).union(inside.join(held, "group").select("crowd", "node")).distinct()
+def crowd_links(texts: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between texts (``node``) of the same ``crowd`` that aren't connected yet."""
+    nodes = nodes.distinct().checkpoint()
     paired = block_pairs(nodes.join(roots, "node", "left").select("crowd", "node", F.coalesce("root", "node").alias("root")), "crowd", BLOCK)
     ids = nodes.select(F.col("node").alias("id")).distinct().checkpoint()
     sets = token_sets(texts, ids, ids.count())
     return paired.join(sets, paired["node"] == sets["id"]).drop("id").groupBy("crowd", "low", "high").applyInArrow(links_between, "a long, b long")
 
 
+def opened(met: DataFrame, held: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts to compare of groups whose centres aren't similar but near enough.
+
+    Of two such groups, the larger one makes a ``crowd`` that the other one joins, so a large
+    group's members are listed once, however many groups are near it.
+
+    Members lie at most 0.25 from their centre, so centres farther apart than 0.75 can't have
+    similar members, and members must be far enough from their own centre.  Groups that are
+    connected by now stay closed.  ``held`` has ``group``, ``node`` and ``apart``.
+    """
+    limit = 1 - SIMILAR / 100
+    gap = 1 - F.col("both") / F.col("either")
+    between = met.where(f"100 * both < {SIMILAR} * either").where(gap <= 3 * limit + 1e-9).select("a", "b", gap.alias("gap"))
+    for side in ("a", "b"):
+        own = roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+        between = between.join(own, side, "left").withColumn(f"{side}_root", F.coalesce(f"{side}_root", side))
+    sizes = held.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+    between = between.where("a_root <> b_root").select("a", "b", "gap")
+    for side in ("a", "b"):
+        between = between.join(sizes.select(F.col("group").alias(side), F.col("size").alias(f"{side}_size")), side)
+    larger = F.when(F.col("a_size") >= F.col("b_size"), F.col("a")).otherwise(F.col("b"))
+    crowds = between.select(F.xxhash64(larger).alias("crowd"), F.explode(F.array("a", "b")).alias("group"), "gap")
+    crowds = crowds.groupBy("crowd", "group").agg(F.min("gap").alias("gap"))
+    return crowds.join(held, "group").where(F.col("apart") >= F.col("gap") - 2 * limit - 1e-9).select("crowd", "node")
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Component of every text, one row per input row.
 
@@ -340,33 +366,15 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     listed = copies.union(listed).withColumn("listed", F.lit(True)).dropDuplicates(["id"]).checkpoint()
     members = texts.where("id is not null").join(sized(listed, listed.count()), "id", "left").where("listed is null or group is not null")
     members = members.select("text", F.coalesce("group", "id").alias("group"), F.coalesce("root", "id").alias("root"))
-    parts = max(8, int((totals[1] or 0) * (100 - SIMILAR + OVERLAP) / 100 / PART) + 1)
+    parts = max(8, int((totals[1] or 0) * (100 - SIMILAR) / 100 / PART) + 1)
     matrix = candidate_groups(members, most_common(told), parts).checkpoint()
-    overlaps = matrix.where("need is not null").groupBy("a", "b").agg(F.sum("overlap").alias("overlap"), F.min("need").alias("need"))
-    met = compared(texts, overlaps.where("overlap >= need").select("a", "b")).checkpoint()
-    linked = near.select("a", "b").union(met.where(f"100 * both >= {SIMILAR} * either").select("a", "b"))
-    linked = linked.union(opened(texts, met, groups)).union(crowd_links(texts, matrix.where("need is null"), groups, roots))
-    final = smallest_reachable(linked)
+    met = compared(texts, matrix.where("not crowd").select("a", "b")).checkpoint()
+    # What is connected by now needs no closer look.
+    linked = smallest_reachable(near.select("a", "b").union(met.where(f"100 * both >= {SIMILAR} * either").select("a", "b")))
+    centres = matrix.select(F.explode(F.array("a", "b")).alias("group")).distinct()
+    held = groups.select("group", "node", "apart").union(centres.select("group", "group", F.lit(0.0)))
+    crowds = matrix.where("crowd").select(F.col("a").alias("crowd"), F.col("b").alias("group")).distinct().join(held, "group").select("crowd", "node")
+    further = crowd_links(texts, crowds.union(opened(met, held, linked)), linked)
+    final = smallest_reachable(linked.select(F.col("node").alias("a"), F.col("root").alias("b")).union(further))
     named = sets.join(classes.select("key", "node"), "key", "left").join(final, "node", "left")
     return named.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("root", "node", "id")).alias("component_id"))
-
-
-def opened(texts: DataFrame, met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between members of groups whose centres aren't similar but near enough.
-
-    Members lie at most 0.25 from their centre, so centres farther apart than 0.75
-    can't have similar members, and members must lie towards each other.
-    """
-    limit = 1 - SIMILAR / 100
-    gap = 1 - F.col("both") / F.col("either")
-    between = met.where(f"100 * both < {SIMILAR} * either").where(gap <= 3 * limit + 1e-9).select("a", "b", gap.alias("gap"))
-    held = groups.select("group", "node", "apart").union(groups.select("group", "group", F.lit(0.0)).distinct())
-
-    def side(name: str, id_name: str) -> DataFrame:
-        return held.select(F.col("group").alias(name), F.col("node").alias(id_name), F.col("apart").alias(f"{id_name}_apart"))
-
-    own = F.coalesce("x_apart", F.lit(0.0))
-    pairs = between.join(side("a", "x"), "a", "left").where(own >= F.col("gap") - 2 * limit - 1e-9).join(side("b", "y"), "b", "left")
-    pairs = pairs.where(own + F.coalesce("y_apart", F.lit(0.0)) >= F.col("gap") - limit - 1e-9)
-    pairs = pairs.select(F.coalesce("x", "a").alias("a"), F.coalesce("y", "b").alias("b"))
-    return compared(texts, pairs).where(f"100 * both >= {SIMILAR} * either").select("a", "b")

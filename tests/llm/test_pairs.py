@@ -133,3 +133,38 @@ def test_passages_equal_brute_force(spark):
     table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").selectExpr("*", "1 as item", "2 as words")
     rows = find_contamination(table, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
     assert {(r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in rows} == expected
+
+
+def test_first_shared_token_limits_the_sizes():
+    """Two sets are let through at their first shared token exactly if they could still be similar."""
+    for n in (1, 4, 5, 20, 33):
+        for place, limit in enumerate(shingle_join.size_limits(n, n)):
+            for m in range(1, 60):
+                assert (m <= limit) == (100 * (n - place) >= 75 * (n + m - (n - place))), (n, place, m)
+
+
+def test_groups_meet_about_once_whatever_the_number_of_ranges(spark):
+    """Texts that share a tenth with many others, each a group of its own."""
+    rng = random.Random(11)
+    word = lambda: str(rng.randrange(10**6))
+    shared = [[word() for _ in range(12)] for _ in range(40)]
+    texts = [" ".join([word() for _ in range(100)] + rng.choice(shared)) for _ in range(600)]
+    near = [" ".join(t.split()[:-6] + [word() for _ in range(6)]) for t in texts[:30]]
+    rows = [(t, i, i) for i, t in enumerate(texts + near)]
+    members = spark.createDataFrame(rows, "text string, group long, root long").repartition(4)
+    counts = []
+    for parts in (8, 90):
+        found = shingle_join.candidate_groups(members, np.zeros(0, np.uint64), parts).where("not crowd")
+        pairs = {frozenset((r.a, r.b)) for r in found.collect()}
+        assert {frozenset((i, 600 + i)) for i in range(30)} <= pairs
+        counts.append((found.count(), len(pairs)))
+    (few, pairs), (many, same) = counts
+    assert pairs == same and few <= many <= 1.5 * few, counts
+
+
+def test_capital_sigma_before_a_full_stop(spark):
+    """Its small form depends on what follows, but the words are the same."""
+    letters = "ΑΒΓΔΕΖΗΘΙΚ"
+    docs = spark.createDataFrame([(1, " ".join(f"{c}Σ.{c}" for c in letters)), (2, "ΑΣ")], "doc_id long, text string")
+    items = spark.createDataFrame([("q", " ".join(f"{c}Σ {c}" for c in letters))], "item_id string, text string")
+    assert [r.n_hit for r in find_contamination(docs, items).orderBy("doc_id").collect()] == [20, 0]
