@@ -74,6 +74,14 @@ def lowered(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def folded(text: Column) -> Column:
+    """``text`` with all letters made small, one by one.
+
+    The capital sigma has two small forms, told by what follows, so it is replaced first.
+    """
+    return F.lower(F.replace(text, F.lit("Σ"), F.lit("σ")))
+
+
 def gram_at(length: int | Column):
     """Hash of ``length`` words of column ``words`` from a place on, as a function of the place."""
     return lambda i: F.xxhash64(F.array_join(F.slice("words", i, length), " "))
@@ -122,8 +130,8 @@ def find_contamination(
     else:
         # All letters are lowered for the fingerprints: cheaper, and equal windows stay equal.
         shortest = lengths[0]
-        tested = add_fingerprints(rows.select("text_key", words_of(F.lower("text")).alias("words")), "words", shortest)
-        items = benchmark.select(words_of(F.lower(F.col(item_text_col))).alias("words"))
+        tested = add_fingerprints(rows.select("text_key", words_of(folded(F.col("text"))).alias("words")), "words", shortest)
+        items = benchmark.select(words_of(folded(F.col(item_text_col))).alias("words"))
         prints = add_fingerprints(items, "words", shortest).select(F.explode_outer("prints").alias("print")).distinct()
         suspects = tested.select("text_key", F.explode_outer("prints").alias("print")).join(sized(prints, n_windows), "print", "left_semi").select("text_key").distinct()
         exact = rows.join(suspects, "text_key", "left_semi").select("id", "text_key", words_of(lowered(F.col("text"))).alias("words"))
