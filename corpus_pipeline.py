@@ -35,16 +35,20 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates.
 
-    Of rows that share an id, one stays.  Rows without an id stay.
+    Documents are told apart by id and text, so different texts that share an id are judged
+    each by itself, and rows that repeat both count as one.  Which one of a group stays is
+    decided by a hash, the same in every run.
     """
-    found = shingle_join.similar_texts(docs).checkpoint()
-    kept = without(docs, F.col("doc_id"), found.where("doc_id <> component_id").select("doc_id"))
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    key = F.xxhash64("doc_id", "text")
+    found = shingle_join.similar_texts(docs.select(key.alias("key"), "text"), id_col="key").checkpoint()
+    kept = without(docs, key, found.where("key <> component_id").select("key"))
+    repeated = found.groupBy("key").count().where("count > 1").select("key").checkpoint()
     if repeated.isEmpty():
         return kept
-    return without(kept, F.col("doc_id"), repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    again = kept.withColumn("_key", key).join(repeated.withColumnRenamed("key", "_key"), "_key", "left_semi")
+    return without(kept, key, repeated).unionByName(again.dropDuplicates(["_key"]).drop("_key"))
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
