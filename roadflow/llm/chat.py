@@ -29,6 +29,11 @@ def escaped(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), CONTROL, r"$1\\$2")
 
 
+def escaped_role(role: Column) -> Column:
+    """``role`` without control strings, and with a sign before each line break, as a bare one ends the role."""
+    return F.replace(escaped(role), F.lit("\n"), F.lit("\\\n"))
+
+
 def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
@@ -69,10 +74,10 @@ def format_chats(
     ``loss``, an array of ``start`` and ``end`` (code points, end exclusive) of the
     assistant texts to learn from.  Up to ``repeat`` turns are repeated.  A turn larger
     than the budget has a window of its own, uncut.  Turns go by number, then role and
-    text; repeated rows are turns of their own.  A null text or role counts as empty, a
-    line break in a role as a blank; rows without conversation id form one conversation.
+    text; repeated rows are turns of their own.  A null text or role counts as empty;
+    rows without conversation id form one conversation.
     """
-    text, role = F.coalesce(F.col(text_col), F.lit("")), F.replace(F.coalesce(F.col(role_col), F.lit("")), F.lit("\n"), F.lit(" "))
+    text, role = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(role_col), F.lit(""))
     rows = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"), tokens_of(text).alias("tokens"))
     placed = numbered(rows, budget - history)
     windows = placed.groupBy("conv", "window").agg(F.min("place").alias("first"), F.min("start").alias("from"))
@@ -85,7 +90,7 @@ def format_chats(
     again = earlier.select("conv", F.col("w").alias("window"), "place", "role", "text").union(system.select("conv", "w", "place", "role", "text")).withColumn("fresh", F.lit(False))
     every = placed.withColumn("fresh", F.lit(True)).select("conv", "window", *fields).unionByName(again)
     held = every.groupBy("conv", "window").agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("turns"))
-    heads = F.transform("turns", lambda t: F.concat(F.lit(START), escaped(t["role"]), F.lit("\n")))
+    heads = F.transform("turns", lambda t: F.concat(F.lit(START), escaped_role(t["role"]), F.lit("\n")))
     held = held.withColumn("heads", heads).withColumn("bodies", F.transform("turns", lambda t: escaped(t["text"])))
     frame = len(END) + 1
     held = held.withColumn("ends", running_totals(F.zip_with("heads", "bodies", lambda h, b: F.length(h) + F.length(b) + frame)))
@@ -102,7 +107,7 @@ def format_chats(
 
 def read_turns(text: Column) -> Column:
     """The turns of a formatted window: an array of ``role`` and ``text``."""
-    turn = r"(?s)<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n"
+    turn = r"(?s)<\|im_start\|>((?:[^\\\n]++|\\.)*+)\n(.*?)<\|im_end\|>\n"
     roles, texts = (F.regexp_extract_all(text, F.lit(turn), F.lit(g)) for g in (1, 2))
     return F.zip_with(roles, texts, lambda r, t: F.struct(unescaped(r).alias("role"), unescaped(t).alias("text")))
 

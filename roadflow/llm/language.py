@@ -65,28 +65,40 @@ class Centroids:
         return names, np.where(letters, np.clip(score, 0, 1), 0.0), ~letters | (score < self.floors[best])
 
 
-def cluster(x: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids of at most ``k`` clusters by cosine, and the cluster of each row."""
-    centres = [x.mean(0)]
-    for _ in range(k - 1):  # the next centre is the row farthest from all so far
-        centres.append(x[(x @ np.array(centres).T).max(1).argmin()])
-    centres = np.array(centres)
-    for _ in range(rounds):
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+def cluster(x: np.ndarray, k: int, least: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids of at most ``k`` clusters by cosine, and the cluster of each row.
+
+    Starting rows are drawn in proportion to their distance from those drawn before.  The
+    smallest cluster is given up, and its rows go to the others, until each has ``least`` rows.
+    """
+    draw = np.random.Generator(np.random.PCG64(len(x)))
+    chosen = [int(draw.integers(len(x)))]
+    for _ in range(k - 1):
+        far = np.clip(1 - (x @ x[chosen].T).max(1), 0, None).astype(float)
+        if far.sum() < 1e-3:
+            break
+        chosen.append(int(draw.choice(len(x), p=far / far.sum())))
+    centres = x[chosen]
+    while True:
+        for _ in range(rounds):
+            own = (x @ centres.T).argmax(1)
+            centres = np.array([x[own == i].mean(0) if (own == i).any() else centres[i] for i in range(len(centres))])
+            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
         own = (x @ centres.T).argmax(1)
-        centres = np.array([x[own == i].mean(0) if (own == i).any() else centres[i] for i in range(k)])
-    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
-    own = (x @ centres.T).argmax(1)
-    return centres, own
+        sizes = np.bincount(own, minlength=len(centres))
+        if len(centres) == 1 or sizes.min() >= least:
+            return centres, own
+        centres = np.delete(centres, sizes.argmin(), 0)
 
 
-def fit_languages(docs: DataFrame, sample: int = 2000, text_col: str = "text", lang_col: str = "lang", clusters: int = 4, slack: float = 0.5) -> Centroids:
+def fit_languages(docs: DataFrame, sample: int = 2000, text_col: str = "text", lang_col: str = "lang", clusters: int = 4, smallest: float = 0.02, slack: float = 0.5) -> Centroids:
     """Learn from about ``sample`` different texts of each language, or from all if it has fewer.
 
     So every language is learned, however rare it is among the others.  Texts are chosen
     by their hashes, so the choice doesn't depend on the order of rows.  Texts without
-    letters teach nothing.  ``slack`` times the lowest training cosine of a language is the
-    floor of its centroids.  Each language is learned in a task of its own.
+    letters teach nothing.  A cluster holds at least the share ``smallest`` of its language's
+    texts.  The floor of a centroid is ``slack`` times the cosine that all but 1 in 100 texts
+    of its cluster reach.  Each language is learned in a task of its own.
     """
     ensure_rdd_checkpoint_dir(docs.sparkSession)
     known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
@@ -113,10 +125,11 @@ def fit_languages(docs: DataFrame, sample: int = 2000, text_col: str = "text", l
         x = np.empty((len(texts), PLACES), np.float32)
         for i in range(0, len(texts), TOGETHER):
             x[i : i + TOGETHER] = model.weigh(trigram_counts(texts[i : i + TOGETHER]))
-        centres, own = cluster(x, min(clusters, len(x)))
-        centres, floor = centres[np.unique(own)], slack * float((x @ centres.T).max(1).min())
+        centres, own = cluster(x, min(clusters, len(x)), int(np.ceil(smallest * len(x))))
+        near = (x @ centres.T).max(1)
+        floors = [slack * float(np.quantile(near[own == i], 0.01)) for i in range(len(centres))]
         names = [table["lang"][0].as_py()] * len(centres)
-        return pa.table({"lang": names, "vector": pa.array(list(centres.astype(np.float32)), pa.list_(pa.float32())), "floor": [floor] * len(centres)})
+        return pa.table({"lang": names, "vector": pa.array(list(centres.astype(np.float32)), pa.list_(pa.float32())), "floor": floors})
 
     found = sorted(chosen.groupBy("lang").applyInArrow(learn, "lang string, vector array<float>, floor double").collect())
     if not found:

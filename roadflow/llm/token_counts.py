@@ -24,6 +24,8 @@ from roadflow.llm.byte_bpe import byte_alphabet
 
 #: Words that a worker remembers.
 CACHED_WORDS = 1_000_000
+#: Letters that the tokenizer lowers otherwise than Python: the final sigma, and two newer than Python's tables.
+LOWERED = (("Σ", "σ"), ("\ua7cb", "\u0264"), ("\ua7dc", "\u019b"))
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -72,7 +74,10 @@ class Counter:
 
     def plain(self, text: str) -> int:
         # Letters are lowered one by one, without the final form of sigma.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        text = unicodedata.normalize("NFC", text)
+        for capital, small in LOWERED:
+            text = text.replace(capital, small)
+        text = text.lower()
         words, cache = self.words.findall(text), self.cache
         if len(cache) > CACHED_WORDS:
             # The words met first are the frequent ones.

@@ -8,8 +8,8 @@ forms that it has not met.
 
 Scoring runs the forward-backward algorithm over each sentence.  The marginal
 probability that a word is toxic gives the offending spans, and the highest marginal
-of a document is its score.  Sentences without any word that the model knows are
-left out: none of their words can reach a notable marginal.
+of a document is its score.  Sentences of unknown words all look alike to the chain, so
+their marginals are worked out once for every length.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = regex.compile(r"\w+|[.!?\n]+")
+#: Signs that end a sentence.
+ENDS = frozenset(".!?\n")
 #: Longest sequence that is tagged at once; longer sentences are cut into several.
 LONGEST = 64
 #: Lengths of word beginnings that are features besides the whole word.
@@ -71,40 +73,52 @@ class Tagger:
 
     def __post_init__(self) -> None:
         self.starts = {f.removeprefix("=")[: BEGINNINGS[0]] for f in self.weights}
+        lengths = np.arange(1, LONGEST + 1)
+        toxic, _ = marginals(np.full((LONGEST, LONGEST), self.bias), lengths, self.moves)
+        #: The highest marginal of each number of unknown words; without words, that of one.
+        self.unknown = [float(toxic[0, 0]), *toxic.max(1).tolist()]
 
     def score(self, word: str) -> float:
         return self.bias + sum(self.weights.get(f, 0.0) for f in features(word))
 
-    @property
-    def background(self) -> float:
-        """The marginal of a lone unknown word."""
-        return float(1 / (1 + np.exp(-self.bias)))
+    def plain(self, lengths: Iterable[int]) -> float:
+        """The highest marginal in sentences of so many unknown words."""
+        cut = {n for length in lengths for n in (min(length, LONGEST), length % LONGEST) if n}
+        return max((self.unknown[n] for n in cut), default=self.unknown[0])
 
     def tag(self, text: str, threshold: float = 0.5) -> tuple[float, list[tuple[int, int, float]]]:
         """The highest marginal, and (start, end, marginal) of words that reach ``threshold``."""
         lowered = text.lower()
         if len(lowered) != len(text):  # keep offsets where a capital has several small letters
             lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-        if self.starts.isdisjoint([w[: BEGINNINGS[0]] for w in WORD.findall(lowered)]):
-            return self.background, []
+        words = WORD.findall(lowered)
+        if self.starts.isdisjoint([w[: BEGINNINGS[0]] for w in words]):
+            ends = [-1, *(i for i, w in enumerate(words) if w[0] in ENDS), len(words)]
+            highest = self.plain({b - a - 1 for a, b in zip(ends, ends[1:], strict=False)})
+            if highest < threshold:
+                return highest, []
         rows: list[list[tuple[int, int, float]]] = [[]]
         for m in WORD.finditer(lowered):
-            if not m.group()[0].isalnum() and m.group()[0] != "_":
+            if m.group()[0] in ENDS:
                 rows.append([])
                 continue
             if len(rows[-1]) == LONGEST:
                 rows.append([])
             rows[-1].append((m.start(), m.end(), self.score(m.group())))
-        rows = [r for r in rows if any(s != self.bias for _, _, s in r)]
+        rows = [r for r in rows if r]
+        known = [r for r in rows if any(s != self.bias for _, _, s in r)]
+        highest = self.plain([len(r) for r in rows if all(s == self.bias for _, _, s in r)]) if len(known) < len(rows) else 0.0
+        if highest < threshold:
+            rows = known
         if not rows:
-            return self.background, []
+            return highest or self.unknown[0], []
         lengths = np.array([len(r) for r in rows])
         scores = np.full((len(rows), lengths.max()), self.bias)
         for i, r in enumerate(rows):
             scores[i, : len(r)] = [s for _, _, s in r]
         toxic, _ = marginals(scores, lengths, self.moves)
         found = [(a, b, float(toxic[i, j])) for i, r in enumerate(rows) for j, (a, b, _) in enumerate(r) if toxic[i, j] >= threshold]
-        return max(float(toxic.max()), self.background), found
+        return max(float(toxic.max()), highest), found
 
 
 def without_copies(texts: Iterable[str], labels: Iterable[int]) -> Iterator[tuple[str, int]]:
@@ -185,7 +199,7 @@ def fit_tagger(docs: DataFrame, labels: DataFrame, sample: int = 1500, id_col: s
     order = F.xxhash64("id")
     chosen = [known.where(F.col("label") == k).orderBy(order, "id").limit(sample) for k in (0, 1)]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").select("text", "label").toPandas()
+    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "id").select("id", "text", "label").orderBy("id", "text", "label").toPandas()
     return fit(rows["text"], rows["label"])
 
 

@@ -108,6 +108,25 @@ def test_dense_vectors_equal_brute_force(spark):
     assert [found[i].component_id for i in range(len(x))] == root
 
 
+def test_copies_and_lone_pairs_of_vectors(spark):
+    """Copies count one by one; of lone pairs just above the threshold nearly all are found."""
+    rng = np.random.default_rng(9)
+    x = rng.standard_normal((6000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.standard_normal((1000, 64))
+    aside -= (aside * x[:1000]).sum(1, keepdims=True) * x[:1000]
+    near = 0.981 * x[:1000] + (1 - 0.981**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    every = np.concatenate([x, near, np.repeat(x[:1], 700, axis=0)])
+    table = spark.createDataFrame([(i, v.tolist(), "a") for i, v in enumerate(every)], "vec_id long, embedding array<double>, label string")
+    found = {r.vec_id: r for r in similar_vectors(table.selectExpr("*", "1 as copies", "2 as root")).collect()}
+    assert len(found) == len(every)
+    assert {found[i].n_links - 700 for i in (0, *range(7000, 7700))} <= {0, 1} and found[7699].component_id == 0
+    paired = [i for i in range(1, 1000) if found[6000 + i].component_id == i]
+    assert len(paired) >= 0.98 * 999 and all(found[i].n_links == 1 for i in paired)
+    assert all(found[i].n_links == 0 for i in range(1000, 6000))
+    assert similar_vectors(table.limit(0)).count() == 0
+
+
 def test_passages_equal_brute_force(spark):
     rng = random.Random(5)
     word = lambda: rng.choice(["The", "of", "é", "É", "in", "a1"]) + rng.choice("xyz")

@@ -12,7 +12,7 @@ from roadflow.llm.byte_bpe import decode, encode
 from roadflow.llm.token_counts import count_tokens
 
 #: Made-up texts with odd spacing, special tokens and repeated letters.
-TEXTS = [None, "", " ", "the thing's  end\n\n<|endoftext|>x", "aaaaaaaaaa aaaa", "É ñ ß 12345 ΑΣ", "a" * 5000, "\t\r\n 💡💡", "same", "same"]
+TEXTS = [None, "", " ", "the thing's  end\n\n<|endoftext|>x", "aaaaaaaaaa aaaa", "É ñ ß 12345 ΑΣ", "a" * 5000, "\t\r\n 💡💡", "same", "same", "x\ua7cb \ua7dcy"]
 
 
 def path(name: str) -> str:
