@@ -91,7 +91,7 @@ def cluster(x: np.ndarray, k: int, least: int, rounds: int = 12) -> tuple[np.nda
         centres = np.delete(centres, sizes.argmin(), 0)
 
 
-def fit_languages(docs: DataFrame, sample: int = 2000, text_col: str = "text", lang_col: str = "lang", clusters: int = 4, smallest: float = 0.02, slack: float = 0.5) -> Centroids:
+def fit_languages(docs: DataFrame, sample: int = 2000, text_col: str = "text", lang_col: str = "lang", clusters: int = 4, smallest: float = 0.02, slack: float = 0.4) -> Centroids:
     """Learn from about ``sample`` different texts of each language, or from all if it has fewer.
 
     So every language is learned, however rare it is among the others.  Texts are chosen
