@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadflow.operators.trajectories import on_real_link
-from roadflow.operators.trips import ABORTED, trip_summary
+from roadflow.operators.trips import ABORTED, UNFINISHED, trip_summary
 from roadflow.schemas import STOPPED_MARKERS
 from roadflow.session import ensure_rdd_checkpoint_dir
 
@@ -26,11 +26,12 @@ DAY = 86_400
 def trip_features(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
     """One row per trip: origin, destination, departure time of day and the label.
 
-    Departure is the first road-link sighting, or the first row when the trip
-    never entered the network.  ``aborted`` is 1 for trips that gave up.
+    Departure is the trip's first row, whether it waits or drives then, so that it
+    doesn't tell what became of the trip.  ``aborted`` is 1 for trips that gave up.
+    Trips still under way have no outcome yet and are left out.
     """
-    trips = trip_summary(traj, stopped)
-    depart = F.coalesce(F.col("departure_t"), F.col("first_t"))
+    trips = trip_summary(traj, stopped).where(F.col("outcome") != UNFINISHED)
+    depart = F.col("first_t")
     angle = (depart % DAY) / F.lit(DAY) * F.lit(6.283185307179586)
     return trips.select(
         "name",
@@ -58,7 +59,9 @@ def trip_abort_predictions(traj: DataFrame, test_fraction: float = 0.2, seed: in
     """Held-out predictions of a classifier trained on the other trips.
 
     Columns ``name, orig, dest, departure_t, aborted, abort_probability,
-    predicted``; every trip of the held-out part is scored.
+    predicted``; every trip of the held-out part is scored.  Aborted trips are
+    rare, so hardly any is likelier to abort than not.  ``predicted`` is 1 for the
+    likeliest ones: the share of trips that aborted in training.
     """
     # The split and every pipeline stage read the trip features; compute them
     # once and cut the lineage on the shared checkpoint folder.
@@ -66,6 +69,10 @@ def trip_abort_predictions(traj: DataFrame, test_fraction: float = 0.2, seed: in
     trips = trip_features(traj).checkpoint()
     train, test = trips.randomSplit([1.0 - test_fraction, test_fraction], seed)
     model = train_abort_classifier(train)
+    probability = vector_to_array("probability")[1]
+    share = train.agg(F.avg("aborted")).first()[0]
+    learned = model.transform(train).select(probability.alias("p"))
+    bound = learned.approxQuantile("p", [1 - share], 0.001)[0]
     scored = model.transform(test)
     return scored.select(
         "name",
@@ -73,8 +80,8 @@ def trip_abort_predictions(traj: DataFrame, test_fraction: float = 0.2, seed: in
         "dest",
         "departure_t",
         "aborted",
-        vector_to_array("probability")[1].alias("abort_probability"),
-        F.col("prediction").cast("int").alias("predicted"),
+        probability.alias("abort_probability"),
+        (probability > bound).cast("int").alias("predicted"),
     )
 
 
@@ -113,7 +120,8 @@ def link_speed_forecast(
     gap between the speed at ``m - h`` and the link's mean over the training
     minutes.  Models are trained on the earlier minutes and
     scored on the last ``holdout`` share of the minute range; rows carry the
-    actual speed and the persistence forecast (the speed at ``m - h``).
+    actual speed and the persistence forecast (the speed at ``m - h``).  For the
+    minutes after the last observed one, the actual speed is null.
     """
     series = minute_speeds(traj)
     depth = max(horizons) + lags - 1
@@ -129,7 +137,8 @@ def link_speed_forecast(
     # Six model stages read these features; cut their lineage once, on the
     # shared checkpoint folder, instead of recomputing them per stage.
     ensure_rdd_checkpoint_dir(traj.sparkSession)
-    frame = series.join(lag_features(series, depth), ["link", "minute"]).join(usual, "link").checkpoint()
+    frame = series.join(lag_features(series, depth), ["link", "minute"], "right").join(usual, "link").checkpoint()
+    last = frame.where(F.col("speed").isNotNull()).agg(F.max("minute")).first()[0]
     outputs = []
     for h in horizons:
         lagged = [f"_lag{k}" for k in range(h, h + lags)]
@@ -146,8 +155,8 @@ def link_speed_forecast(
         )
         feats = [f"_step{i}" for i in range(len(lagged) - 1)] + ["_gap"]
         assembled = VectorAssembler(inputCols=feats, outputCol="features").transform(usable)
-        train = assembled.where(F.col("minute") <= cutoff)
-        test = assembled.where(F.col("minute") > cutoff)
+        train = assembled.where((F.col("minute") <= cutoff) & F.col("speed").isNotNull())
+        test = assembled.where((F.col("minute") > cutoff) & (F.col("speed").isNotNull() | (F.col("minute") == last + h)))
         model = LinearRegression(
             featuresCol="features", labelCol="_change", loss="huber", regParam=0.1, maxIter=25
         ).fit(train)

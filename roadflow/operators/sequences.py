@@ -152,39 +152,23 @@ def late_messages(decoded: DataFrame, chunk_offsets: int = 1_000_000) -> DataFra
     )
 
 
-def link_traversals(
-    traj: DataFrame, stopped=STOPPED_MARKERS, bucket_seconds: int = 3600
-) -> DataFrame:
+def link_traversals(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:
     """Complete link traversals: ``name, link, entry_t, exit_t``.
 
     Per vehicle, rows with a null link are dropped and copies collapsed.  A
     traversal is a maximal run of consecutive rows on one road link; it enters
     at the run's first ``t`` and exits at the ``t`` of the vehicle's next row
-    (any link or marker).  Runs with no next row are incomplete and left out.
-    Neighbours are found per (vehicle, hour of ``t``) with an edge repair, so a
-    vehicle with a very long record does not pin one task.
+    (any link or marker), which is where the next run starts.  Runs with no
+    next row are incomplete and left out.  A simulated day has 86,400 seconds,
+    so a vehicle without copies never has more rows, and both windows share one
+    shuffle on ``name``.
     """
-    rows = (
-        traj.where(F.col("link").isNotNull())
-        .select("name", "t", "link")
-        .dropDuplicates(["name", "t"])
-        .withColumn("_bucket", F.floor(F.col("t") / F.lit(bucket_seconds)))
-    )
-    rows = neighbours(rows, ["name"], ["t"], "_bucket", prev_values=["link"], next_values=["link", "t"])
-    real = ~F.col("link").isin(list(stopped))
-    starts = real & (~F.col("prev_exists") | (F.col("prev_link") != F.col("link")))
-    ends = real & (~F.col("next_exists") | (F.col("next_link") != F.col("link")))
-    edges = rows.where(starts | ends).select(
-        "name", "t", "link", "_bucket",
-        starts.alias("_start"), ends.alias("_end"), F.col("next_exists"), F.col("next_t"),
-    )
-    # Starts and ends alternate along a vehicle, so an end that is not itself a
-    # start belongs to the run opened by the edge row just before it.
-    edges = previous_row(edges.drop("prev_exists"), ["name"], ["t"], "_bucket", ["t"])
-    entry = F.when(F.col("_start"), F.col("t")).otherwise(F.col("prev_t"))
-    return edges.where(F.col("_end") & F.col("next_exists")).select(
-        "name", "link", entry.alias("entry_t"), F.col("next_t").alias("exit_t")
-    )
+    along = Window.partitionBy("name").orderBy("t")
+    rows = traj.where(F.col("link").isNotNull()).select("name", "t", "link").dropDuplicates(["name", "t"])
+    before = rows.withColumn("_before", F.lag("link").over(along))
+    runs = before.where(F.col("_before").isNull() | (F.col("_before") != F.col("link")))
+    exits = runs.select("name", "link", F.col("t").alias("entry_t"), F.lead("t").over(along).alias("exit_t"))
+    return exits.where(F.col("exit_t").isNotNull() & ~F.col("link").isin(list(stopped)))
 
 
 def link_traversal_times(traj: DataFrame, stopped=STOPPED_MARKERS) -> DataFrame:

@@ -14,7 +14,7 @@ def trip_abort_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_speed_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out 1 to 3 minute ahead mean speed forecasts per link."""
+    """Mean speed per link 1 to 3 minutes ahead, for held-out minutes and for those still to come."""
     return models.link_speed_forecast(common.trajectories(spark, tables_dir))
 
 

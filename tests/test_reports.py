@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from roadflow.operators.models import trip_abort_predictions
 from roadflow.plans import common, models, replay, reports
 from roadflow.sources.tables import scan_trajectories
 
@@ -104,10 +105,26 @@ def test_trip_abort_classifier_scores_held_out_trips(spark):
     assert all(0.0 <= r.abort_probability <= 1.0 for r in pred)
 
 
+def test_rare_aborts_are_predicted_where_they_depend_on_the_origin(spark):
+    """Made-up trips: 1 in 20 starts at a gate from which nobody arrives; some are still under way."""
+    rows = []
+    for i in range(1200):
+        orig, end = ("shut", "trip_aborted") if i % 20 == 0 else (f"open{i % 3}", "trip_end")
+        rows += [(str(i), orig, "d", i, "waiting_at_origin_node"), (str(i), orig, "d", i + 5, "ab")]
+        rows += [(str(i), orig, "d", i + 10, end)] if i % 7 else []
+    traj = spark.createDataFrame(rows, "name string, orig string, dest string, t long, link string")
+    pred = trip_abort_predictions(traj).collect()
+    assert {r.predicted for r in pred if r.orig == "shut"} == {1} and {r.predicted for r in pred if r.orig != "shut"} == {0}
+    assert all(int(r.name) % 7 and r.departure_t == int(r.name) for r in pred)
+
+
 def test_speed_forecast_beats_persistence_one_minute_ahead(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = models.link_speed_forecast(spark, folder).collect()
     assert {r.horizon for r in rows} == {1, 2, 3}
+    ahead, rows = [r for r in rows if r.actual_speed is None], [r for r in rows if r.actual_speed is not None]
+    last = max(r.minute for r in rows)
+    assert ahead and all(r.minute > last and r.forecast_speed is not None for r in ahead)
     for h, bound in ((1, 1.0), (2, 1.1), (3, 1.1)):
         sel = [r for r in rows if r.horizon == h]
         model_err = sum(abs(r.forecast_speed - r.actual_speed) for r in sel) / len(sel)

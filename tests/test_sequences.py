@@ -84,7 +84,7 @@ def test_late_messages_with_small_chunks(spark):
 def test_traversals_match_brute_force(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     traj = common.trajectories(spark, folder)
-    got = sorted(tuple(r) for r in link_traversals(traj, bucket_seconds=600).collect())
+    got = sorted(tuple(r) for r in link_traversals(traj).collect())
     per = defaultdict(dict)
     for r in traj.select("name", "t", "link").collect():
         if r.link is not None:
