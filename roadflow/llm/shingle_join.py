@@ -16,7 +16,8 @@ The join is exact and never lists the pairs of a group of copies:
    satisfies the triangle inequality, so only groups whose centres are near enough are
    opened and their members compared.
 5. A token of very many groups would make a pair of every two.  Its groups form a
-   *crowd* instead, which is compared in blocks that return links only.
+   *crowd* instead, which is compared in blocks that return only what connects its
+   texts, fewer pairs than texts.
 
 Groups that are already connected need no comparison, because the result is the
 component of each text, not the list of links.
@@ -279,8 +280,25 @@ def candidate_groups(members: DataFrame, common: np.ndarray, parts: int) -> Data
     return rows.groupBy("part").applyInArrow(meet, "a long, b long, crowd boolean")
 
 
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """The first text that each text reaches, for a symmetric matrix of links."""
+    first = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        waiting = [start] if first[start] < 0 else []
+        first[waiting] = start
+        while waiting:
+            new = np.flatnonzero(linked[waiting.pop()] & (first < 0))
+            first[new] = start
+            waiting += new.tolist()
+    return first
+
+
 def links_between(table: pa.Table) -> pa.Table:
-    """Similar texts in two blocks of a crowd (or in one), a pair for every two roots."""
+    """Pairs that connect what similar texts in two blocks of a crowd (or in one) connect.
+
+    There are fewer pairs than texts, however many are similar.  What each block connects
+    by itself is left to the comparison of that block.
+    """
     blocks, ids, roots = (table[c].to_numpy() for c in ("block", "node", "root"))
     sets = [np.frombuffer(t, np.uint64) for t in table["tokens"].to_pylist()]
     sizes = np.array(list(map(len, sets)))
@@ -296,13 +314,16 @@ def links_between(table: pa.Table) -> pa.Table:
         held[owners[part], codes[part] - low] = 1
         both += held @ held.T
     near = 100 * both >= SIMILAR * (sizes[:, None] + sizes - both)
-    a, b = np.nonzero(near & (roots[:, None] < roots) & ((blocks[:, None] != blocks) | (blocks.min() == blocks.max())))
-    _, first = np.unique(np.stack([roots[a], roots[b]]), axis=1, return_index=True)
-    return pa.table({"a": ids[a[first]], "b": ids[b[first]]})
+    known = roots[:, None] == roots
+    if blocks.min() != blocks.max():
+        known |= near & (blocks[:, None] == blocks)
+    before, after = first_reached(known), first_reached(known | near)
+    joined = np.flatnonzero((before == np.arange(len(ids))) & (after != before))
+    return pa.table({"a": ids[after[joined]], "b": ids[joined]})
 
 
 def crowd_links(texts: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Links between texts (``node``) of the same ``crowd`` that aren't connected yet."""
+    """Pairs that connect what the links between texts (``node``) of the same ``crowd`` newly connect."""
     nodes = nodes.distinct().checkpoint()
     paired = block_pairs(nodes.join(roots, "node", "left").select("crowd", "node", F.coalesce("root", "node").alias("root")), "crowd", BLOCK)
     ids = nodes.select(F.col("node").alias("id")).distinct().checkpoint()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from roadflow.llm import shingle_join
 from roadflow.llm.decontaminate import find_contamination
@@ -181,6 +182,31 @@ def test_groups_meet_about_once_whatever_the_number_of_ranges(spark):
     assert pairs == same and few <= many <= 1.5 * few, counts
 
 
+def test_crowds_of_similar_texts_are_connected_by_few_pairs():
+    """Three families of similar texts in two blocks: each is connected, without a pair for every two texts."""
+    rng = random.Random(4)
+    word = lambda: str(rng.randrange(10**6))
+    texts, family = [], []
+    for k in range(3):
+        base = [word() for _ in range(100)]
+        for _ in range(30):
+            texts.append(" ".join([*base[:-1], word()]))
+            family.append(k)
+    order = rng.sample(range(90), 90)
+    sets = [shingle_join.shingles(texts[i]).tobytes() for i in order]
+    roots = [i - 1 if i % 10 == 1 else i for i in order]  # some are connected already
+    blocks = np.arange(90) % 2
+    found = []
+    for low, high in ((0, 0), (1, 1), (0, 1)):
+        rows = np.flatnonzero((blocks == low) | (blocks == high))
+        given = {"block": blocks[rows], "node": [order[r] for r in rows], "root": [roots[r] for r in rows], "tokens": [sets[r] for r in rows]}
+        pairs = shingle_join.links_between(pa.table(given)).to_pylist()
+        assert len(pairs) < len(rows)
+        found += [(p["a"], p["b"]) for p in pairs]
+    assert len(found) < len(texts)
+    assert roots_of(90, found + list(zip(order, roots, strict=True))) == [30 * k for k in family]
+
+
 def test_capital_sigma_before_a_full_stop(spark):
     """Its small form depends on what follows, but the words are the same."""
     letters = "ΑΒΓΔΕΖΗΘΙΚ"
